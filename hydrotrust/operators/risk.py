@@ -70,7 +70,7 @@ def score_contracts(contracts: DataFrame, config: IndexConfig = DEFAULT) -> Data
     ``contracts`` must hold one row per ``contract_id``.  The flagged table is
     materialised once because the decile step reads it a few times.
     """
-    flagged = materialise(add_periods_and_flags(contracts, config))
+    flagged = materialise(add_periods_and_flags(contracts, config), "scored_contracts")
     with_advert = add_ntile(flagged, "advert_days", "contract_id", "submp10")
     with_both = add_ntile(with_advert, "decision_days", "contract_id", "decp10")
     return add_risk_from_deciles(with_both)

@@ -45,7 +45,7 @@ def build_panel(spark: SparkSession, data_dir: str, sector: DataFrame, config: I
 
 def area_year_panel_table(spark: SparkSession, data_dir: str, config: IndexConfig = DEFAULT) -> DataFrame:
     """The persisted panel the index jobs read: written once, lineage cut."""
-    return materialise(build_panel(spark, data_dir, sector_table(spark, data_dir, config), config))
+    return materialise(build_panel(spark, data_dir, sector_table(spark, data_dir, config), config), "area_year_panel")
 
 
 def output_folder(spark: SparkSession, name: str, output: str | None) -> str:

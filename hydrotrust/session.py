@@ -20,6 +20,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -55,12 +56,16 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/hydrotrust/{name}/{uuid.uuid4().hex}"
 
 
-def materialise(df):
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+def materialise(df, name: str = "table"):
+    """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
 
-    Used where a table is read several times (decile passes, model
-    iterations): later reads scan the written files instead of recomputing,
-    and a lost executor never forces the whole upstream plan to rerun.
+    Used where a table is read several times (decile passes, the panel behind
+    the index reports).  Later reads scan the written columns, with pruning and
+    filter pushdown, instead of recomputing the plan, and a lost executor never
+    forces the upstream plan to rerun.  Unlike ``DataFrame.checkpoint`` this
+    runs the plan once.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{run_folder(spark, 'tables')}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
