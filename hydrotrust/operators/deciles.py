@@ -190,3 +190,53 @@ def _rank_straddling(
     for part in parts_out[1:]:
         result = result.unionByName(part)
     return result.drop(cell_col)
+
+
+def add_approx_ntile(
+    df: DataFrame,
+    value_col: str,
+    id_col: str,
+    out_col: str,
+    n: int = 10,
+    accuracy: int = 10_000,
+) -> DataFrame:
+    """``ntile(n)`` with approximate tie splitting and no window at all.
+
+    Per-value counts are exact (they are tiny), so a value inside one bucket
+    gets it exactly.  Where one value spans bucket boundaries, the split
+    between its rows comes from ``percentile_approx`` of the id within that
+    value, one sketch per straddling value in a single aggregate.  A row can
+    only land in a neighbouring bucket if its rank lies within
+    ``rows / accuracy`` of a boundary.
+    """
+    counts = value_counts(df, value_col)
+    total = sum(c for _, c in counts)
+    if total == 0:
+        return df.withColumn(out_col, F.lit(None).cast("int"))
+    layout = _Layout(total, n)
+    fixed: dict = {}
+    straddling: dict = {}
+    offset = 0
+    for value, cnt in counts:
+        first, last = layout.bucket(offset + 1), layout.bucket(offset + cnt)
+        if first == last:
+            fixed[value] = first
+        else:
+            # Ranks (within the value) after which the bucket changes.
+            cuts = [r - offset for r in range(offset + 1, offset + cnt) if layout.bucket(r) != layout.bucket(r + 1)]
+            straddling[value] = (first, [c / cnt for c in cuts])
+        offset += cnt
+
+    value = F.col(value_col)
+    bucket = F.try_element_at(_literal_map(fixed), value) if fixed else F.lit(None).cast("long")
+    if straddling:
+        aggs = [
+            F.percentile_approx(F.when(value == F.lit(v), F.col(id_col)), list(fractions), accuracy).alias(f"v{i}")
+            for i, (v, (_, fractions)) in enumerate(straddling.items())
+        ]
+        cutoffs = df.where(value.isin(*straddling.keys())).agg(*aggs).collect()[0]
+        for i, (v, (first, _)) in enumerate(straddling.items()):
+            ids = F.array(*[F.lit(x) for x in cutoffs[f"v{i}"]])
+            above = F.size(F.filter(ids, lambda c: c < F.col(id_col)))
+            bucket = F.when(value == F.lit(v), F.lit(first) + above).otherwise(bucket)
+    return df.withColumn(out_col, F.when(value.isNotNull(), bucket).cast("int"))

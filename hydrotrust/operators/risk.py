@@ -13,7 +13,7 @@ from hydrotrust.config import DEFAULT, IndexConfig
 from hydrotrust.functions import flags
 from hydrotrust.functions.arith import row_mean
 from hydrotrust.functions.periods import advert_days, decision_days
-from hydrotrust.operators.deciles import add_ntile
+from hydrotrust.operators.deciles import add_approx_ntile, add_ntile
 from hydrotrust.session import materialise
 
 FLAG_COLUMNS = ("singleb", "ncft", "corr_proc", "corr_submp", "corr_decp")
@@ -74,3 +74,15 @@ def score_contracts(contracts: DataFrame, config: IndexConfig = DEFAULT) -> Data
     with_advert = add_ntile(flagged, "advert_days", "contract_id", "submp10")
     with_both = add_ntile(with_advert, "decision_days", "contract_id", "decp10")
     return add_risk_from_deciles(with_both)
+
+
+def score_contracts_approx(contracts: DataFrame, config: IndexConfig = DEFAULT, accuracy: int = 10_000) -> DataFrame:
+    """As :func:`score_contracts`, with deciles split approximately inside tied periods.
+
+    For very large feeds: no window and no shuffle of contract rows; every
+    column but the two deciles and what follows from them is exact.
+    """
+    flagged = materialise(add_periods_and_flags(contracts, config), "scored_contracts")
+    with_advert = add_approx_ntile(flagged, "advert_days", "contract_id", "submp10", accuracy=accuracy)
+    with_both = add_approx_ntile(with_advert, "decision_days", "contract_id", "decp10", accuracy=accuracy)
+    return add_risk_from_deciles(with_both)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hydrotrust import schemas
 from hydrotrust.config import DEFAULT, IndexConfig
 from hydrotrust.operators.classify import add_folded_text, sector_code_levels as code_levels
-from hydrotrust.operators.risk import SCORE_COLUMNS
+from hydrotrust.operators.risk import SCORE_COLUMNS, score_contracts_approx
 from hydrotrust.plans.common import output_folder, scored_contracts, sector_table
 from hydrotrust.sources.tables import read_table
 from hydrotrust.sources.tenders import load_current_contracts
@@ -35,6 +35,11 @@ def contract_risk_scores(spark: SparkSession, data_dir: str, config: IndexConfig
     return scored_contracts(spark, data_dir, config).select(*SCORE_COLUMNS)
 
 
+def approx_risk_scores(spark: SparkSession, data_dir: str, config: IndexConfig = DEFAULT) -> DataFrame:
+    """Risk scores with decile splits from approximate id quantiles, for very large feeds."""
+    return score_contracts_approx(load_current_contracts(spark, data_dir), config).select(*SCORE_COLUMNS)
+
+
 def normalised_tender_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Folded title, buyer and bidder text of every current contract."""
     folded = add_folded_text(load_current_contracts(spark, data_dir))
