@@ -38,7 +38,17 @@ def _precomposed_latin() -> tuple[str, str]:
     return "".join(source), "".join(target)
 
 
+def _combining_marks() -> str:
+    """Every combining mark (Unicode category M) of the Basic Multilingual Plane."""
+    return "".join(ch for ch in map(chr, range(0x10000)) if unicodedata.category(ch).startswith("M"))
+
+
 _FOLD_FROM, _FOLD_TO = _precomposed_latin()
+_SINGLE = {k: v for k, v in LATIN_SPECIAL.items() if len(v) == 1}
+# One translate table: precomposed letters and stroked letters map to ASCII;
+# combining marks have no counterpart and are therefore deleted.
+_TRANSLATE_FROM = _FOLD_FROM + "".join(_SINGLE) + _combining_marks()
+_TRANSLATE_TO = _FOLD_TO + "".join(_SINGLE.values())
 
 
 def clean_string(col: Column) -> Column:
@@ -53,14 +63,11 @@ def fold_text(col: Column) -> Column:
     Accents and other combining marks go, ``ß``, ``æ``, ``œ`` expand and ``ø``,
     ``đ``, ``ł`` lose their stroke.  Folding is idempotent and NULL stays NULL.
     """
-    out = F.lower(col)
-    out = F.regexp_replace(out, r"\p{M}+", "")
+    out = F.translate(F.lower(col), _TRANSLATE_FROM, _TRANSLATE_TO)
     for letter, ascii_form in LATIN_SPECIAL.items():
         if len(ascii_form) > 1:
             out = F.replace(out, F.lit(letter), F.lit(ascii_form))
-    single_from = "".join(k for k, v in LATIN_SPECIAL.items() if len(v) == 1)
-    single_to = "".join(v for v in LATIN_SPECIAL.values() if len(v) == 1)
-    return F.translate(out, _FOLD_FROM + single_from, _FOLD_TO + single_to)
+    return out
 
 
 def _contains_any(col: Column, words: Iterable[str]) -> Column | None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hydrotrust.config import DEFAULT, IndexConfig
 from hydrotrust.functions.text import fold_text, keyword_match
-from hydrotrust.operators.lookups import bounded_values
+from hydrotrust.operators.lookups import bounded_columns
 
 CODE_LEVELS = (("water_cpv", "cpv_full", None), ("water_cpv_8", "cpv_short_8", 8),
                ("water_cpv_6", "cpv_short_6", 6), ("water_cpv_4", "cpv_short_4", 4),
@@ -19,7 +19,9 @@ def code_prefix(code: Column, length: int | None) -> Column:
     return code if length is None else F.substring(code, 1, length)
 
 
-def _membership(contracts: DataFrame, codes: DataFrame, out: str, lookup_col: str, length: int | None) -> DataFrame:
+def _membership(
+    contracts: DataFrame, codes: DataFrame, out: str, lookup_col: str, length: int | None, listed: list | None
+) -> DataFrame:
     """Add ``out`` = 1 when the code prefix is listed in ``codes[lookup_col]``.
 
     The lookup is deduplicated first, so repeated rows never add output rows.
@@ -28,7 +30,6 @@ def _membership(contracts: DataFrame, codes: DataFrame, out: str, lookup_col: st
     the measured size.
     """
     prefix = code_prefix(F.col("tender_cpvs"), length)
-    listed = bounded_values(codes, lookup_col)
     if listed is not None:
         hit = prefix.isin(*listed) if listed else F.lit(False)
         return contracts.withColumn(out, F.when(hit, F.lit(1)).otherwise(F.lit(0)))
@@ -37,11 +38,19 @@ def _membership(contracts: DataFrame, codes: DataFrame, out: str, lookup_col: st
     return joined.withColumn(out, F.when(F.col(f"__key_{out}").isNotNull(), 1).otherwise(0)).drop(f"__key_{out}")
 
 
-def sector_code_levels(contracts: DataFrame, codes: DataFrame, levels: tuple = CODE_LEVELS) -> DataFrame:
+def listed_codes(codes: DataFrame, levels: tuple = CODE_LEVELS) -> dict[str, list | None]:
+    """Distinct codes per lookup column (None where too many to inline), in one job."""
+    return bounded_columns(codes, [lookup_col for _, lookup_col, _ in levels])
+
+
+def sector_code_levels(
+    contracts: DataFrame, codes: DataFrame, levels: tuple = CODE_LEVELS, listed: dict | None = None
+) -> DataFrame:
     """Flags for the code listed at full, 8, 6, 4 and 2-character length; NULL code gives 0."""
+    listed = listed if listed is not None else listed_codes(codes, levels)
     out = contracts
     for name, lookup_col, length in levels:
-        out = _membership(out, codes, name, lookup_col, length)
+        out = _membership(out, codes, name, lookup_col, length, listed[lookup_col])
     return out
 
 
@@ -56,10 +65,12 @@ def add_folded_text(contracts: DataFrame) -> DataFrame:
     )
 
 
-def add_sector_flags(scored: DataFrame, codes: DataFrame, config: IndexConfig = DEFAULT) -> DataFrame:
+def add_sector_flags(
+    scored: DataFrame, codes: DataFrame, config: IndexConfig = DEFAULT, listed: dict | None = None
+) -> DataFrame:
     """Code, buyer, bidder and title match flags (0/1) on folded text."""
     folded = add_folded_text(scored)
-    with_code = sector_code_levels(folded, codes, levels=(CODE_LEVELS[0],))
+    with_code = sector_code_levels(folded, codes, levels=(CODE_LEVELS[0],), listed=listed)
     return with_code.withColumns(
         {
             "water_buyername": keyword_match(F.col("buyer_folded"), config.organisation_any, config.organisation_all),

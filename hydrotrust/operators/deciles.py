@@ -65,13 +65,26 @@ class _Layout:
         return F.when(rank <= F.lit(big), first).otherwise(rest).cast("int")
 
 
+def _sql_literal(value) -> str:
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if isinstance(value, bool) or not isinstance(value, int):
+        raise TypeError(f"unsupported map key {value!r}")
+    return f"{value}L"
+
+
 def _literal_map(pairs: dict) -> Column | None:
+    """A literal ``map<key, bigint>``, built in one SQL expression.
+
+    Building it from one ``lit`` per entry costs a round trip per entry;
+    maps here hold up to a few thousand entries.
+    """
     if not pairs:
         return None
-    items = []
-    for key, value in sorted(pairs.items()):
-        items.extend([F.lit(key), F.lit(int(value)).cast("long")])
-    return F.create_map(*items)
+    items = sorted(pairs.items())
+    keys = ", ".join(_sql_literal(k) for k, _ in items)
+    values = ", ".join(f"{int(v)}L" for _, v in items)
+    return F.expr(f"map_from_arrays(array({keys}), array({values}))")
 
 
 def value_counts(df: DataFrame, value_col: str) -> list[tuple[object, int]]:
@@ -88,6 +101,28 @@ def value_counts(df: DataFrame, value_col: str) -> list[tuple[object, int]]:
     return sorted((r[0], int(r[1])) for r in rows)
 
 
+def value_counts_of(df: DataFrame, value_cols: list[str]) -> dict[str, list[tuple[object, int]]]:
+    """:func:`value_counts` of several columns in one aggregate job."""
+    stacked = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("col"), F.col(c).cast("long").alias("value")) for c in value_cols])
+        ).alias("s")
+    ).select("s.*")
+    rows = (
+        stacked.where(F.col("value").isNotNull())
+        .groupBy("col", "value")
+        .count()
+        .limit(MAX_DISTINCT_VALUES * len(value_cols) + 1)
+        .collect()
+    )
+    if len(rows) > MAX_DISTINCT_VALUES * len(value_cols):
+        raise ValueError(f"{value_cols} have more than {MAX_DISTINCT_VALUES} distinct values each")
+    out: dict[str, list[tuple[object, int]]] = {c: [] for c in value_cols}
+    for col, value, cnt in rows:
+        out[col].append((int(value), int(cnt)))
+    return {c: sorted(v) for c, v in out.items()}
+
+
 def add_ntile(
     df: DataFrame,
     value_col: str,
@@ -95,13 +130,16 @@ def add_ntile(
     out_col: str,
     n: int = 10,
     rows_per_cell: int = DEFAULT_ROWS_PER_CELL,
+    counts: list[tuple[object, int]] | None = None,
 ) -> DataFrame:
     """Add ``out_col`` = exact ``ntile(n)`` over non-NULL ``value_col`` ordered by (value, id).
 
     ``df`` is scanned several times; pass a materialised (checkpointed or
-    written) table.  ``id_col`` must be unique and non-NULL.
+    written) table.  ``id_col`` must be unique and non-NULL.  ``counts`` may
+    carry the :func:`value_counts` of ``value_col`` when already known.
     """
-    counts = value_counts(df, value_col)
+    if counts is None:
+        counts = value_counts(df, value_col)
     total = sum(c for _, c in counts)
     if total == 0:
         return df.withColumn(out_col, F.lit(None).cast("int"))
@@ -199,6 +237,7 @@ def add_approx_ntile(
     out_col: str,
     n: int = 10,
     accuracy: int = 10_000,
+    counts: list[tuple[object, int]] | None = None,
 ) -> DataFrame:
     """``ntile(n)`` with approximate tie splitting and no window at all.
 
@@ -209,7 +248,8 @@ def add_approx_ntile(
     only land in a neighbouring bucket if its rank lies within
     ``rows / accuracy`` of a boundary.
     """
-    counts = value_counts(df, value_col)
+    if counts is None:
+        counts = value_counts(df, value_col)
     total = sum(c for _, c in counts)
     if total == 0:
         return df.withColumn(out_col, F.lit(None).cast("int"))

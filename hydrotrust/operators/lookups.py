@@ -81,3 +81,20 @@ def bounded_values(df: DataFrame, col: str, limit: int = MAX_LITERAL_KEYS) -> li
     if len(rows) > limit:
         return None
     return sorted(r[0] for r in rows)
+
+
+def bounded_columns(df: DataFrame, cols: list[str], limit: int = MAX_LITERAL_KEYS) -> dict[str, list | None]:
+    """:func:`bounded_values` of several lookup columns in one job.
+
+    Distinct (column, value) pairs are fetched with a hard row limit, so the
+    driver never receives more than ``limit`` values per column plus one.
+    """
+    pairs = df.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("col"), F.col(c).cast("string").alias("v")) for c in cols])).alias("p")
+    ).select("p.*").where(F.col("v").isNotNull()).distinct()
+    rows = pairs.limit(limit * len(cols) + 1).collect()
+    found: dict[str, list] = {c: [] for c in cols}
+    for col, value in rows:
+        found[col].append(value)
+    overflow = len(rows) > limit * len(cols)
+    return {c: (None if overflow or len(v) > limit else sorted(v)) for c, v in found.items()}

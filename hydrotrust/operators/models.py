@@ -247,7 +247,9 @@ class LogitFit:
     aic: float
 
 
-def fit_logit(frame: DataFrame, name: str, feature_names: list[str]) -> LogitFit:
+def fit_logit(
+    frame: DataFrame, name: str, feature_names: list[str], n_obs: int | None = None, with_likelihood: bool = True
+) -> LogitFit:
     """Binomial logit by maximum likelihood (IRLS) with an intercept.
 
     Standard errors come from the inverse Fisher information and p-values from
@@ -262,7 +264,8 @@ def fit_logit(frame: DataFrame, name: str, feature_names: list[str]) -> LogitFit
     summary = model.summary
     terms = (*feature_names, "intercept")
     estimates = (*[float(x) for x in model.coefficients], float(model.intercept))
-    log_lik = -summary.deviance / 2.0
+    # The deviance and the row count each cost a pass; skip what is known or unused.
+    log_lik = -summary.deviance / 2.0 if with_likelihood else float("nan")
     k = len(terms)
     return LogitFit(
         name,
@@ -270,7 +273,7 @@ def fit_logit(frame: DataFrame, name: str, feature_names: list[str]) -> LogitFit
         estimates,
         tuple(float(x) for x in summary.coefficientStandardErrors),
         tuple(float(x) for x in summary.pValues),
-        int(summary.numInstances),
+        int(summary.numInstances) if n_obs is None else n_obs,
         log_lik,
         2 * k - 2 * log_lik,
     )
@@ -287,7 +290,9 @@ def stars(p: float) -> str:
     return ""
 
 
-def validate_flags(frame: DataFrame, models: dict[str, tuple[str, ...]]) -> list[LogitFit]:
+def validate_flags(
+    frame: DataFrame, models: dict[str, tuple[str, ...]], with_likelihood: bool = True
+) -> list[LogitFit]:
     """Fit each flag model with log price and year dummies as controls."""
     levels = observed_levels(frame, ["year", "corr_proc", "corr_submp", "corr_decp"])
     year_dummies = dummy_columns({"year": levels["year"]})
@@ -297,10 +302,11 @@ def validate_flags(frame: DataFrame, models: dict[str, tuple[str, ...]]) -> list
         columns.update(d)
     design = frame.select("label", *[c.alias(n) for n, c in columns.items()]).persist()
     try:
+        n_obs = design.count()
         fits = []
         for name, flags_in in models.items():
             features = [n for f in flags_in for n in flag_dummies[f]] + ["log_price", *year_dummies]
-            fits.append(fit_logit(design, name, features))
+            fits.append(fit_logit(design, name, features, n_obs, with_likelihood))
         return fits
     finally:
         design.unpersist()

@@ -38,8 +38,13 @@ def latest_revision(df: DataFrame, key: str = "contract_id", order: str = "revis
 
 
 def current_contracts(tenders: DataFrame) -> DataFrame:
-    """One clean current row per contract: highest revision, trimmed text."""
-    return latest_revision(clean_tenders(tenders)).select(*schemas.TENDERS.fieldNames())
+    """One clean current row per contract: highest revision, trimmed text.
+
+    Cleaning never changes which revision wins (that depends on id, revision
+    and time only), so it runs after the shuffle, on current rows only and
+    with the parallelism of the shuffle rather than of the scan.
+    """
+    return clean_tenders(latest_revision(tenders)).select(*schemas.TENDERS.fieldNames())
 
 
 def load_current_contracts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from hydrotrust import schemas
 from hydrotrust.config import DEFAULT, IndexConfig
-from hydrotrust.operators.classify import add_sector_flags, is_sector
+from hydrotrust.operators.classify import CODE_LEVELS, add_sector_flags, is_sector, listed_codes
 from hydrotrust.sources.tables import read_table, table_path
 from hydrotrust.sources.tenders import current_contracts, latest_revision
 
@@ -76,9 +76,11 @@ class TenderUpsert:
         self.paths = paths
         self.codes = codes
         self.config = config
+        # The lookup is static for the life of the stream: collect it once.
+        self.listed = listed_codes(codes, (CODE_LEVELS[0],))
 
     def _contribution(self, rows: DataFrame, sign: int) -> DataFrame:
-        flagged = add_sector_flags(rows, self.codes, self.config)
+        flagged = add_sector_flags(rows, self.codes, self.config, self.listed)
         sector = flagged.where(is_sector(flagged))
         return sector.select(
             F.col("country"),
