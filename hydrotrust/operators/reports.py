@@ -6,9 +6,11 @@ of that single row, never a join that grows with the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hydrotrust.session import materialise
+
 PILLAR_LABELS = (("Investment", "pillar_inv"), ("Operations", "pillar_ops"), ("Interactions", "pillar_cui"))
 
 
@@ -19,18 +21,39 @@ def benchmark(area_index: DataFrame) -> DataFrame:
     )
 
 
-def rank_areas(area_index: DataFrame) -> DataFrame:
-    """Rank 1..N by descending index, ties by country then name (byte order).
+def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank", partitions: int | None = None) -> DataFrame:
+    """Add ``rank_col`` = 1..N in ``order`` without sorting everything in one task.
 
-    A global rank needs one ordering of all areas.  Areas number in the
-    thousands to millions, not contracts, so a range-partitioned sort followed
-    by a window is acceptable here.
+    Rows are range-partitioned on the order (sampled bounds) and sorted within
+    partitions; each row's position inside its partition is numbered and the
+    table is written once so every later read sees the same numbering.  A
+    count per partition (one row per partition) gives each partition's offset.
+    ``order`` must be a total order (ties broken by a key).
     """
-    order = [F.col("integrity_index").desc(), F.col("country").asc(), F.col("settlement_name").asc()]
-    w = Window.orderBy(*order)
-    return area_index.withColumn("rank", F.row_number().over(w).cast("int")).select(
-        "country", "settlement_name", "integrity_index", "rank"
+    spark = df.sparkSession
+    n = partitions or max(1, spark.sparkContext.defaultParallelism)
+    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    numbered = materialise(
+        ordered.withColumn("__part", F.spark_partition_id()).withColumn("__pos", F.monotonically_increasing_id()),
+        "ranked",
     )
+    per_part = numbered.groupBy("__part").agg(F.count(F.lit(1)).alias("__rows"), F.min("__pos").alias("__first"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.withColumn("__offset", F.coalesce(F.sum("__rows").over(before), F.lit(0)))
+    ranked = numbered.join(F.broadcast(offsets.select("__part", "__first", "__offset")), "__part")
+    rank = F.col("__offset") + (F.col("__pos") - F.col("__first")) + F.lit(1)
+    return ranked.withColumn(rank_col, rank).drop("__part", "__pos", "__first", "__offset")
+
+
+def rank_areas(area_index: DataFrame) -> DataFrame:
+    """Rank 1..N by descending index, ties by country then name (byte order, NULL last)."""
+    order = [
+        F.col("integrity_index").desc(),
+        F.col("country").asc_nulls_last(),
+        F.col("settlement_name").asc_nulls_last(),
+    ]
+    ranked = global_rank(area_index, order)
+    return ranked.select("country", "settlement_name", "integrity_index", F.col("rank").cast("int").alias("rank"))
 
 
 def pillar_rows(area_index: DataFrame, bench: DataFrame) -> DataFrame:

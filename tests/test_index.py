@@ -63,3 +63,17 @@ def test_reports(spark):
     label = rounded_labels(area, benchmark(area)).collect()[0]
     assert label.caption == "Benchmark: 66.8" and label.index_1dp == 66.8 and label.pillar_inv_2dp == 68.15
     assert rank_areas(area).collect()[0]["rank"] == 1
+
+
+def test_global_rank_matches_sorting(spark):
+    import random
+
+    from hydrotrust.operators.reports import global_rank
+
+    rng = random.Random(4)
+    rows = [(rng.choice([None, "a", "b", "c"]), i, float(rng.randint(0, 20))) for i in range(500)]
+    df = spark.createDataFrame(rows, "g string, k int, x double")
+    order = [F.col("x").desc(), F.col("g").asc_nulls_last(), F.col("k").asc()]
+    got = {r.k: r["rank"] for r in global_rank(df, order, partitions=7).collect()}
+    expected = sorted(rows, key=lambda r: (-r[2], r[0] is None, r[0] or "", r[1]))
+    assert got == {r[1]: i for i, r in enumerate(expected, start=1)}
