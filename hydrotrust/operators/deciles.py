@@ -123,28 +123,33 @@ def value_counts_of(df: DataFrame, value_cols: list[str]) -> dict[str, list[tupl
     return {c: sorted(v) for c, v in out.items()}
 
 
-def add_ntile(
-    df: DataFrame,
-    value_col: str,
-    id_col: str,
-    out_col: str,
-    n: int = 10,
-    rows_per_cell: int = DEFAULT_ROWS_PER_CELL,
-    counts: list[tuple[object, int]] | None = None,
-) -> DataFrame:
-    """Add ``out_col`` = exact ``ntile(n)`` over non-NULL ``value_col`` ordered by (value, id).
+@dataclass(frozen=True)
+class _Split:
+    """Where each value of one column falls: a fixed bucket, or straddling boundaries."""
 
-    ``df`` is scanned several times; pass a materialised (checkpointed or
-    written) table.  ``id_col`` must be unique and non-NULL.  ``counts`` may
-    carry the :func:`value_counts` of ``value_col`` when already known.
-    """
-    if counts is None:
-        counts = value_counts(df, value_col)
+    value_col: str
+    out_col: str
+    layout: _Layout
+    fixed: dict
+    straddling: dict  # value -> (rows before it, its rows)
+
+    def value_bucket(self) -> Column:
+        fixed_map = _literal_map(self.fixed)
+        value = F.col(self.value_col)
+        bucket = F.try_element_at(fixed_map, value) if fixed_map is not None else F.lit(None)
+        return F.when(value.isNotNull(), bucket).cast("int")
+
+    def is_straddling(self) -> Column:
+        if not self.straddling:
+            return F.lit(False)
+        return F.coalesce(F.col(self.value_col).isin(*self.straddling.keys()), F.lit(False))
+
+
+def _split(value_col: str, out_col: str, counts: list[tuple[object, int]], n: int) -> _Split | None:
     total = sum(c for _, c in counts)
     if total == 0:
-        return df.withColumn(out_col, F.lit(None).cast("int"))
+        return None
     layout = _Layout(total, n)
-
     fixed: dict = {}
     straddling: dict = {}
     offset = 0
@@ -154,80 +159,114 @@ def add_ntile(
         else:
             straddling[value] = (offset, cnt)
         offset += cnt
+    return _Split(value_col, out_col, layout, fixed, straddling)
 
-    value = F.col(value_col)
-    fixed_map = _literal_map(fixed)
-    fixed_bucket = F.try_element_at(fixed_map, value) if fixed_map is not None else F.lit(None)
-    if not straddling:
-        return df.withColumn(out_col, F.when(value.isNotNull(), fixed_bucket).cast("int"))
-
-    in_straddle = value.isin(*straddling.keys())
-    settled = df.where(~in_straddle | value.isNull()).withColumn(
-        out_col, F.when(value.isNotNull(), fixed_bucket).cast("int")
-    )
-    ranked = _rank_straddling(df.where(in_straddle), value_col, id_col, out_col, straddling, layout, rows_per_cell)
-    return settled.unionByName(ranked)
 
+def add_ntiles(
+    df: DataFrame,
+    specs: list[tuple[str, str]],
+    id_col: str,
+    n: int = 10,
+    rows_per_cell: int = DEFAULT_ROWS_PER_CELL,
+    counts: dict[str, list[tuple[object, int]]] | None = None,
+) -> DataFrame:
+    """Add exact ``ntile(n)`` columns for several ``(value_col, out_col)`` pairs.
 
-def _rank_straddling(
-    hot: DataFrame,
+    Each output orders non-NULL values by (value, id).  The table is split
+    once: rows whose values sit inside one bucket for every column take their
+    buckets from literal maps; the remaining rows (values that straddle a
+    boundary in some column) are ranked.  ``df`` is scanned a few times, so
+    pass a materialised table; ``id_col`` must be unique and non-NULL.
+    """
+    if counts is None:
+        counts = value_counts_of(df, [v for v, _ in specs])
+    splits = {out: _split(v, out, counts[v], n) for v, out in specs}
+    settled_cols = {
+        out: (sp.value_bucket() if sp is not None else F.lit(None).cast("int")) for out, sp in splits.items()
+    }
+    hot_splits = [sp for sp in splits.values() if sp is not None and sp.straddling]
+    if not hot_splits:
+        return df.withColumns(settled_cols)
+    any_hot = hot_splits[0].is_straddling()
+    for sp in hot_splits[1:]:
+        any_hot = any_hot | sp.is_straddling()
+    settled = df.where(~any_hot).withColumns(settled_cols)
+    hot = df.where(any_hot)
+    for out, sp in splits.items():
+        if sp is not None and sp.straddling:
+            hot = _rank_straddling(hot, sp, id_col, rows_per_cell)
+        else:
+            hot = hot.withColumn(out, settled_cols[out])
+    return settled.unionByName(hot)
+
+
+def add_ntile(
+    df: DataFrame,
     value_col: str,
     id_col: str,
     out_col: str,
-    straddling: dict,
-    layout: _Layout,
-    rows_per_cell: int,
+    n: int = 10,
+    rows_per_cell: int = DEFAULT_ROWS_PER_CELL,
+    counts: list[tuple[object, int]] | None = None,
 ) -> DataFrame:
-    """Buckets of the rows whose value spans a bucket boundary."""
-    hot_rows = sum(cnt for _, cnt in straddling.values())
+    """Add ``out_col`` = exact ``ntile(n)`` over non-NULL ``value_col`` ordered by (value, id)."""
+    known = None if counts is None else {value_col: counts}
+    return add_ntiles(df, [(value_col, out_col)], id_col, n, rows_per_cell, known)
+
+
+def _rank_straddling(hot: DataFrame, sp: _Split, id_col: str, rows_per_cell: int) -> DataFrame:
+    """Add ``sp.out_col`` to rows of which some straddle bucket boundaries of ``sp``.
+
+    Straddling rows are cut into id ranges (cells); a cell inside one bucket
+    takes it from a literal map and only cells that contain a boundary are
+    numbered with a window partitioned by (value, cell).
+    """
+    in_straddle = sp.is_straddling()
+    hot_rows = sum(cnt for _, cnt in sp.straddling.values())
     cells = max(1, min(MAX_CELLS_PER_VALUE, math.ceil(hot_rows / max(1, rows_per_cell))))
-    cell_col = f"__{out_col}_cell"
+    cell_col = f"__{sp.out_col}_cell"
     if cells == 1:
         with_cell = hot.withColumn(cell_col, F.lit(0.0))
-        cell_counts = [(v, 0.0, cnt) for v, (_, cnt) in straddling.items()]
+        cell_counts = [(v, 0.0, cnt) for v, (_, cnt) in sp.straddling.items()]
     else:
         probs = [i / cells for i in range(1, cells)]
-        bounds = sorted(set(hot.approxQuantile(id_col, probs, 1.0 / (4 * cells))))
+        bounds = sorted(set(hot.where(in_straddle).approxQuantile(id_col, probs, 1.0 / (4 * cells))))
         splits = [-math.inf, *[float(b) for b in bounds], math.inf]
-        id_double = f"__{out_col}_id"
+        id_double = f"__{sp.out_col}_id"
         with_cell = (
             Bucketizer(splits=splits, inputCol=id_double, outputCol=cell_col)
             .transform(hot.withColumn(id_double, F.col(id_col).cast("double")))
             .drop(id_double)
         )
-        cell_counts = [tuple(r) for r in with_cell.groupBy(value_col, cell_col).count().collect()]
+        cell_counts = [
+            tuple(r) for r in with_cell.where(in_straddle).groupBy(sp.value_col, cell_col).count().collect()
+        ]
 
     per_value: dict = {}
     for v, cell, cnt in cell_counts:
         per_value.setdefault(v, []).append((cell, int(cnt)))
-
     fixed_cells: dict = {}
     ranked_cells: dict = {}
     for v, parts in per_value.items():
-        start = straddling[v][0]
+        start = sp.straddling[v][0]
         for cell, cnt in sorted(parts):
             key = f"{v}|{int(cell)}"
-            if layout.bucket(start + 1) == layout.bucket(start + cnt):
-                fixed_cells[key] = layout.bucket(start + 1)
+            if sp.layout.bucket(start + 1) == sp.layout.bucket(start + cnt):
+                fixed_cells[key] = sp.layout.bucket(start + 1)
             else:
                 ranked_cells[key] = start
             start += cnt
 
-    cell_key = F.concat_ws("|", F.col(value_col).cast("string"), F.col(cell_col).cast("int").cast("string"))
-    is_ranked = cell_key.isin(*ranked_cells.keys()) if ranked_cells else F.lit(False)
-    parts_out = []
-    fixed_map = _literal_map(fixed_cells)
-    if fixed_map is not None:
-        parts_out.append(with_cell.where(~is_ranked).withColumn(out_col, F.try_element_at(fixed_map, cell_key).cast("int")))
+    cell_key = F.concat_ws("|", F.col(sp.value_col).cast("string"), F.col(cell_col).cast("int").cast("string"))
+    bucket = sp.value_bucket()
+    if fixed_cells:
+        bucket = F.when(in_straddle, F.try_element_at(_literal_map(fixed_cells), cell_key).cast("int")).otherwise(bucket)
     if ranked_cells:
-        start_map = _literal_map(ranked_cells)
-        window = Window.partitionBy(value_col, cell_col).orderBy(F.col(id_col))
-        rank = F.try_element_at(start_map, cell_key) + F.row_number().over(window)
-        parts_out.append(with_cell.where(is_ranked).withColumn(out_col, layout.bucket_col(rank)))
-    result = parts_out[0]
-    for part in parts_out[1:]:
-        result = result.unionByName(part)
-    return result.drop(cell_col)
+        is_ranked = in_straddle & cell_key.isin(*ranked_cells.keys())
+        window = Window.partitionBy(sp.value_col, cell_col).orderBy(F.col(id_col))
+        rank = F.try_element_at(_literal_map(ranked_cells), cell_key) + F.row_number().over(window)
+        bucket = F.when(is_ranked, sp.layout.bucket_col(rank)).otherwise(bucket)
+    return with_cell.withColumn(sp.out_col, bucket).drop(cell_col)
 
 
 def add_approx_ntile(

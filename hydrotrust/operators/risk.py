@@ -13,7 +13,7 @@ from hydrotrust.config import DEFAULT, IndexConfig
 from hydrotrust.functions import flags
 from hydrotrust.functions.arith import row_mean
 from hydrotrust.functions.periods import advert_days, decision_days
-from hydrotrust.operators.deciles import add_approx_ntile, add_ntile, value_counts_of
+from hydrotrust.operators.deciles import add_approx_ntile, add_ntiles, value_counts_of
 from hydrotrust.session import materialise
 
 FLAG_COLUMNS = ("singleb", "ncft", "corr_proc", "corr_submp", "corr_decp")
@@ -71,9 +71,7 @@ def score_contracts(contracts: DataFrame, config: IndexConfig = DEFAULT) -> Data
     materialised once because the decile step reads it a few times.
     """
     flagged = materialise(add_periods_and_flags(contracts, config), "scored_contracts")
-    counts = value_counts_of(flagged, ["advert_days", "decision_days"])
-    with_advert = add_ntile(flagged, "advert_days", "contract_id", "submp10", counts=counts["advert_days"])
-    with_both = add_ntile(with_advert, "decision_days", "contract_id", "decp10", counts=counts["decision_days"])
+    with_both = add_ntiles(flagged, [("advert_days", "submp10"), ("decision_days", "decp10")], "contract_id")
     return add_risk_from_deciles(with_both)
 
 

@@ -74,3 +74,19 @@ def test_approx_stays_within_one_percent_of_boundaries(spark):
     for i, (a, e) in enumerate(zip(got, exact, strict=True)):
         if a != e:
             assert min(abs(rank[i] - b) for b in bounds) <= 0.01 * total
+
+
+@pytest.mark.parametrize("rows_per_cell", [1_000_000, 5])
+def test_two_columns_split_once(spark, rows_per_cell):
+    from hydrotrust.operators.deciles import add_ntiles
+
+    rng = random.Random(11)
+    a = [14 if rng.random() < 0.3 else rng.choice([None, *range(0, 30)]) for _ in range(800)]
+    b = [rng.choice([None, 1, 2, 3, 3, 3, 9]) for _ in range(800)]
+    df = spark.createDataFrame([(i, x, y) for i, (x, y) in enumerate(zip(a, b, strict=True))], "id long, a int, b int")
+    out = add_ntiles(df, [("a", "da"), ("b", "db")], "id", rows_per_cell=rows_per_cell).toPandas().sort_values("id")
+    got_a = [None if pd.isna(x) else int(x) for x in out["da"]]
+    got_b = [None if pd.isna(x) else int(x) for x in out["db"]]
+    assert got_a == brute_ntile(a)
+    assert got_b == brute_ntile(b)
+    assert len(out) == 800
