@@ -79,6 +79,7 @@ class IndexConfig:
     ppp_year: int = PPP_YEAR
     pillar_weights: tuple[float, float, float] = DEFAULT_PILLAR_WEIGHTS
     min_pillars: int = 2
+    use_pipe_model: bool = False
     top_k: int = 10
     top_minimum: int = 10
     max_period_days: int = 365

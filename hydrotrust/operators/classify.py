@@ -129,3 +129,8 @@ def top_areas(sector: DataFrame, k: int = 10, minimum: int = 10) -> DataFrame:
     ranked = kept.orderBy(F.col("n_water_contracts").desc(), F.col("buyer_city").asc_nulls_last()).limit(k)
     w = Window.orderBy(F.col("n_water_contracts").desc(), F.col("buyer_city").asc_nulls_last())
     return ranked.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+def select_areas(sector: DataFrame, names: list[str]) -> DataFrame:
+    """Keep contracts of the named buyer cities (names compare exactly)."""
+    return sector.where(F.col("buyer_city").isin(*names))

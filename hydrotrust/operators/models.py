@@ -310,3 +310,12 @@ def validate_flags(
         return fits
     finally:
         design.unpersist()
+
+
+def attach_pipe_int(panel: DataFrame, scores: DataFrame) -> DataFrame:
+    """Write ``pipe_int`` back onto the panel by (country, area, year); unfitted rows stay NULL."""
+    keys = list(PANEL_KEYS)
+    base = panel.drop("pipe_int") if "pipe_int" in panel.columns else panel
+    cond = [base[k].eqNullSafe(scores[k]) for k in keys]
+    joined = base.join(scores.select(*keys, "pipe_int"), cond, "left")
+    return joined.select(*[base[c] for c in base.columns], scores["pipe_int"])

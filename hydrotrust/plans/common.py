@@ -48,6 +48,18 @@ def area_year_panel_table(spark: SparkSession, data_dir: str, config: IndexConfi
     return materialise(build_panel(spark, data_dir, sector_table(spark, data_dir, config), config), "area_year_panel")
 
 
+def index_panel(spark: SparkSession, data_dir: str, config: IndexConfig = DEFAULT) -> DataFrame:
+    """The panel the index reads; with ``use_pipe_model`` it carries the fitted ``pipe_int``."""
+    panel = area_year_panel_table(spark, data_dir, config)
+    if not config.use_pipe_model:
+        return panel
+    from hydrotrust.operators import models
+
+    rows = materialise(models.pipe_model_rows(panel), "pipe_model_rows")
+    scores = models.pipe_growth_scores(rows, models.fit_pipe_growth(rows))
+    return models.attach_pipe_int(panel, scores)
+
+
 def output_folder(spark: SparkSession, name: str, output: str | None) -> str:
     """``output`` if given, else a fresh folder below the shared checkpoint folder."""
     return output or run_folder(spark, name)

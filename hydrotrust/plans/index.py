@@ -15,7 +15,7 @@ from hydrotrust.operators.reports import (
     rank_areas,
     rounded_labels,
 )
-from hydrotrust.plans.common import area_year_panel_table, build_panel, output_folder, sector_table
+from hydrotrust.plans.common import build_panel, index_panel, output_folder, sector_table
 from hydrotrust.sources.csv import read_index_csv, write_index_csv
 from hydrotrust.plans.reference_sql import (
     CURRENT_CTE,
@@ -33,7 +33,7 @@ def area_integrity_index(
 ) -> DataFrame:
     """Integrity index and pillars per area over all years, written as CSV."""
     path = output_folder(spark, "area_integrity_index", output)
-    write_index_csv(idx.area_index(area_year_panel_table(spark, data_dir, config), config), path)
+    write_index_csv(idx.area_index(index_panel(spark, data_dir, config), config), path)
     return read_index_csv(spark, path, schemas.AREA_INDEX)
 
 
@@ -42,7 +42,7 @@ def yearly_integrity_index(
 ) -> DataFrame:
     """Integrity index and pillars per area and year, written as CSV."""
     path = output_folder(spark, "yearly_integrity_index", output)
-    write_index_csv(idx.yearly_index(area_year_panel_table(spark, data_dir, config), config), path)
+    write_index_csv(idx.yearly_index(index_panel(spark, data_dir, config), config), path)
     return read_index_csv(spark, path, schemas.YEARLY_INDEX)
 
 
@@ -61,7 +61,7 @@ def top_areas_yearly_index(spark: SparkSession, data_dir: str, config: IndexConf
 
 
 def _area_index(spark: SparkSession, data_dir: str, config: IndexConfig) -> DataFrame:
-    return idx.area_index(area_year_panel_table(spark, data_dir, config), config)
+    return idx.area_index(index_panel(spark, data_dir, config), config)
 
 
 def index_benchmark(spark: SparkSession, data_dir: str, config: IndexConfig = DEFAULT) -> DataFrame:
@@ -82,7 +82,7 @@ def pillar_breakdown(spark: SparkSession, data_dir: str, config: IndexConfig = D
 
 def index_trend(spark: SparkSession, data_dir: str, config: IndexConfig = DEFAULT) -> DataFrame:
     """Each area's yearly index next to the area-level benchmark, for trend charts."""
-    panel = area_year_panel_table(spark, data_dir, config)
+    panel = index_panel(spark, data_dir, config)
     yearly = idx.yearly_index(panel, config)
     bench = benchmark(idx.area_index(panel, config)).select("benchmark")
     return yearly.crossJoin(F.broadcast(bench)).select(

@@ -75,3 +75,19 @@ def test_too_few_rows_are_not_fitted(spark):
     # Two rows share one minimum length, so two terms remain and two rows do not outnumber them.
     assert m.fit_pipe_growth(pipe_rows(spark).limit(2)) is None
     assert m.pipe_growth_scores(pipe_rows(spark), None).count() == 0
+
+
+def test_pipe_int_joins_back_and_enters_the_index(spark):
+    from hydrotrust.operators.index import yearly_index
+
+    panel = spark.createDataFrame(
+        [("X", "A", 2020, 60.0, 50.0, None, None), ("X", None, 2021, 40.0, 50.0, None, None)],
+        "country string, settlement_name string, year int, avg_int_inv double, avg_int_op double, "
+        "avg_int_inter double, cui_survey_int double",
+    )
+    scores = spark.createDataFrame([("X", None, 2021, 80.0)], "country string, settlement_name string, year int, pipe_int double")
+    joined = m.attach_pipe_int(panel, scores)
+    assert joined.count() == 2
+    by_year = {r.year: r for r in yearly_index(joined).collect()}
+    assert by_year[2020].pillar_inv == 60.0
+    assert by_year[2021].pillar_inv == 60.0
