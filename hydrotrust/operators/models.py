@@ -1,15 +1,17 @@
 """Statistical models: flag validation logits and the pipe growth regression.
 
-Both fit with distributed aggregates: the logits with ``pyspark.ml``'s
-iteratively reweighted least squares (one pass over the model frame per
-iteration), the pipe regression with one pass that sums the cross-products
-``X'X`` and ``X'y``.  Only model-sized matrices reach the driver.
+Both fit with distributed aggregates.  The flag logits take Newton steps for
+all models at once, one grouped aggregate per step whose rows are cells of
+factor levels (see :func:`fit_factor_logits`); :func:`fit_logit` fits a general
+logit with ``pyspark.ml``'s iteratively reweighted least squares.  The pipe
+regression sums the cross-products ``X'X`` and ``X'y`` in one pass.  Only
+model-sized matrices and per-cell sums reach the driver.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
@@ -290,24 +292,169 @@ def stars(p: float) -> str:
     return ""
 
 
+# Most cells (distinct combinations of factor levels) a joint logit fit collects per pass.
+MAX_FACTOR_CELLS = 200_000
+
+
+def _double_sql(x: float) -> str:
+    """An exact Spark SQL double literal (shortest round-trip form)."""
+    return f"CAST({float(x)!r} AS DOUBLE)"
+
+
+def _factor_effect(factor: str, coefs: dict) -> Column:
+    """``coefs[level]`` for the row's level of ``factor``; the baseline level adds 0."""
+    if not coefs:
+        return F.lit(0.0)
+    branches = " ".join(f"WHEN {int(level)} THEN {_double_sql(b)}" for level, b in coefs.items())
+    return F.expr(f"CASE `{factor}` {branches} ELSE CAST(0 AS DOUBLE) END")
+
+
+@dataclass
+class _CellModel:
+    """State of one logit fitted by :func:`fit_factor_logits`."""
+
+    name: str
+    factors: tuple[str, ...]
+    dummies: list[tuple[str, object]]  # (factor, level) of each dummy term, in term order
+    beta: np.ndarray
+    order: list[int] = field(default_factory=list)  # internal index of each reported term
+    converged: bool = False
+    hessian: np.ndarray | None = None
+    log_likelihood: float = float("nan")
+
+    @property
+    def p(self) -> int:
+        return len(self.dummies) + 2  # dummies, the covariate, the intercept
+
+    def linear_predictor(self, covariate: str) -> Column:
+        by_factor: dict[str, dict] = {}
+        for (factor, level), b in zip(self.dummies, self.beta[: len(self.dummies)], strict=True):
+            by_factor.setdefault(factor, {})[level] = b
+        eta = F.lit(float(self.beta[-1])) + F.lit(float(self.beta[-2])) * F.col(covariate)
+        for factor in self.factors:
+            eta = eta + _factor_effect(factor, by_factor.get(factor, {}))
+        return eta
+
+
+def fit_factor_logits(
+    frame: DataFrame,
+    models: dict[str, tuple[str, ...]],
+    controls: tuple[str, ...] = ("year",),
+    covariate: str = "log_price",
+    label: str = "label",
+    tol: float = 1e-10,
+    max_iter: int = 50,
+) -> list[LogitFit]:
+    """Maximum-likelihood logits whose regressors are factors plus one covariate.
+
+    Each model regresses ``label`` (0/1) on dummies of its own factors and of
+    ``controls`` (every observed level but the lowest; a one-level factor adds
+    none), the numeric ``covariate`` and an intercept.  Terms come in the order
+    model factors, covariate, control dummies, intercept.
+
+    Newton's method (the same iteration as IRLS) for every model at once: a
+    row's contribution to ``X'WX`` and ``X'(y - mu)`` depends on its factor
+    levels only through the dummy vector, so per cell of levels the sums of
+    ``w``, ``w x``, ``w x^2``, ``y - mu`` and ``(y - mu) x`` over the covariate
+    ``x`` give the exact matrices.  Each iteration is one grouped aggregate,
+    combined map-side, that returns one row per cell for all unconverged
+    models; a model stops when no coefficient moves by ``tol`` or more.
+    Standard errors come from the inverse Fisher information, p-values from
+    the normal Wald statistic.  Rows with a NULL label, covariate or factor
+    are left out.
+    """
+    used = sorted({f for fl in models.values() for f in fl} | set(controls))
+    complete = F.col(label).isNotNull() & F.col(covariate).isNotNull()
+    for f in used:
+        complete = complete & F.col(f).isNotNull()
+    frame = frame.where(complete)
+    levels = observed_levels(frame, used)
+    n_cells = math.prod(max(1, len(levels[f])) for f in used)
+    if n_cells > MAX_FACTOR_CELLS:
+        raise ValueError(f"{used} have {n_cells} level combinations, more than {MAX_FACTOR_CELLS}")
+    states = []
+    for name, flags_in in models.items():
+        factors = (*flags_in, *controls)
+        flag_dummies = [(f, lv) for f in flags_in for lv in levels[f][1:]]
+        control_dummies = [(f, lv) for f in controls for lv in levels[f][1:]]
+        dummies = flag_dummies + control_dummies
+        k = len(dummies)
+        order = [*range(len(flag_dummies)), k, *range(len(flag_dummies), k), k + 1]
+        states.append(_CellModel(name, factors, dummies, np.zeros(k + 2), order))
+
+    y, x = F.col(label), F.col(covariate)
+    n_obs = 0
+    for _ in range(max_iter):
+        active = [st for st in states if not st.converged]
+        if not active:
+            break
+        aggs = [F.count(F.lit(1)).alias("n")]
+        for i, st in enumerate(active):
+            eta = st.linear_predictor(covariate)
+            mu = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
+            w = mu * (F.lit(1.0) - mu)
+            r = y - mu
+            # log(1 + e^eta) without overflow for large eta.
+            softplus = F.when(eta > 30, eta).otherwise(F.log1p(F.exp(eta)))
+            aggs += [
+                F.sum(w).alias(f"w{i}"), F.sum(w * x).alias(f"wx{i}"), F.sum(w * x * x).alias(f"wxx{i}"),
+                F.sum(r).alias(f"r{i}"), F.sum(r * x).alias(f"rx{i}"), F.sum(y * eta - softplus).alias(f"ll{i}"),
+            ]
+        cells = frame.groupBy(*used).agg(*aggs).collect()
+        n_obs = sum(int(c["n"]) for c in cells)
+        for i, st in enumerate(active):
+            k = len(st.dummies)
+            hess = np.zeros((st.p, st.p))
+            grad = np.zeros(st.p)
+            loglik = 0.0
+            for c in cells:
+                d = np.zeros(st.p)
+                for j, (factor, level) in enumerate(st.dummies):
+                    if c[factor] == level:
+                        d[j] = 1.0
+                d[k + 1] = 1.0
+                e = np.zeros(st.p)
+                e[k] = 1.0
+                sw, swx, swxx = c[f"w{i}"], c[f"wx{i}"], c[f"wxx{i}"]
+                hess += sw * np.outer(d, d) + swx * (np.outer(d, e) + np.outer(e, d)) + swxx * np.outer(e, e)
+                grad += c[f"r{i}"] * d + c[f"rx{i}"] * e
+                loglik += c[f"ll{i}"]
+            try:
+                step = np.linalg.solve(hess, grad)
+            except np.linalg.LinAlgError as err:
+                raise ValueError(f"model {st.name}: the design is singular") from err
+            st.beta = st.beta + step
+            st.hessian, st.log_likelihood = hess, loglik
+            st.converged = bool(np.max(np.abs(step)) < tol)
+
+    fits = []
+    for st in states:
+        if not st.converged:
+            raise ValueError(f"model {st.name} did not converge in {max_iter} iterations")
+        names = [f"{f}_{lv}" for f, lv in st.dummies] + [covariate, "intercept"]
+        se = np.sqrt(np.diag(np.linalg.inv(st.hessian)))
+        order = st.order
+        est = [float(st.beta[j]) for j in order]
+        errs = [float(se[j]) for j in order]
+        pvals = [math.erfc(abs(b / s) / math.sqrt(2.0)) if s > 0 else float("nan") for b, s in zip(est, errs)]
+        fits.append(
+            LogitFit(st.name, tuple(names[j] for j in order), tuple(est), tuple(errs), tuple(pvals), n_obs,
+                     st.log_likelihood, 2 * st.p - 2 * st.log_likelihood)
+        )
+    return fits
+
+
 def validate_flags(
     frame: DataFrame, models: dict[str, tuple[str, ...]], with_likelihood: bool = True
 ) -> list[LogitFit]:
-    """Fit each flag model with log price and year dummies as controls."""
-    levels = observed_levels(frame, ["year", "corr_proc", "corr_submp", "corr_decp"])
-    year_dummies = dummy_columns({"year": levels["year"]})
-    flag_dummies = {f: dummy_columns({f: levels[f]}) for f in ("corr_proc", "corr_submp", "corr_decp")}
-    columns = {"log_price": F.col("log_price"), **year_dummies}
-    for d in flag_dummies.values():
-        columns.update(d)
-    design = frame.select("label", *[c.alias(n) for n, c in columns.items()]).persist()
+    """Fit each flag model with log price and year dummies as controls, all models in one pass per step.
+
+    ``with_likelihood`` is accepted for compatibility; the log-likelihood comes
+    out of the same passes at no extra cost.
+    """
+    design = frame.select("label", "log_price", "year", "corr_proc", "corr_submp", "corr_decp").persist()
     try:
-        n_obs = design.count()
-        fits = []
-        for name, flags_in in models.items():
-            features = [n for f in flags_in for n in flag_dummies[f]] + ["log_price", *year_dummies]
-            fits.append(fit_logit(design, name, features, n_obs, with_likelihood))
-        return fits
+        return fit_factor_logits(design, models)
     finally:
         design.unpersist()
 

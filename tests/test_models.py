@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from hydrotrust.operators import models as m
@@ -91,3 +92,53 @@ def test_pipe_int_joins_back_and_enters_the_index(spark):
     by_year = {r.year: r for r in yearly_index(joined).collect()}
     assert by_year[2020].pillar_inv == 60.0
     assert by_year[2021].pillar_inv == 60.0
+
+
+def _flag_frame(spark):
+    """Rows built for the test: two flags, a one-level factor, years and log prices, plus incomplete rows."""
+    rng = np.random.default_rng(7)
+    rows = []
+    for i in range(600):
+        year = 2015 + int(rng.integers(0, 4))
+        proc = [0, 50, 99, 100][int(rng.integers(0, 4))]
+        submp = [0, 50, 100][int(rng.integers(0, 3))]
+        log_price = float(rng.normal(10.0, 2.0))
+        eta = -0.5 + 0.01 * proc - 0.004 * submp + 0.08 * (log_price - 10.0) + 0.2 * (year - 2015)
+        label = 1.0 if rng.random() < 1.0 / (1.0 + math.exp(-eta)) else 0.0
+        rows.append((label, log_price, year, proc, submp, 0))
+    rows += [(1.0, None, 2016, 0, 0, 0), (0.0, 9.0, None, 50, 0, 0), (1.0, 11.0, 2017, None, 50, 0)]
+    return spark.createDataFrame(rows, "label double, log_price double, year int, corr_proc int, corr_submp int, corr_decp int")
+
+
+def test_joint_factor_logits_equal_one_fit_per_model(spark):
+    frame = _flag_frame(spark)
+    models = {"m_all": ("corr_proc", "corr_submp", "corr_decp"), "m_proc": ("corr_proc",), "m_decp": ("corr_decp",)}
+    fits = m.fit_factor_logits(frame, models)
+    complete = frame.dropna()
+    levels = m.observed_levels(complete, ["year", "corr_proc", "corr_submp", "corr_decp"])
+    assert levels["corr_decp"] == [0]
+    years = m.dummy_columns({"year": levels["year"]})
+    flag_dummies = {f: m.dummy_columns({f: levels[f]}) for f in ("corr_proc", "corr_submp", "corr_decp")}
+    columns = {"log_price": F.col("log_price"), **years}
+    for d in flag_dummies.values():
+        columns.update(d)
+    design = complete.select("label", *[c.alias(n) for n, c in columns.items()])
+    for fit, (name, flags_in) in zip(fits, models.items(), strict=True):
+        features = [n for f in flags_in for n in flag_dummies[f]] + ["log_price", *years]
+        ref = m.fit_logit(design, name, features)
+        assert fit.model == name and fit.terms == ref.terms
+        assert fit.n_obs == ref.n_obs == 600
+        assert np.allclose(fit.estimates, ref.estimates, rtol=1e-7, atol=1e-9)
+        assert np.allclose(fit.std_errors, ref.std_errors, rtol=1e-7, atol=1e-9)
+        assert np.allclose(fit.p_values, ref.p_values, rtol=1e-6, atol=1e-9)
+        assert math.isclose(fit.log_likelihood, ref.log_likelihood, rel_tol=1e-9)
+        assert math.isclose(fit.aic, ref.aic, rel_tol=1e-9)
+    assert fits[2].terms == ("log_price", "year_2016", "year_2017", "year_2018", "intercept")
+
+
+def test_joint_factor_logits_reject_a_singular_design(spark):
+    rows = [(1.0 if i < 10 else 0.0, 0.0, 0) for i in range(40)] + [(1.0 if i < 24 else 0.0, 0.0, 100) for i in range(40)]
+    frame = spark.createDataFrame(rows, "label double, log_price double, corr_proc int")
+    # A constant covariate is collinear with the intercept.
+    with pytest.raises(ValueError, match="singular"):
+        m.fit_factor_logits(frame, {"m": ("corr_proc",)}, controls=())
