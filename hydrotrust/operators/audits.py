@@ -138,3 +138,53 @@ def quality_failures(current: DataFrame) -> DataFrame:
         F.array(*[F.when(pred, F.lit(name)) for name, pred in checks]), lambda x: x.isNotNull()
     )
     return current.select("contract_id", F.explode(failed).alias("check"))
+
+
+def bidder_concentration(sector: DataFrame) -> DataFrame:
+    """Per area-year: how concentrated sector contract value is among winning bidders.
+
+    Bidders are identified by folded name within the country, as in the bidder
+    profile.  Shares are of the value won by named bidders (NULL prices count
+    0); contracts without a bidder count in ``n_contracts`` and
+    ``n_unattributed`` only.  ``hhi`` is the sum of squared value shares (1 when
+    one bidder wins everything), ``top_bidder`` the bidder with the largest
+    value (ties to the smaller name) and ``top_bidder_share`` its share; all
+    three are NULL when the named value is 0.
+
+    Two aggregations, both combined map-side: per (area-year, bidder), then per
+    area-year, so a dominant bidder or a capital city adds one partial row per
+    task to each shuffle.
+    """
+    keys = ["country", "settlement_name", "year"]
+    won = (
+        sector.withColumn("bidder_folded", fold_text(F.col("bidder_name")))
+        .groupBy(*keys, "bidder_folded")
+        .agg(
+            F.count(F.lit(1)).alias("n_won"),
+            F.sum(F.coalesce(F.col("tender_finalprice"), F.lit(0.0))).alias("value_won"),
+        )
+    )
+    named = F.col("bidder_folded").isNotNull()
+    value = F.when(named, F.col("value_won"))
+    per_area = won.groupBy(*keys).agg(
+        F.sum("n_won").alias("n_contracts"),
+        F.sum(F.when(~named, F.col("n_won")).otherwise(F.lit(0))).alias("n_unattributed"),
+        F.count(F.when(named, F.lit(1))).alias("n_bidders"),
+        F.sum(value).alias("named_value"),
+        F.sum(value * value).alias("sum_sq"),
+        F.max(value).alias("top_value"),
+        F.min_by(F.col("bidder_folded"), F.when(named, F.struct(-F.col("value_won"), F.col("bidder_folded")))).alias(
+            "top_bidder"
+        ),
+    )
+    total = F.nullif(F.col("named_value"), F.lit(0.0))
+    return per_area.select(
+        *keys,
+        "n_contracts",
+        "n_unattributed",
+        "n_bidders",
+        F.coalesce(F.col("named_value"), F.lit(0.0)).alias("named_value"),
+        F.try_divide(F.col("sum_sq"), total * total).alias("hhi"),
+        F.when(total.isNotNull(), F.col("top_bidder")).alias("top_bidder"),
+        F.try_divide(F.col("top_value"), total).alias("top_bidder_share"),
+    )

@@ -8,7 +8,7 @@ not the mean of the yearly indices.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrotrust.config import DEFAULT, IndexConfig
@@ -57,3 +57,22 @@ def area_index(panel: DataFrame, config: IndexConfig = DEFAULT) -> DataFrame:
     per_area = with_pipe_int(panel).groupBy(*AREA_KEYS).agg(*[F.avg(c).alias(c) for c in INDICATORS])
     scored = combine_pillars(pillar_scores(per_area), config)
     return scored.select(*AREA_KEYS, "integrity_index", *PILLARS)
+
+
+def index_changes(yearly: DataFrame) -> DataFrame:
+    """Change of the index and each pillar against the area's previous indexed year.
+
+    Rows without a year are left out; an area's first indexed year has no
+    previous year and NULL changes.  A window per area holds one row per
+    indexed year, so no partition grows with the number of contracts.
+    """
+    dated = yearly.where(F.col("year").isNotNull())
+    w = Window.partitionBy(*AREA_KEYS).orderBy("year")
+    measures = ("integrity_index", *PILLARS)
+    changes = {f"{c}_change": F.col(c) - F.lag(c).over(w) for c in measures}
+    return dated.select(
+        *PANEL_KEYS,
+        F.lag("year").over(w).alias("prev_year"),
+        "integrity_index",
+        *[e.alias(n) for n, e in changes.items()],
+    )

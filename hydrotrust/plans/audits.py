@@ -41,6 +41,14 @@ def sector_match_audit(spark: SparkSession, data_dir: str, config: IndexConfig =
     return audits.sector_match_audit(sector_table(spark, data_dir, config))
 
 
+def bidder_area_concentration(spark: SparkSession, data_dir: str, config: IndexConfig = DEFAULT) -> DataFrame:
+    """Share of sector contract value won by each bidder per area-year, as a Herfindahl index and top bidder.
+
+    A high index or top share flags a local market captured by one supplier.
+    """
+    return audits.bidder_concentration(sector_table(spark, data_dir, config))
+
+
 def tender_data_quality(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Counts of every data quality check; failing contracts are written to a quarantine table."""
     raw = read_tenders(spark, data_dir)
@@ -129,3 +137,32 @@ UNION ALL SELECT 'year_mismatch', count(*) FILTER (WHERE tender_year <> year(ten
   FROM current
 UNION ALL SELECT 'unknown_code', count(*) FILTER (WHERE NOT regexp_full_match(tender_cpvs, '[0-9]{{8}}(-[0-9])?'))
   FROM current"""
+
+BIDDER_AREA_CONCENTRATION_SQL = with_ctes(CURRENT_CTE, SCORES_CTE, SECTOR_CTE) + f""",
+won AS (
+  SELECT country, settlement_name, year, {fold_sql('bidder_name')} AS bidder_folded,
+         count(*) AS n_won, sum(coalesce(tender_finalprice, 0)) AS value_won
+  FROM sector GROUP BY 1, 2, 3, 4
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY country, settlement_name, year
+                               ORDER BY value_won DESC, bidder_folded COLLATE "C") AS rk
+  FROM won WHERE bidder_folded IS NOT NULL
+),
+agg AS (
+  SELECT country, settlement_name, year,
+    sum(n_won)::BIGINT AS n_contracts,
+    coalesce(sum(n_won) FILTER (WHERE bidder_folded IS NULL), 0)::BIGINT AS n_unattributed,
+    count(bidder_folded) AS n_bidders,
+    coalesce(sum(value_won) FILTER (WHERE bidder_folded IS NOT NULL), 0) AS named_value,
+    sum(value_won * value_won) FILTER (WHERE bidder_folded IS NOT NULL) AS sum_sq,
+    max(value_won) FILTER (WHERE bidder_folded IS NOT NULL) AS top_value
+  FROM won GROUP BY 1, 2, 3
+)
+SELECT a.country, a.settlement_name, a.year, a.n_contracts, a.n_unattributed, a.n_bidders, a.named_value,
+  CASE WHEN a.named_value <> 0 THEN a.sum_sq / (a.named_value * a.named_value) END AS hhi,
+  CASE WHEN a.named_value <> 0 THEN r.bidder_folded END AS top_bidder,
+  CASE WHEN a.named_value <> 0 THEN a.top_value / a.named_value END AS top_bidder_share
+FROM agg a
+LEFT JOIN ranked r ON r.rk = 1 AND a.country = r.country
+  AND a.settlement_name IS NOT DISTINCT FROM r.settlement_name AND a.year IS NOT DISTINCT FROM r.year"""

@@ -90,6 +90,11 @@ def index_trend(spark: SparkSession, data_dir: str, config: IndexConfig = DEFAUL
     )
 
 
+def yearly_index_change(spark: SparkSession, data_dir: str, config: IndexConfig = DEFAULT) -> DataFrame:
+    """Change of each area's index and pillars against its previous indexed year, for trend alerts."""
+    return idx.index_changes(idx.yearly_index(index_panel(spark, data_dir, config), config))
+
+
 def report_labels(spark: SparkSession, data_dir: str, config: IndexConfig = DEFAULT) -> DataFrame:
     """Rounded index and pillar figures and the benchmark caption of the charts."""
     area = _area_index(spark, data_dir, config)
@@ -150,3 +155,14 @@ top_sector AS (
 )""",
     panel_cte("top_sector"),
 ) + index_select("panel", "country, settlement_name, year")
+
+YEARLY_INDEX_CHANGE_SQL = _PANEL + """,
+yearly AS (""" + index_select("panel", "country, settlement_name, year") + """
+)
+SELECT country, settlement_name, year, lag(year) OVER w AS prev_year, integrity_index,
+  integrity_index - lag(integrity_index) OVER w AS integrity_index_change,
+  pillar_inv - lag(pillar_inv) OVER w AS pillar_inv_change,
+  pillar_ops - lag(pillar_ops) OVER w AS pillar_ops_change,
+  pillar_cui - lag(pillar_cui) OVER w AS pillar_cui_change
+FROM yearly WHERE year IS NOT NULL
+WINDOW w AS (PARTITION BY country, settlement_name ORDER BY year)"""
