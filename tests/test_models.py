@@ -142,3 +142,24 @@ def test_joint_factor_logits_reject_a_singular_design(spark):
     # A constant covariate is collinear with the intercept.
     with pytest.raises(ValueError, match="singular"):
         m.fit_factor_logits(frame, {"m": ("corr_proc",)}, controls=())
+
+
+def test_flag_validation_job_saves_its_coefficient_table(spark, data_root, scratch):
+    import os
+
+    from hydrotrust.plans.models import flag_validation_fit, flag_validation_models
+
+    folder = os.path.join(data_root, "sf0.001")
+    out = os.path.join(scratch, "coefficients")
+    table = flag_validation_models(spark, folder, output=out)
+    rows = table.collect()
+    assert sorted(r.model for r in spark.read.parquet(out).collect()) == sorted(r.model for r in rows)
+    assert {r.model for r in rows} == {"m_all", "m_proc", "m_submp", "m_decp"}
+    for r in rows:
+        assert r.term == "intercept" or r.term.split("_")[0] == "corr"
+        assert r.stars == m.stars(r.p_value)
+    proc_terms = {r.term for r in rows if r.model == "m_proc"}
+    assert proc_terms - {"intercept"} and all(t.startswith("corr_proc_") for t in proc_terms - {"intercept"})
+    fit = {r.model: r for r in flag_validation_fit(spark, folder).collect()}
+    assert len({r.n_obs for r in fit.values()}) == 1
+    assert all(r.log_likelihood < 0 and r.aic > -2 * r.log_likelihood for r in fit.values())
