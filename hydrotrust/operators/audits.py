@@ -188,3 +188,37 @@ def bidder_concentration(sector: DataFrame) -> DataFrame:
         F.when(total.isNotNull(), F.col("top_bidder")).alias("top_bidder"),
         F.try_divide(F.col("top_value"), total).alias("top_bidder_share"),
     )
+
+
+REVISION_FLAGS = ("singleb", "ncft", "corr_proc")
+
+
+def revision_changes(revisions: DataFrame) -> DataFrame:
+    """Rank-free red flags of every distinct revision and which changed from the previous one.
+
+    ``revisions`` holds feed rows with the single-bid, no-call and procedure
+    flags.  Copies of a (contract, revision) collapse to the latest recorded
+    one; Spark keeps one row per pair already before the shuffle.  A second
+    window per contract, over its few distinct revisions, compares each with
+    the next lower revision: ``prev_awarded`` tells whether that one was
+    already awarded, the ``*_changed`` columns and ``n_flag_changes`` which
+    flags moved.  A contract's first revision has NULL comparisons.
+    """
+    copies = Window.partitionBy("contract_id", "revision").orderBy(F.col("recorded_at").desc())
+    distinct = revisions.withColumn("__rn", F.row_number().over(copies)).where(F.col("__rn") == 1).drop("__rn")
+    w = Window.partitionBy("contract_id").orderBy("revision")
+    changed = {f"{c}_changed": F.col(c) != F.lag(c).over(w) for c in REVISION_FLAGS}
+    out = distinct.select(
+        "contract_id",
+        "revision",
+        "recorded_at",
+        F.lag("revision").over(w).alias("prev_revision"),
+        *REVISION_FLAGS,
+        F.lag("tender_isawarded").over(w).alias("prev_awarded"),
+        *[e.alias(n) for n, e in changed.items()],
+    )
+    n_changes = None
+    for name in changed:
+        term = F.col(name).cast("int")
+        n_changes = term if n_changes is None else n_changes + term
+    return out.withColumn("n_flag_changes", n_changes)

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hydrotrust.config import DEFAULT, IndexConfig
 from hydrotrust.operators import audits
 from hydrotrust.plans.common import output_folder, scored_contracts, sector_table
-from hydrotrust.plans.reference_sql import CURRENT_CTE, SCORES_CTE, SECTOR_CTE, fold_sql, with_ctes
-from hydrotrust.sources.tenders import current_contracts, read_tenders
+from hydrotrust.plans.reference_sql import CURRENT_CTE, REVISIONS_CTE, SCORES_CTE, SECTOR_CTE, fold_sql, with_ctes
+from hydrotrust.sources.tenders import clean_tenders, current_contracts, read_tenders
 
 
 def buyer_integrity_profile(spark: SparkSession, data_dir: str, config: IndexConfig = DEFAULT) -> DataFrame:
@@ -49,6 +49,18 @@ def bidder_area_concentration(spark: SparkSession, data_dir: str, config: IndexC
     return audits.bidder_concentration(sector_table(spark, data_dir, config))
 
 
+def revision_flag_changes(spark: SparkSession, data_dir: str, config: IndexConfig = DEFAULT) -> DataFrame:
+    """Per contract revision in the feed: its single-bid, no-call and procedure flags and which changed.
+
+    Shows revisions that altered red flags, including after the contract was
+    awarded.  The decile flags are left out: their bands are defined over
+    current contracts only.
+    """
+    from hydrotrust.operators.risk import add_periods_and_flags
+
+    return audits.revision_changes(add_periods_and_flags(clean_tenders(read_tenders(spark, data_dir)), config))
+
+
 def tender_data_quality(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Counts of every data quality check; failing contracts are written to a quarantine table."""
     raw = read_tenders(spark, data_dir)
@@ -166,3 +178,25 @@ SELECT a.country, a.settlement_name, a.year, a.n_contracts, a.n_unattributed, a.
 FROM agg a
 LEFT JOIN ranked r ON r.rk = 1 AND a.country = r.country
   AND a.settlement_name IS NOT DISTINCT FROM r.settlement_name AND a.year IS NOT DISTINCT FROM r.year"""
+
+REVISION_FLAG_CHANGES_SQL = with_ctes(REVISIONS_CTE) + """,
+flagged AS (
+  SELECT contract_id, revision, recorded_at, tender_isawarded,
+    CASE WHEN tender_recordedbidscount IS NULL THEN 99 WHEN tender_recordedbidscount > 1 THEN 0 ELSE 100 END AS singleb,
+    CASE WHEN tender_biddeadline IS NULL AND tender_isawarded THEN 100 ELSE 0 END AS ncft,
+    CASE WHEN tender_proceduretype = 'OPEN' THEN 0
+         WHEN tender_proceduretype IN ('APPROACHING_BIDDERS', 'DESIGN_CONTEST', 'OTHER', 'DPS_PURCHASE',
+                                       'NEGOTIATED_WITH_PUBLICATION') THEN 50
+         WHEN tender_proceduretype = 'RESTRICTED' THEN 100 ELSE 99 END AS corr_proc
+  FROM revisions
+),
+lagged AS (
+  SELECT *, lag(revision) OVER w AS prev_revision, lag(tender_isawarded) OVER w AS prev_awarded,
+    singleb <> lag(singleb) OVER w AS singleb_changed, ncft <> lag(ncft) OVER w AS ncft_changed,
+    corr_proc <> lag(corr_proc) OVER w AS corr_proc_changed
+  FROM flagged WINDOW w AS (PARTITION BY contract_id ORDER BY revision)
+)
+SELECT contract_id, revision, recorded_at, prev_revision, singleb, ncft, corr_proc, prev_awarded,
+  singleb_changed, ncft_changed, corr_proc_changed,
+  singleb_changed::INT + ncft_changed::INT + corr_proc_changed::INT AS n_flag_changes
+FROM lagged"""

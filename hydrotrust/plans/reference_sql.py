@@ -44,6 +44,17 @@ current AS (
   QUALIFY row_number() OVER (PARTITION BY contract_id ORDER BY revision DESC, recorded_at DESC) = 1
 )"""
 
+# Distinct revisions: copies of a (contract, revision) once, text trimmed.
+REVISIONS_CTE = f"""
+revisions AS (
+  SELECT * FROM (
+    SELECT
+    {_SELECT_CLEAN}
+    FROM tenders
+  )
+  QUALIFY row_number() OVER (PARTITION BY contract_id, revision ORDER BY recorded_at DESC) = 1
+)"""
+
 # Periods, deciles, flags and the risk score of every current contract.
 SCORES_CTE = """
 periods AS (
