@@ -181,10 +181,11 @@ def pipe_growth_scores(rows: DataFrame, fit: OlsFit | None) -> DataFrame:
             *PANEL_KEYS, *[F.lit(None).cast("double").alias(c) for c in schema_cols[3:]]
         )
     diag = ols_diagnostics(rows, fit, _pipe_terms(), F.col("growth"))
-    bounds = diag.agg(F.min("standardised").alias("__lo"), F.max("standardised").alias("__hi"))
-    scaled = diag.crossJoin(F.broadcast(bounds)).withColumn(
+    bounds = diag.select(F.struct(F.min("standardised").alias("lo"), F.max("standardised").alias("hi"))).scalar()
+    lo, hi = bounds.getField("lo"), bounds.getField("hi")
+    scaled = diag.withColumn(
         "pipe_int",
-        F.lit(100.0) * F.try_divide(F.col("standardised") - F.col("__lo"), F.nullif(F.col("__hi") - F.col("__lo"), F.lit(0.0))),
+        F.lit(100.0) * F.try_divide(F.col("standardised") - lo, F.nullif(hi - lo, F.lit(0.0))),
     )
     return scaled.select(*schema_cols)
 

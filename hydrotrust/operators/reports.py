@@ -1,7 +1,7 @@
 """Report tables built on the index: benchmark, ranking, chart rows and labels.
 
-The benchmark is a one-row aggregate; attaching it to every row is a broadcast
-of that single row, never a join that grows with the data.
+The benchmark is a one-row aggregate; every row reads it as a scalar
+subquery, computed once, so no join is needed.
 """
 
 from __future__ import annotations
@@ -66,16 +66,17 @@ def pillar_rows(area_index: DataFrame, bench: DataFrame) -> DataFrame:
             F.array(*[F.struct(F.lit(label).alias("indicator"), F.col(col).alias("value")) for label, col in PILLAR_LABELS])
         ).alias("p"),
     ).select("country", "settlement_name", "p.indicator", "p.value", "integrity_index")
-    return stacked.crossJoin(F.broadcast(bench.select("benchmark"))).select(
-        "country", "settlement_name", "indicator", "value", "integrity_index", "benchmark"
+    return stacked.select(
+        "country", "settlement_name", "indicator", "value", "integrity_index",
+        bench.select("benchmark").scalar().alias("benchmark"),
     )
 
 
 def rounded_labels(area_index: DataFrame, bench: DataFrame) -> DataFrame:
     """Index to 1 decimal, pillars to 2 (half to even) and a benchmark caption."""
-    caption = F.concat(F.lit("Benchmark: "), F.format_string("%.1f", F.bround(F.col("benchmark"), 1)))
-    labelled = area_index.crossJoin(F.broadcast(bench.select("benchmark")))
-    return labelled.select(
+    benchmark_value = bench.select("benchmark").scalar()
+    caption = F.concat(F.lit("Benchmark: "), F.format_string("%.1f", F.bround(benchmark_value, 1)))
+    return area_index.select(
         "country",
         "settlement_name",
         F.bround("integrity_index", 1).alias("index_1dp"),

@@ -84,10 +84,8 @@ def index_trend(spark: SparkSession, data_dir: str, config: IndexConfig = DEFAUL
     """Each area's yearly index next to the area-level benchmark, for trend charts."""
     panel = index_panel(spark, data_dir, config)
     yearly = idx.yearly_index(panel, config)
-    bench = benchmark(idx.area_index(panel, config)).select("benchmark")
-    return yearly.crossJoin(F.broadcast(bench)).select(
-        "country", "settlement_name", "year", "integrity_index", "benchmark"
-    )
+    bench = benchmark(idx.area_index(panel, config)).select("benchmark").scalar()
+    return yearly.select("country", "settlement_name", "year", "integrity_index", bench.alias("benchmark"))
 
 
 def yearly_index_change(spark: SparkSession, data_dir: str, config: IndexConfig = DEFAULT) -> DataFrame:
