@@ -248,6 +248,7 @@ class LogitFit:
     n_obs: int
     log_likelihood: float
     aic: float
+    converged: bool = True
 
 
 def fit_logit(
@@ -295,6 +296,8 @@ def stars(p: float) -> str:
 
 # Most cells (distinct combinations of factor levels) a joint logit fit collects per pass.
 MAX_FACTOR_CELLS = 200_000
+# Fitted probabilities are kept within [MU_EPSILON, 1 - MU_EPSILON].
+MU_EPSILON = 1e-16
 
 
 def _double_sql(x: float) -> str:
@@ -359,7 +362,9 @@ def fit_factor_logits(
     ``w``, ``w x``, ``w x^2``, ``y - mu`` and ``(y - mu) x`` over the covariate
     ``x`` give the exact matrices.  Each iteration is one grouped aggregate,
     combined map-side, that returns one row per cell for all unconverged
-    models; a model stops when no coefficient moves by ``tol`` or more.
+    models; a model stops when no coefficient moves by ``tol`` or more.  A
+    model still moving after ``max_iter`` steps (a level that separates the
+    labels) is returned as it stands, with ``converged`` False.
     Standard errors come from the inverse Fisher information, p-values from
     the normal Wald statistic.  Rows with a NULL label, covariate or factor
     are left out.
@@ -392,7 +397,8 @@ def fit_factor_logits(
         aggs = [F.count(F.lit(1)).alias("n")]
         for i, st in enumerate(active):
             eta = st.linear_predictor(covariate)
-            mu = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
+            # Kept off 0 and 1 so that weights stay positive when a level separates the labels.
+            mu = F.least(F.greatest(F.lit(1.0) / (F.lit(1.0) + F.exp(-eta)), F.lit(MU_EPSILON)), F.lit(1.0 - MU_EPSILON))
             w = mu * (F.lit(1.0) - mu)
             r = y - mu
             # log(1 + e^eta) without overflow for large eta.
@@ -430,8 +436,6 @@ def fit_factor_logits(
 
     fits = []
     for st in states:
-        if not st.converged:
-            raise ValueError(f"model {st.name} did not converge in {max_iter} iterations")
         names = [f"{f}_{lv}" for f, lv in st.dummies] + [covariate, "intercept"]
         se = np.sqrt(np.diag(np.linalg.inv(st.hessian)))
         order = st.order
@@ -440,7 +444,7 @@ def fit_factor_logits(
         pvals = [math.erfc(abs(b / s) / math.sqrt(2.0)) if s > 0 else float("nan") for b, s in zip(est, errs)]
         fits.append(
             LogitFit(st.name, tuple(names[j] for j in order), tuple(est), tuple(errs), tuple(pvals), n_obs,
-                     st.log_likelihood, 2 * st.p - 2 * st.log_likelihood)
+                     st.log_likelihood, 2 * st.p - 2 * st.log_likelihood, st.converged)
         )
     return fits
 

@@ -163,3 +163,14 @@ def test_flag_validation_job_saves_its_coefficient_table(spark, data_root, scrat
     fit = {r.model: r for r in flag_validation_fit(spark, folder).collect()}
     assert len({r.n_obs for r in fit.values()}) == 1
     assert all(r.log_likelihood < 0 and r.aic > -2 * r.log_likelihood for r in fit.values())
+
+
+def test_joint_factor_logits_return_a_separated_model_unconverged(spark):
+    # Level 100 always has label 1, so its coefficient grows without bound.
+    rows = [(1.0 if i % 3 else 0.0, 9.0 + (i % 7) * 0.3, 0) for i in range(60)] + [(1.0, 9.5, 100)] * 20
+    frame = spark.createDataFrame(rows, "label double, log_price double, corr_proc int")
+    fit = m.fit_factor_logits(frame, {"m": ("corr_proc",)}, controls=(), max_iter=15)[0]
+    est = dict(zip(fit.terms, fit.estimates, strict=True))
+    assert not fit.converged
+    assert est["corr_proc_100"] > 5
+    assert fit.n_obs == 80 and fit.log_likelihood < 0
