@@ -6,6 +6,8 @@ bands of the two period flags are computed over the whole feed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,24 +66,42 @@ def add_risk_from_deciles(df: DataFrame) -> DataFrame:
     return scored.withColumn("cri", cri).withColumn("cri_integrity", F.lit(100.0) - F.col("cri"))
 
 
-def score_contracts(contracts: DataFrame, config: IndexConfig = DEFAULT) -> DataFrame:
-    """Every input column plus the periods, deciles, flags, ``cri`` and ``cri_integrity``.
+# Columns of a flagged table before the deciles: the key, periods and rank-free flags.
+FLAGGED_BASE = ("contract_id", "advert_days", "decision_days", "singleb", "ncft", "corr_proc")
+
+
+def flagged_table(contracts: DataFrame, config: IndexConfig = DEFAULT, keep: Sequence[str] | None = None) -> DataFrame:
+    """Periods and rank-free flags, materialised with ``keep`` input columns (all when None).
+
+    The decile step reads this table a few times, so it is written once below
+    the shared checkpoint folder.  Naming the input columns a job needs keeps
+    long text it never reads out of that write.
+    """
+    flagged = add_periods_and_flags(contracts, config)
+    if keep is not None:
+        flagged = flagged.select(*FLAGGED_BASE, *[c for c in keep if c not in FLAGGED_BASE])
+    return materialise(flagged, "scored_contracts")
+
+
+def score_contracts(contracts: DataFrame, config: IndexConfig = DEFAULT, keep: Sequence[str] | None = None) -> DataFrame:
+    """The ``keep`` input columns (all when None) plus the periods, deciles, flags, ``cri`` and ``cri_integrity``.
 
-    ``contracts`` must hold one row per ``contract_id``.  The flagged table is
-    materialised once because the decile step reads it a few times.
+    ``contracts`` must hold one row per ``contract_id``.
     """
-    flagged = materialise(add_periods_and_flags(contracts, config), "scored_contracts")
+    flagged = flagged_table(contracts, config, keep)
     with_both = add_ntiles(flagged, [("advert_days", "submp10"), ("decision_days", "decp10")], "contract_id")
     return add_risk_from_deciles(with_both)
 
 
-def score_contracts_approx(contracts: DataFrame, config: IndexConfig = DEFAULT, accuracy: int = 10_000) -> DataFrame:
+def score_contracts_approx(
+    contracts: DataFrame, config: IndexConfig = DEFAULT, accuracy: int = 10_000, keep: Sequence[str] | None = None
+) -> DataFrame:
     """As :func:`score_contracts`, with deciles split approximately inside tied periods.
 
     For very large feeds: no window and no shuffle of contract rows; every
     column but the two deciles and what follows from them is exact.
     """
-    flagged = materialise(add_periods_and_flags(contracts, config), "scored_contracts")
+    flagged = flagged_table(contracts, config, keep)
     counts = value_counts_of(flagged, ["advert_days", "decision_days"])
     with_advert = add_approx_ntile(
         flagged, "advert_days", "contract_id", "submp10", accuracy=accuracy, counts=counts["advert_days"]

@@ -13,19 +13,21 @@ from hydrotrust.sources.tenders import clean_tenders, current_contracts, read_te
 
 def buyer_integrity_profile(spark: SparkSession, data_dir: str, config: IndexConfig = DEFAULT) -> DataFrame:
     """Contracts, single-bid share, mean integrity and value per buying organisation."""
-    return audits.buyer_profiles(scored_contracts(spark, data_dir, config))
+    return audits.buyer_profiles(scored_contracts(spark, data_dir, config, keep=("country", "buyer_name", "tender_finalprice")))
 
 
 def bidder_integrity_profile(spark: SparkSession, data_dir: str, config: IndexConfig = DEFAULT) -> DataFrame:
     """Contracts won, distinct buyers, single-bid share and mean integrity per bidder."""
-    return audits.bidder_profiles(scored_contracts(spark, data_dir, config)).select(
+    return audits.bidder_profiles(
+        scored_contracts(spark, data_dir, config, keep=("country", "buyer_name", "bidder_name", "tender_finalprice"))
+    ).select(
         "country", "bidder_folded", "n_contracts", "n_buyers", "single_bid_share", "avg_cri_integrity", "total_value"
     )
 
 
 def red_flag_prevalence(spark: SparkSession, data_dir: str, config: IndexConfig = DEFAULT) -> DataFrame:
     """Contracts per year at each level of each red flag, with the year's share."""
-    return audits.flag_prevalence(scored_contracts(spark, data_dir, config))
+    return audits.flag_prevalence(scored_contracts(spark, data_dir, config, keep=("tender_year",)))
 
 
 def procedure_type_audit(spark: SparkSession, data_dir: str, config: IndexConfig = DEFAULT) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hydrotrust.config import DEFAULT, IndexConfig
@@ -14,9 +16,15 @@ from hydrotrust.sources.tables import read_table
 from hydrotrust.sources.tenders import load_current_contracts
 
 
-def scored_contracts(spark: SparkSession, data_dir: str, config: IndexConfig = DEFAULT) -> DataFrame:
-    """Current contracts with every red flag, ``cri`` and ``cri_integrity``."""
-    return score_contracts(load_current_contracts(spark, data_dir), config)
+def scored_contracts(
+    spark: SparkSession, data_dir: str, config: IndexConfig = DEFAULT, keep: Sequence[str] | None = None
+) -> DataFrame:
+    """Current contracts with every red flag, ``cri`` and ``cri_integrity``.
+
+    ``keep`` names the contract columns the caller reads (all when None); only
+    those are written with the scores.
+    """
+    return score_contracts(load_current_contracts(spark, data_dir), config, keep)
 
 
 def sector_table(spark: SparkSession, data_dir: str, config: IndexConfig = DEFAULT) -> DataFrame:

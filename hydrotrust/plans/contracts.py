@@ -32,12 +32,12 @@ def tender_feed_ingest(spark: SparkSession, data_dir: str, output: str | None =
 
 def contract_risk_scores(spark: SparkSession, data_dir: str, config: IndexConfig = DEFAULT) -> DataFrame:
     """Red flags, deciles, ``cri`` and ``cri_integrity`` of every current contract."""
-    return scored_contracts(spark, data_dir, config).select(*SCORE_COLUMNS)
+    return scored_contracts(spark, data_dir, config, keep=()).select(*SCORE_COLUMNS)
 
 
 def approx_risk_scores(spark: SparkSession, data_dir: str, config: IndexConfig = DEFAULT) -> DataFrame:
     """Risk scores with decile splits from approximate id quantiles, for very large feeds."""
-    return score_contracts_approx(load_current_contracts(spark, data_dir), config).select(*SCORE_COLUMNS)
+    return score_contracts_approx(load_current_contracts(spark, data_dir), config, keep=()).select(*SCORE_COLUMNS)
 
 
 def normalised_tender_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def contract_pillar_classes(spark: SparkSession, data_dir: str, config: IndexCon
 
 def period_decile_bands(spark: SparkSession, data_dir: str, config: IndexConfig = DEFAULT) -> DataFrame:
     """Size and day range of each advert and decision decile."""
-    scores = scored_contracts(spark, data_dir, config)
+    scores = scored_contracts(spark, data_dir, config, keep=())
     long = scores.select(
         F.explode(
             F.array(

@@ -90,3 +90,22 @@ def test_two_columns_split_once(spark, rows_per_cell):
     assert got_a == brute_ntile(a)
     assert got_b == brute_ntile(b)
     assert len(out) == 800
+
+
+def test_approx_risk_scores_stay_within_one_decile_of_the_exact_scores(spark, data_root):
+    import os
+
+    from hydrotrust.plans.contracts import approx_risk_scores, contract_risk_scores
+
+    folder = os.path.join(data_root, "sf0.001")
+    exact = {r.contract_id: r for r in contract_risk_scores(spark, folder).collect()}
+    approx = {r.contract_id: r for r in approx_risk_scores(spark, folder).collect()}
+    assert exact.keys() == approx.keys()
+    for cid, e in exact.items():
+        a = approx[cid]
+        for col in ("advert_days", "decision_days", "singleb", "ncft", "corr_proc"):
+            assert getattr(a, col) == getattr(e, col), (cid, col)
+        for col in ("submp10", "decp10"):
+            x, y = getattr(a, col), getattr(e, col)
+            assert (x is None) == (y is None), (cid, col)
+            assert x is None or abs(x - y) <= 1, (cid, col, x, y)
