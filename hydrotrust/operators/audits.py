@@ -7,6 +7,8 @@ shuffle rather than all of its contracts.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -140,8 +142,8 @@ def quality_failures(current: DataFrame) -> DataFrame:
     return current.select("contract_id", F.explode(failed).alias("check"))
 
 
-def bidder_concentration(sector: DataFrame) -> DataFrame:
-    """Per area-year: how concentrated sector contract value is among winning bidders.
+def bidder_concentration(contracts: DataFrame, keys: Sequence[str] = ("country", "settlement_name", "year")) -> DataFrame:
+    """Per group of ``keys`` (by default area-year): how concentrated contract value is among winning bidders.
 
     Bidders are identified by folded name within the country, as in the bidder
     profile.  Shares are of the value won by named bidders (NULL prices count
@@ -151,13 +153,13 @@ def bidder_concentration(sector: DataFrame) -> DataFrame:
     value (ties to the smaller name) and ``top_bidder_share`` its share; all
     three are NULL when the named value is 0.
 
-    Two aggregations, both combined map-side: per (area-year, bidder), then per
-    area-year, so a dominant bidder or a capital city adds one partial row per
+    Two aggregations, both combined map-side: per (group, bidder), then per
+    group, so a dominant bidder, buyer or capital city adds one partial row per
     task to each shuffle.
     """
-    keys = ["country", "settlement_name", "year"]
+    keys = list(keys)
     won = (
-        sector.withColumn("bidder_folded", fold_text(F.col("bidder_name")))
+        contracts.withColumn("bidder_folded", fold_text(F.col("bidder_name")))
         .groupBy(*keys, "bidder_folded")
         .agg(
             F.count(F.lit(1)).alias("n_won"),

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hydrotrust.config import DEFAULT, IndexConfig
 from hydrotrust.operators import audits
 from hydrotrust.plans.common import output_folder, scored_contracts, sector_table
 from hydrotrust.plans.reference_sql import CURRENT_CTE, REVISIONS_CTE, SCORES_CTE, SECTOR_CTE, fold_sql, with_ctes
-from hydrotrust.sources.tenders import clean_tenders, current_contracts, read_tenders
+from hydrotrust.functions.text import fold_text
+from hydrotrust.sources.tenders import clean_tenders, current_contracts, load_current_contracts, read_tenders
 
 
 def buyer_integrity_profile(spark: SparkSession, data_dir: str, config: IndexConfig = DEFAULT) -> DataFrame:
@@ -63,6 +65,19 @@ def revision_flag_changes(spark: SparkSession, data_dir: str, config: IndexConfi
     return audits.revision_changes(add_periods_and_flags(clean_tenders(read_tenders(spark, data_dir)), config))
 
 
+def buyer_supplier_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How dependent each buying organisation is on its suppliers, over all its current contracts.
+
+    Per (country, folded buyer name): the Herfindahl index of the value it
+    awarded over winning bidders, its top supplier and that supplier's share.
+    A buyer that sends most of its spending to one supplier is a favouritism
+    signal the red flags do not see.
+    """
+    current = load_current_contracts(spark, data_dir).select("country", "buyer_name", "bidder_name", "tender_finalprice")
+    named = current.withColumn("buyer_folded", fold_text(F.col("buyer_name"))).where(F.col("buyer_folded").isNotNull())
+    return audits.bidder_concentration(named, keys=("country", "buyer_folded"))
+
+
 def tender_data_quality(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Counts of every data quality check; failing contracts are written to a quarantine table."""
     raw = read_tenders(spark, data_dir)
@@ -152,34 +167,47 @@ UNION ALL SELECT 'year_mismatch', count(*) FILTER (WHERE tender_year <> year(ten
 UNION ALL SELECT 'unknown_code', count(*) FILTER (WHERE NOT regexp_full_match(tender_cpvs, '[0-9]{{8}}(-[0-9])?'))
   FROM current"""
 
-BIDDER_AREA_CONCENTRATION_SQL = with_ctes(CURRENT_CTE, SCORES_CTE, SECTOR_CTE) + f""",
+def _concentration_sql(source: str, keys: tuple[str, ...]) -> str:
+    """Bidder value concentration per group of ``keys`` over the ``source`` rows."""
+    k = ", ".join(keys)
+    n = len(keys)
+    on = " AND ".join(f"a.{c} IS NOT DISTINCT FROM r.{c}" for c in keys)
+    return f""",
 won AS (
-  SELECT country, settlement_name, year, {fold_sql('bidder_name')} AS bidder_folded,
+  SELECT {k}, {fold_sql('bidder_name')} AS bidder_folded,
          count(*) AS n_won, sum(coalesce(tender_finalprice, 0)) AS value_won
-  FROM sector GROUP BY 1, 2, 3, 4
+  FROM {source} GROUP BY ALL
 ),
 ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY country, settlement_name, year
-                               ORDER BY value_won DESC, bidder_folded COLLATE "C") AS rk
+  SELECT *, row_number() OVER (PARTITION BY {k} ORDER BY value_won DESC, bidder_folded COLLATE "C") AS rk
   FROM won WHERE bidder_folded IS NOT NULL
 ),
 agg AS (
-  SELECT country, settlement_name, year,
+  SELECT {k},
     sum(n_won)::BIGINT AS n_contracts,
     coalesce(sum(n_won) FILTER (WHERE bidder_folded IS NULL), 0)::BIGINT AS n_unattributed,
     count(bidder_folded) AS n_bidders,
     coalesce(sum(value_won) FILTER (WHERE bidder_folded IS NOT NULL), 0) AS named_value,
     sum(value_won * value_won) FILTER (WHERE bidder_folded IS NOT NULL) AS sum_sq,
     max(value_won) FILTER (WHERE bidder_folded IS NOT NULL) AS top_value
-  FROM won GROUP BY 1, 2, 3
+  FROM won GROUP BY ALL
 )
-SELECT a.country, a.settlement_name, a.year, a.n_contracts, a.n_unattributed, a.n_bidders, a.named_value,
+SELECT {", ".join(f"a.{c}" for c in keys)}, a.n_contracts, a.n_unattributed, a.n_bidders, a.named_value,
   CASE WHEN a.named_value <> 0 THEN a.sum_sq / (a.named_value * a.named_value) END AS hhi,
   CASE WHEN a.named_value <> 0 THEN r.bidder_folded END AS top_bidder,
   CASE WHEN a.named_value <> 0 THEN a.top_value / a.named_value END AS top_bidder_share
-FROM agg a
-LEFT JOIN ranked r ON r.rk = 1 AND a.country = r.country
-  AND a.settlement_name IS NOT DISTINCT FROM r.settlement_name AND a.year IS NOT DISTINCT FROM r.year"""
+FROM agg a LEFT JOIN ranked r ON r.rk = 1 AND {on}"""
+
+
+BIDDER_AREA_CONCENTRATION_SQL = with_ctes(CURRENT_CTE, SCORES_CTE, SECTOR_CTE) + _concentration_sql(
+    "sector", ("country", "settlement_name", "year")
+)
+
+BUYER_SUPPLIER_CONCENTRATION_SQL = with_ctes(CURRENT_CTE) + f""",
+buyers AS (
+  SELECT country, {fold_sql('buyer_name')} AS buyer_folded, bidder_name, tender_finalprice FROM current
+  WHERE {fold_sql('buyer_name')} IS NOT NULL
+)""" + _concentration_sql("buyers", ("country", "buyer_folded"))
 
 REVISION_FLAG_CHANGES_SQL = with_ctes(REVISIONS_CTE) + """,
 flagged AS (
