@@ -9,6 +9,10 @@ from hydrotrust.config import DEFAULT, IndexConfig
 from hydrotrust.functions.text import fold_text, keyword_match
 from hydrotrust.operators.lookups import bounded_columns
 
+# Contract columns the sector rules, pillar classes and area-year roll-ups read.
+SECTOR_INPUTS = ("country", "buyer_city", "buyer_name", "bidder_name", "tender_title", "tender_cpvs",
+                 "tender_year", "tender_finalprice")
+
 CODE_LEVELS = (("water_cpv", "cpv_full", None), ("water_cpv_8", "cpv_short_8", 8),
                ("water_cpv_6", "cpv_short_6", 6), ("water_cpv_4", "cpv_short_4", 4),
                ("water_cpv_2", "cpv_short_2", 2))

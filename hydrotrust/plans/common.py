@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hydrotrust.config import DEFAULT, IndexConfig
-from hydrotrust.operators.classify import sector_contracts
+from hydrotrust.operators.classify import SECTOR_INPUTS, sector_contracts
 from hydrotrust.operators.lookups import ppp_factors, survey_scores, validate_lookup
 from hydrotrust.operators.panel import attach_lookups, panel_aggregates
 from hydrotrust.operators.risk import score_contracts
@@ -30,7 +30,7 @@ def scored_contracts(
 def sector_table(spark: SparkSession, data_dir: str, config: IndexConfig = DEFAULT) -> DataFrame:
     """Scored sector contracts with match flags, classes and panel keys."""
     codes = read_table(spark, data_dir, "cpv_codes")
-    return sector_contracts(scored_contracts(spark, data_dir, config), codes, config)
+    return sector_contracts(scored_contracts(spark, data_dir, config, keep=SECTOR_INPUTS), codes, config)
 
 
 def validated_pipe_lengths(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
