@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrotrust.llm import bpe, fingerprint, language_id, mixing, toxicity
+from hydrotrust.llm import bpe, fingerprint, language_id, mixing, ngram_join, toxicity
 from hydrotrust.sources.tables import table_path
 
 
@@ -67,3 +67,8 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, and their likeness."""
     return fingerprint.fingerprint_edits(_read(spark, data_dir, "documents"))
+
+
+def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 0.9 or more of their word trigrams."""
+    return ngram_join.ngram_components(_read(spark, data_dir, "documents"), words=3, percent=90)
