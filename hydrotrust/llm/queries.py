@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrotrust.llm import bpe, fingerprint, language_id, mixing, ngram_join, toxicity
+from hydrotrust.llm import bpe, fingerprint, language_id, mixing, ngram_join, top_products, toxicity
 from hydrotrust.sources.tables import table_path
 
 
@@ -72,3 +72,8 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of 0.9 or more of their word trigrams."""
     return ngram_join.ngram_components(_read(spark, data_dir, "documents"), words=3, percent=90)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten largest inner products of every hundredth vector with all others."""
+    return top_products.top_products(_read(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, count=10, scale=1024)
