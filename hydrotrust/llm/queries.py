@@ -7,9 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrotrust.llm import bpe, fingerprint, language_id, mixing, ngram_join, top_products, toxicity
+from hydrotrust.llm import bpe, fingerprint, language_id, main_text, mixing, ngram_join, top_products, toxicity, url_filter
 from hydrotrust.sources.tables import table_path
 
+#: Rules on web addresses: host and start of the path.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -77,3 +80,15 @@ def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest inner products of every hundredth vector with all others."""
     return top_products.top_products(_read(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, count=10, scale=1024)
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's address."""
+    return url_filter.judge_urls(_read(spark, data_dir, "pages"), URL_RULES)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page and its length."""
+    pages = _read(spark, data_dir, "pages")
+    texts = main_text.extract_main_text(pages, main_text.fit_main_text(pages))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
