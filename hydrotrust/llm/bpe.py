@@ -14,12 +14,13 @@ from __future__ import annotations
 
 import json
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -221,6 +222,20 @@ def encode_documents(documents: DataFrame, vocabulary: str) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, token_ids array<int>")
 
 
+def count_tokens(documents: DataFrame, vocabulary: str, keep: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, the columns ``keep`` and ``n_tokens`` of every document's whole text."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = word_ids(vocabulary)
+        for batch in slices(batches):
+            sizes = pc.list_value_length(encode_texts(batch.column("text"), words)).cast(pa.int64())
+            columns = [batch.column(c) for c in ("doc_id", *keep)]
+            yield pa.RecordBatch.from_arrays([*columns, sizes], ["doc_id", *keep, "n_tokens"])
+
+    rows = documents.select("doc_id", *keep, "text")
+    return rows.mapInArrow(count, rows.drop("text").schema.add("n_tokens", "long"))
+
+
 def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:
     """``doc_id``, ``token_ids`` and their ``text`` for rows with ids of the same vocabulary.
 

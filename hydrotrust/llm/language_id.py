@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import base64
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -205,8 +205,8 @@ class Identifier:
         return names, np.where(lettered, sure, 0.0).tolist()
 
 
-def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` of every document's whole text.
+def identify_languages(documents: DataFrame, model: LanguageModel, keep: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, the columns ``keep``, ``lang_pred`` and ``score`` of every document's whole text.
 
     ``score`` is the language's probability given the text.  Texts that are null
     or have no letter are ``und`` with score 0.  Repeated rows are scored alike;
@@ -218,8 +218,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
         identifier = Identifier(shared.value)
         for batch in slices(batches):
             names, scores = identifier.identify(batch.column("text"))
-            columns = [batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores, pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score"])
+            columns = [*(batch.column(c) for c in kept), pa.array(names, pa.string()), pa.array(scores, pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, [*kept, "lang_pred", "score"])
 
-    columns = documents.select(F.col("doc_id").cast("long"), "text")
-    return columns.mapInArrow(identify, "doc_id long, lang_pred string, score double")
+    kept = ["doc_id", *keep]
+    rows = documents.select(*dict.fromkeys([*kept, "text"]))
+    return rows.mapInArrow(identify, rows.select(*kept).schema.add("lang_pred", "string").add("score", "double"))

@@ -104,12 +104,29 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), _signed(np.concatenate([*arrays, np.zeros(0, np.uint64)])))
 
 
-def signed_documents(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """Size, two hashes of the set and signatures of each document.
+def sized_documents(documents: DataFrame, words: int) -> DataFrame:
+    """``n_shingles`` of each document and two sums that tell different sets apart."""
 
-    A signature that several documents of a batch share is kept by the first of
-    them; the others name it in ``near``.  So a group of very many copies has few
-    rows for each signature.
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sets = shingle_sets(batch.column("text"), words)
+            columns = [
+                batch.column("doc_id"),
+                pa.array([len(s) for s in sets], pa.int64()),
+                _signed(np.array([s.sum() for s in sets], np.uint64)),
+                _signed(np.array([mixed(s + MIX).sum() for s in sets], np.uint64)),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "sum_a", "sum_b"])
+
+    return documents.mapInArrow(measure, "doc_id long, n_shingles long, sum_a long, sum_b long")
+
+
+def document_signatures(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """Rows of ``doc_id`` and ``signature``.
+
+    Of the documents of a batch that share a signature only the first keeps it; it
+    has another signature, of its own, in common with each of the others.  So a
+    group of very many copies has few rows for each signature.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,35 +136,25 @@ def signed_documents(documents: DataFrame, words: int, percent: int) -> DataFram
             if (most := max(map(len, sets), default=0)) >= bands[-2]:
                 bands = size_bands(2 * most, percent)
             ids = batch.column("doc_id").to_numpy()
-            found = [np.unique(signatures(s, percent, bands)) for s in sets]
+            found = [signatures(s, percent, bands) for s in sets]
             flat = np.concatenate([*found, np.zeros(0, np.uint64)])
             owner = np.repeat(np.arange(len(found)), [len(f) for f in found])
             _, first, which = np.unique(flat, return_index=True, return_inverse=True)
             keeper = owner[first][which]
             kept = keeper == owner
-            sizes = np.bincount(owner[kept], minlength=len(found))
-            near = [np.unique(ids[k]) for k in np.split(keeper[~kept], np.cumsum(np.bincount(owner[~kept], minlength=len(found)))[:-1])]
-            columns = [
-                batch.column("doc_id"),
-                pa.array([len(s) for s in sets], pa.int64()),
-                _signed(np.array([s.sum() for s in sets], np.uint64)),
-                _signed(np.array([mixed(s + MIX).sum() for s in sets], np.uint64)),
-                _lists(np.split(flat[kept], np.cumsum(sizes)[:-1])),
-                _lists([n.astype(np.uint64) for n in near]),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "sum_a", "sum_b", "signatures", "near"])
+            links = np.unique(np.stack([owner[~kept], keeper[~kept]]), axis=1)
+            near = mixed(ids.astype(np.uint64) ^ MIX)
+            rows = np.concatenate([owner[kept], links[0], np.unique(links[1])])
+            values = np.concatenate([flat[kept], near[links[1]], near[np.unique(links[1])]])
+            yield pa.RecordBatch.from_arrays([pa.array(ids[rows]), _signed(values)], ["doc_id", "signature"])
 
-    schema = "doc_id long, n_shingles long, sum_a long, sum_b long, signatures array<long>, near array<long>"
-    return documents.mapInArrow(sign, schema)
+    return documents.mapInArrow(sign, "doc_id long, signature long")
 
 
 def candidate_groups(signed: DataFrame) -> DataFrame:
     """``node`` and ``root`` of the groups in which documents share signatures."""
-    rows = signed.select("doc_id", F.explode("signatures").alias("signature"))
     first = F.min("doc_id").over(Window.partitionBy("signature").orderBy("doc_id"))
-    shared = rows.select(F.col("doc_id").alias("a"), first.alias("b")).where("a <> b")
-    local = signed.select(F.col("doc_id").alias("a"), F.explode("near").alias("b"))
-    return connected_components(shared.union(local))
+    return connected_components(signed.select(F.col("doc_id").alias("a"), first.alias("b")))
 
 
 def _linked(size_a, size_b, differences, percent: int):
@@ -239,11 +246,11 @@ def ngram_components(documents: DataFrame, words: int = 5, percent: int = 80) ->
     n-gram and no link.  Ids must be unique and not null; other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    signed = materialise(signed_documents(texts, words, percent), "signed_documents")
-    groups = materialise(candidate_groups(signed), "candidate_groups")
+    sized = materialise(sized_documents(texts, words), "sized_documents")
+    groups = materialise(candidate_groups(document_signatures(texts, words, percent)), "candidate_groups")
 
     # Equal sets are one from here on: the one with the smallest id stands for them.
-    members = groups.join(signed.drop("signatures", "near"), groups.node == signed.doc_id)
+    members = groups.join(sized, groups.node == sized.doc_id)
     members = materialise(members.groupBy("root", "sum_a", "sum_b", "n_shingles").agg(F.min("doc_id").alias("doc_id")), "members")
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,7 +265,7 @@ def ngram_components(documents: DataFrame, words: int = 5, percent: int = 80) ->
     to_pivot = measured.where("linked").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b"))
     classes = connected_components(to_pivot.union(other_links(measured, percent)))
 
-    named = signed.join(groups, signed.doc_id == groups.node, "left").select("doc_id", "n_shingles", "sum_a", "sum_b", "root")
+    named = sized.join(groups, sized.doc_id == groups.node, "left").select("doc_id", "n_shingles", "sum_a", "sum_b", "root")
     member = members.withColumnRenamed("doc_id", "set_id")
     named = named.join(member, ["root", "sum_a", "sum_b", "n_shingles"], "left")
     named = named.join(classes.select(F.col("node").alias("set_id"), F.col("root").alias("class")), "set_id", "left")

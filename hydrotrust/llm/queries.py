@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrotrust.llm import bpe, fingerprint, language_id, main_text, mixing, ngram_join, top_products, toxicity, url_filter
+from hydrotrust.llm import bpe, fingerprint, language_id, main_text, mixing, ngram_join, token_counts, top_products, toxicity, url_filter
+from hydrotrust.session import run_folder
 from hydrotrust.sources.tables import table_path
 
 #: Rules on web addresses: host and start of the path.
@@ -92,3 +93,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _read(spark, data_dir, "pages")
     texts = main_text.extract_main_text(pages, main_text.fit_main_text(pages))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of all documents by source, language and tokenizer, after one batch that delivers them."""
+    name = "word_bpe_49k.json"
+    vocabulary = bpe.read_vocabulary(spark, "file://" + _tokenizer(name))
+    counted = bpe.count_tokens(_read(spark, data_dir, "documents"), vocabulary, keep=["source", "lang"])
+    ledger = run_folder(spark, "token_totals")
+    token_counts.commit_batch(token_counts.inserts(counted.withColumn("tokenizer", F.lit(name))), ledger, "first delivery")
+    return token_counts.token_totals(spark, ledger)

@@ -16,13 +16,14 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import ahocorasick
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from hydrotrust.llm.batches import slices
 from hydrotrust.llm.crf import ChainCrf, fit_chain
@@ -188,8 +189,8 @@ def _scaled(v: list[float]) -> list[float]:
     return [v[0] / (v[0] + v[1]), v[1] / (v[0] + v[1])]
 
 
-def score_toxicity(documents: DataFrame, model: ChainCrf) -> DataFrame:
-    """``doc_id``, ``score`` and toxic ``spans`` of every document's whole text.
+def score_toxicity(documents: DataFrame, model: ChainCrf, keep: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, the columns ``keep``, ``score`` and toxic ``spans`` of every document's whole text.
 
     The score is the probability that at least one word is toxic, with the words'
     marginals taken as independent: 0 for null and empty texts.  ``spans`` lists
@@ -203,10 +204,10 @@ def score_toxicity(documents: DataFrame, model: ChainCrf) -> DataFrame:
             tagged = [tagger.tag(t or "") for t in batch.column("text").to_pylist()]
             scores = [1 - math.prod(1 - p for _, _, p in tags) for tags in tagged]
             spans = [[{"start": a, "end": b, "probability": p} for a, b, p in tags if p >= 0.5] for tags in tagged]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(scores, pa.float64()), pa.array(spans, SPANS)],
-                ["doc_id", "score", "spans"],
-            )
+            columns = [*(batch.column(c) for c in kept), pa.array(scores, pa.float64()), pa.array(spans, SPANS)]
+            yield pa.RecordBatch.from_arrays(columns, [*kept, "score", "spans"])
 
-    schema = "doc_id long, score double, spans array<struct<start: int, end: int, probability: double>>"
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, schema)
+    kept = ["doc_id", *keep]
+    rows = documents.select(*dict.fromkeys([*kept, "text"]))
+    schema = rows.select(*kept).schema.add("score", "double").add("spans", from_arrow_type(SPANS))
+    return rows.mapInArrow(score, schema)
