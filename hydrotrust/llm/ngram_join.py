@@ -222,9 +222,20 @@ def measured_sets(sets: DataFrame, pivots: DataFrame, percent: int) -> DataFrame
 
 def other_links(measured: DataFrame, percent: int) -> DataFrame:
     """Links ``a``, ``b`` between sets of a group of which one isn't linked to the pivot."""
-    ones = measured.where(~F.col("linked")).select("root", F.col("doc_id").alias("a"), F.explode("keys").alias("key"))
-    twos = measured.select("root", F.col("doc_id").alias("b"), F.explode("partner_keys").alias("key"))
-    pairs = ones.join(twos, ["root", "key"]).where("a <> b").select("a", "b").distinct()
+
+    def keyed(rows: DataFrame, name: str, keys: str) -> DataFrame:
+        sizes = [F.col("size").alias(f"size_{name}"), F.size("new").alias(f"new_{name}"), F.size("gone").alias(f"gone_{name}")]
+        return rows.select("root", F.col("doc_id").alias(name), *sizes, F.posexplode(keys).alias(f"at_{name}", "key"))
+
+    ones = keyed(measured.where(~F.col("linked")), "a", "keys").alias("one")
+    twos = keyed(measured, "b", "partner_keys").alias("two")
+    # If this is the first element that two differences share, they share no more than follow it.
+    left_a, left_b = F.col("new_a") - F.col("at_a"), F.col("new_b") - F.col("at_b")
+    after_new = F.least(left_a, left_b) + F.least("gone_a", "gone_b")
+    common = F.when(left_a > 0, after_new).otherwise(F.least(left_a + F.col("gone_a"), left_b + F.col("gone_b")))
+    least = F.col("new_a") + F.col("gone_a") + F.col("new_b") + F.col("gone_b") - 2 * common
+    same = (F.col("one.root") == F.col("two.root")) & (F.col("one.key") == F.col("two.key")) & (F.col("a") != F.col("b"))
+    pairs = ones.join(twos, same & _linked(F.col("size_a"), F.col("size_b"), least, percent)).select("a", "b").distinct()
 
     def side(name: str) -> DataFrame:
         return measured.select(F.col("doc_id").alias(name), F.struct("size", "new", "gone").alias(f"set_{name}"))
