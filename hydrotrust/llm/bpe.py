@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
@@ -31,7 +32,7 @@ END = "</w>"
 #: Added to the last letter of a word, in place of the end-of-word mark.
 LAST = 0x1000
 #: Words that a Python worker remembers; beyond that it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 
 
 def byte_letters() -> list[str]:
@@ -70,6 +71,7 @@ class Encoder:
             self.finder.add_word(token, len(token))
         self.finder.make_automaton()
         self.fits: dict[tuple[str, str], bool] = {}
+        self.cuts: dict[str, list[int]] = {}
 
         strings = {**{i: t for t, i in vocab.items()}, **{i: t for t, i in self.special.items()}}
         pieces = [f"{strings.get(i, '')} ".encode() for i in range(max(strings) + 1)]
@@ -131,8 +133,14 @@ class Encoder:
             # One letter at a time: a capital sigma at a word's end gets no form of its own.
             part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
             for piece in self.pattern.findall(part):
-                word = "".join([self.letters[b] for b in piece.encode()])
-                out.extend(self.ids[t] for t in self.cut(word[:-1] + chr(ord(word[-1]) + LAST)))
+                ids = self.cuts.get(piece)
+                if ids is None:
+                    if len(self.cuts) > REMEMBERED // 2:
+                        self.cuts.clear()
+                    word = "".join([self.letters[b] for b in piece.encode()])
+                    ids = [self.ids[t] for t in self.cut(word[:-1] + chr(ord(word[-1]) + LAST))]
+                    self.cuts[piece] = ids
+                out += ids
         return out
 
 
@@ -147,17 +155,17 @@ class WordIds:
 
     def __init__(self, spec: str):
         self.encoder = encoder(spec)
-        self.seen: dict[str, np.ndarray] = {}
+        self.seen: dict[str, bytes] = {}
 
-    def of(self, words: list[str]) -> list[np.ndarray]:
-        """The ids of each word."""
+    def of(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, as 32-bit numbers."""
         if len(self.seen) > REMEMBERED:
             self.seen.clear()
         out = []
         for word in words:
             ids = self.seen.get(word)
             if ids is None:
-                ids = self.seen[word] = np.array(self.encoder.encode(word), np.int32)
+                ids = self.seen[word] = array("i", self.encoder.encode(word)).tobytes()
             out.append(ids)
         return out
 
@@ -179,8 +187,8 @@ def encode_texts(texts: pa.Array, words: WordIds) -> pa.ListArray:
     """Ids of each text; no token crosses white space, so each distinct word is encoded once."""
     distinct, places, starts = split_words(texts)
     ids = words.of(distinct)
-    sizes = np.array([len(x) for x in ids], np.int64)
-    flat = np.concatenate(ids) if ids else np.zeros(0, np.int32)
+    sizes = np.array([len(x) // 4 for x in ids], np.int64)
+    flat = np.frombuffer(b"".join(ids), np.int32)
     lengths = sizes[places]
     out = take_runs(flat, (np.cumsum(sizes) - sizes)[places], lengths)
     offsets = np.concatenate([[0], np.cumsum(lengths)])[starts]
