@@ -14,11 +14,13 @@ WHITESPACE = "".join(ch for ch in map(chr, range(sys.maxunicode + 1)) if ch.issp
 
 # Latin letters that are not a base letter plus marks, with their ASCII spelling
 # (lower case, since folding runs after lower-casing).
-LATIN_SPECIAL = {"ß": "ss", "æ": "ae", "ø": "o", "œ": "oe", "đ": "d", "ł": "l"}
+# ``ı`` and ``ſ`` are the lower case of ``I`` and ``S`` in some spellings.
+LATIN_SPECIAL = {"ß": "ss", "æ": "ae", "ø": "o", "œ": "oe", "đ": "d", "ł": "l", "ı": "i", "ſ": "s"}
+_SINGLE = {k: v for k, v in LATIN_SPECIAL.items() if len(v) == 1}
 
 
 def _precomposed_latin() -> tuple[str, str]:
-    """Single lower-case Latin letters that decompose to one ASCII letter plus marks.
+    """Single lower-case letters that decompose to an ASCII or special letter plus marks.
 
     Built from the Unicode decomposition of the Latin-1 Supplement and Latin
     Extended-A/B and Additional blocks, so the table follows a rule rather than
@@ -32,22 +34,15 @@ def _precomposed_latin() -> tuple[str, str]:
             if ch != ch.lower():
                 continue
             stripped = "".join(c for c in unicodedata.normalize("NFD", ch) if not unicodedata.combining(c))
-            if stripped != ch and len(stripped) == 1 and stripped.isascii():
+            if stripped != ch and len(stripped) == 1 and (stripped.isascii() or stripped in LATIN_SPECIAL):
                 source.append(ch)
-                target.append(stripped)
+                target.append(_SINGLE.get(stripped, stripped))
     return "".join(source), "".join(target)
 
 
-def _combining_marks() -> str:
-    """Every combining mark (Unicode category M) of the Basic Multilingual Plane."""
-    return "".join(ch for ch in map(chr, range(0x10000)) if unicodedata.category(ch).startswith("M"))
-
-
 _FOLD_FROM, _FOLD_TO = _precomposed_latin()
-_SINGLE = {k: v for k, v in LATIN_SPECIAL.items() if len(v) == 1}
-# One translate table: precomposed letters and stroked letters map to ASCII;
-# combining marks have no counterpart and are therefore deleted.
-_TRANSLATE_FROM = _FOLD_FROM + "".join(_SINGLE) + _combining_marks()
+# One translate table: precomposed letters and stroked letters map to ASCII.
+_TRANSLATE_FROM = _FOLD_FROM + "".join(_SINGLE)
 _TRANSLATE_TO = _FOLD_TO + "".join(_SINGLE.values())
 
 
@@ -60,10 +55,11 @@ def clean_string(col: Column) -> Column:
 def fold_text(col: Column) -> Column:
     """Lower-case and fold Latin letters to ASCII; other characters stay.
 
-    Accents and other combining marks go, ``ß``, ``æ``, ``œ`` expand and ``ø``,
+    Accents and other combining marks after a Latin letter go, ``ß``, ``æ``, ``œ`` expand and ``ø``,
     ``đ``, ``ł`` lose their stroke.  Folding is idempotent and NULL stays NULL.
     """
-    out = F.translate(F.lower(col), _TRANSLATE_FROM, _TRANSLATE_TO)
+    out = F.regexp_replace(F.lower(col), r"(?<=\p{IsLatin})\p{M}+", "")
+    out = F.translate(out, _TRANSLATE_FROM, _TRANSLATE_TO)
     for letter, ascii_form in LATIN_SPECIAL.items():
         if len(ascii_form) > 1:
             out = F.replace(out, F.lit(letter), F.lit(ascii_form))

@@ -75,16 +75,8 @@ def pillar_weights(weights: DataFrame) -> DataFrame:
     return weights.agg(*aggs)
 
 
-def bounded_values(df: DataFrame, col: str, limit: int = MAX_LITERAL_KEYS) -> list | None:
-    """Distinct non-NULL values of a lookup column, or None when there are too many."""
-    rows = df.where(F.col(col).isNotNull()).select(col).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return sorted(r[0] for r in rows)
-
-
 def bounded_columns(df: DataFrame, cols: list[str], limit: int = MAX_LITERAL_KEYS) -> dict[str, list | None]:
-    """:func:`bounded_values` of several lookup columns in one job.
+    """Distinct non-NULL values of lookup columns, None for a column with too many, in one job.
 
     Distinct (column, value) pairs are fetched with a hard row limit, so the
     driver never receives more than ``limit`` values per column plus one.

@@ -25,6 +25,8 @@ from hydrotrust.operators.features import add_growth
 from hydrotrust.operators.panel import PANEL_KEYS
 
 # Relative squared norm below which a regressor counts as collinear with earlier ones.
+# Differences below this share of a value come from rounding.
+ROUNDING = 1e-9
 COLLINEAR_TOLERANCE = 1e-10
 
 PIPE_TERMS = ("intercept", "log_pipe_spend", "pipelength_min")
@@ -42,6 +44,9 @@ class OlsFit:
     gram_inv: np.ndarray
     n_obs: int
     rss: float
+    # Regressors are fitted as (x - centre) / spread; beta is for x itself.
+    centres: tuple[float, ...]
+    spreads: tuple[float, ...]
 
     @property
     def sigma(self) -> float | None:
@@ -99,14 +104,34 @@ def fit_ols(df: DataFrame, terms: dict[str, Column], y: Column) -> OlsFit | None
     Collinear terms are dropped; returns None unless rows outnumber kept terms.
     """
     names = list(terms)
-    gram, xty, yy, n = _cross_products(df, [terms[t] for t in names], y)
+    spread_aggs = [x for i, t in enumerate(names) for x in (F.avg(terms[t]).alias(f"m{i}"), F.stddev_pop(terms[t]).alias(f"s{i}"))]
+    row = df.agg(*spread_aggs).collect()[0]
+    centres, spreads = [], []
+    for i in range(len(names)):
+        centre, spread = row[f"m{i}"] or 0.0, row[f"s{i}"] or 0.0
+        constant = spread <= ROUNDING * abs(centre)
+        # The first term keeps its value: it is the intercept.
+        centres.append(centre if i else 0.0)
+        spreads.append((math.inf if constant else spread) if i else 1.0)
+    cols = [_scaled(terms[t], m, s) for t, m, s in zip(names, centres, spreads, strict=True)]
+    gram, xty, yy, n = _cross_products(df, cols, y)
     kept = independent_columns(gram)
     if not kept or n <= len(kept):
         return None
     g = gram[np.ix_(kept, kept)]
     b = np.linalg.solve(g, xty[kept])
-    rss = yy - 2 * b @ xty[kept] + b @ g @ b
-    return OlsFit(tuple(names[i] for i in kept), b, np.linalg.inv(g), n, float(rss))
+    residual = y - _linear(b, [cols[i] for i in kept])
+    rss = df.agg(F.sum(residual * residual)).collect()[0][0]
+    rss = 0.0 if rss <= ROUNDING**2 * yy else float(rss)
+    centres, spreads = (tuple(x[i] for i in kept) for x in (centres, spreads))
+    beta = b / np.array(spreads)
+    beta[0] -= beta[1:] @ np.array(centres[1:])
+    return OlsFit(tuple(names[i] for i in kept), beta, np.linalg.inv(g), n, rss, centres, spreads)
+
+
+def _scaled(col: Column, centre: float, spread: float) -> Column:
+    """A regressor with mean 0 and spread 1; zero if it is constant (infinite spread)."""
+    return F.lit(0.0) if math.isinf(spread) else (col - F.lit(float(centre))) / F.lit(float(spread))
 
 
 def _linear(coefs, cols: list[Column]) -> Column:
@@ -124,13 +149,16 @@ def ols_diagnostics(df: DataFrame, fit: OlsFit, terms: dict[str, Column], y: Col
     a plain column expression.  The standardised residual is NULL when the
     leverage is 1 or the residual scale is 0.
     """
-    cols = [terms[t] for t in fit.terms]
-    fitted = _linear(fit.beta, cols)
+    cols = [_scaled(terms[t], m, s) for t, m, s in zip(fit.terms, fit.centres, fit.spreads, strict=True)]
+    scaled_beta = fit.beta * np.array(fit.spreads)
+    scaled_beta[0] += fit.beta[1:] @ np.array(fit.centres[1:])
+    fitted = _linear(scaled_beta, cols)
     leverage = None
     for i, ci in enumerate(cols):
         row = _linear(fit.gram_inv[i], cols)
         term = ci * row
         leverage = term if leverage is None else leverage + term
+    leverage = F.when(leverage > 1 - ROUNDING, 1.0).otherwise(F.greatest(leverage, F.lit(0.0)))
     sigma = fit.sigma
     out = df.withColumns({"residual": y - fitted, "leverage": leverage})
     if sigma is None or sigma == 0:
@@ -185,7 +213,7 @@ def pipe_growth_scores(rows: DataFrame, fit: OlsFit | None) -> DataFrame:
     lo, hi = bounds.getField("lo"), bounds.getField("hi")
     scaled = diag.withColumn(
         "pipe_int",
-        F.lit(100.0) * F.try_divide(F.col("standardised") - lo, F.nullif(hi - lo, F.lit(0.0))),
+        F.when(hi - lo > ROUNDING * F.greatest(F.abs(hi), F.abs(lo)), F.lit(100.0) * (F.col("standardised") - lo) / (hi - lo)),
     )
     return scaled.select(*schema_cols)
 

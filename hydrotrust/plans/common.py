@@ -5,13 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hydrotrust.config import DEFAULT, IndexConfig
+from hydrotrust.functions.text import WHITESPACE
 from hydrotrust.operators.classify import SECTOR_INPUTS, sector_contracts
 from hydrotrust.operators.lookups import ppp_factors, survey_scores, validate_lookup
 from hydrotrust.operators.panel import attach_lookups, panel_aggregates
 from hydrotrust.operators.risk import score_contracts
 from hydrotrust.session import materialise, run_folder
+from hydrotrust.sources.csv import BYTE_ORDER_MARK
 from hydrotrust.sources.tables import read_table
 from hydrotrust.sources.tenders import load_current_contracts
 
@@ -33,14 +36,19 @@ def sector_table(spark: SparkSession, data_dir: str, config: IndexConfig = DEFAU
     return sector_contracts(scored_contracts(spark, data_dir, config, keep=SECTOR_INPUTS), codes, config)
 
 
+def _trimmed_names(lookup: DataFrame) -> DataFrame:
+    """The lookup with area names as the panel has them: without outer white space or byte-order mark."""
+    return lookup.withColumn("settlement_name", F.btrim("settlement_name", F.lit(WHITESPACE + BYTE_ORDER_MARK)))
+
+
 def validated_pipe_lengths(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Pipe lengths with one row per area-year, and the rejected rows."""
-    return validate_lookup(read_table(spark, data_dir, "pipe_lengths"), ["settlement_name", "year"])
+    return validate_lookup(_trimmed_names(read_table(spark, data_dir, "pipe_lengths")), ["settlement_name", "year"])
 
 
 def validated_surveys(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Survey counts with one row per area-year, and the rejected rows."""
-    return validate_lookup(read_table(spark, data_dir, "bribery_surveys"), ["settlement_name", "year"])
+    return validate_lookup(_trimmed_names(read_table(spark, data_dir, "bribery_surveys")), ["settlement_name", "year"])
 
 
 def build_panel(spark: SparkSession, data_dir: str, sector: DataFrame, config: IndexConfig = DEFAULT) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrotrust import schemas
 from hydrotrust.config import DEFAULT, IndexConfig
 from hydrotrust.operators import index as idx
 from hydrotrust.operators.classify import top_areas
@@ -16,7 +15,8 @@ from hydrotrust.operators.reports import (
     rounded_labels,
 )
 from hydrotrust.plans.common import build_panel, index_panel, output_folder, sector_table
-from hydrotrust.sources.csv import read_index_csv, write_index_csv
+from hydrotrust.session import materialise
+from hydrotrust.sources.csv import write_index_csv
 from hydrotrust.plans.reference_sql import (
     CURRENT_CTE,
     LOOKUPS_CTE,
@@ -33,8 +33,9 @@ def area_integrity_index(
 ) -> DataFrame:
     """Integrity index and pillars per area over all years, written as CSV."""
     path = output_folder(spark, "area_integrity_index", output)
-    write_index_csv(idx.area_index(index_panel(spark, data_dir, config), config), path)
-    return read_index_csv(spark, path, schemas.AREA_INDEX)
+    table = materialise(idx.area_index(index_panel(spark, data_dir, config), config), "area_index")
+    write_index_csv(table, path)
+    return table
 
 
 def yearly_integrity_index(
@@ -42,8 +43,9 @@ def yearly_integrity_index(
 ) -> DataFrame:
     """Integrity index and pillars per area and year, written as CSV."""
     path = output_folder(spark, "yearly_integrity_index", output)
-    write_index_csv(idx.yearly_index(index_panel(spark, data_dir, config), config), path)
-    return read_index_csv(spark, path, schemas.YEARLY_INDEX)
+    table = materialise(idx.yearly_index(index_panel(spark, data_dir, config), config), "yearly_index")
+    write_index_csv(table, path)
+    return table
 
 
 def top_areas_yearly_index(spark: SparkSession, data_dir: str, config: IndexConfig = DEFAULT) -> DataFrame:

@@ -37,8 +37,9 @@ def build_session(master: str | None = None, app_name: str = "hydrotrust", **con
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set on the context if needed.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder).  Raises
-    if neither is set: a job must not fall back to a machine-local folder.
+    Reads the context's checkpoint folder or ``spark.checkpoint.dir``.  If neither
+    is set, a folder in the session's warehouse is used, which all executors share
+    as well; a job must not fall back to a machine-local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -46,7 +47,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
 

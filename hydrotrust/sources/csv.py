@@ -11,6 +11,7 @@ from hydrotrust.functions.text import WHITESPACE
 
 CSV_OPTIONS = {
     "header": "true",
+    "multiLine": "true",
     "nullValue": "NA",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "true",
@@ -65,5 +66,8 @@ def write_index_csv(index: DataFrame, path: str) -> None:
 
 
 def read_index_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read an index table written by :func:`write_index_csv`."""
-    return spark.read.options(header="true", nullValue="NA").schema(schema).csv(path)
+    """Read an index table written by :func:`write_index_csv`.
+
+    A name or country spelled ``NA`` can't be told from a missing one.
+    """
+    return spark.read.options(header="true", multiLine="true", nullValue="NA").schema(schema).csv(path)

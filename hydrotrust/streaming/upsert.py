@@ -135,6 +135,10 @@ class TenderUpsert:
             new_rows.unpersist()
 
 
+#: Older than any file: late deliveries count whatever their time stamp.
+MAX_FILE_AGE = "36500d"
+
+
 def stream_source(path: str) -> tuple[str, str | None]:
     """Folder to watch and file-name filter for a feed stored at ``path``.
 
@@ -159,7 +163,8 @@ def start_tender_stream(
     config: IndexConfig = DEFAULT,
 ):
     """Start the upsert stream over the tender files at ``source``; returns the query."""
-    reader = spark.readStream.schema(schemas.TENDERS)
+    # By default a stream passes over files much older than the newest one it has seen.
+    reader = spark.readStream.schema(schemas.TENDERS).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     folder, name_filter = stream_source(source)

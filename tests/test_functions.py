@@ -96,3 +96,10 @@ def test_title_rule(spark):
         return keyword_match(fold_text(c), DEFAULT.title_any, DEFAULT.title_all)
 
     assert one_col(spark, ["drinking water supply", "piping", None, "SANITARY block"], "string", rule) == [1, 0, 0, 1]
+
+
+def test_folding_treats_composed_and_decomposed_letters_alike(spark):
+    texts = ["ǽ", "ǽ", "Ǿ", "ǿ", "I", "ı", "É", "é", "हिन्दी"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    found = [r.f for r in df.select("i", fold_text(F.col("t")).alias("f")).orderBy("i").collect()]
+    assert found == ["ae", "ae", "o", "o", "i", "i", "e", "e", "हिन्दी"]

@@ -174,3 +174,27 @@ def test_joint_factor_logits_return_a_separated_model_unconverged(spark):
     assert not fit.converged
     assert est["corr_proc_100"] > 5
     assert fit.n_obs == 80 and fit.log_likelihood < 0
+
+
+def _grown(spark, rows):
+    df = spark.createDataFrame(
+        [("X", f"A{i}", 2020, *r) for i, r in enumerate(rows)],
+        "country string, settlement_name string, year int, growth double, total_pipe_valueinUSD double, pipelength_min double",
+    )
+    return df.withColumn("log_pipe_spend", F.ln(F.col("total_pipe_valueinUSD") + F.lit(0.0001)))
+
+
+def test_constant_growth_has_no_pipe_score(spark):
+    rows = _grown(spark, [(0.1, s, mn) for _, s, mn in PIPE])
+    scores = m.pipe_growth_scores(rows, m.fit_pipe_growth(rows)).collect()
+    assert len(scores) == len(PIPE)
+    assert all(r.standardised is None and r.pipe_int is None for r in scores)
+
+
+def test_row_that_fixes_a_coefficient_has_leverage_one(spark):
+    # Only the last row has another minimum length, so its own coefficient fits it exactly.
+    rows = _grown(spark, [(g, s, 500.0) for g, s, _ in PIPE] + [(17.0, 333.0, 911.7)])
+    scores = {r.settlement_name: r for r in m.pipe_growth_scores(rows, m.fit_pipe_growth(rows)).collect()}
+    last = scores.pop(f"A{len(PIPE)}")
+    assert last.leverage == 1.0 and last.standardised is None and last.pipe_int is None
+    assert min(r.pipe_int for r in scores.values()) == 0 and max(r.pipe_int for r in scores.values()) == pytest.approx(100)

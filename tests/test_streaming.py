@@ -102,3 +102,24 @@ def test_single_batch_gives_the_same_tables(spark, expected, scratch):
     paths = StreamPaths.under(os.path.join(scratch, "once"))
     run(spark, os.path.join(data, "tenders.parquet"), codes, paths, per_trigger=None)
     check(spark, paths, expected)
+
+
+def test_late_file_with_an_old_time_stamp_counts(spark, expected, tmp_path):
+    """A file much older than those already seen is still read after a restart."""
+    data, contracts, counts = expected
+    feed, root = tmp_path / "feed", tmp_path / "out"
+    feed.mkdir()
+    parts = tmp_path / "parts"
+    parts.mkdir()
+    first, late = split_feed(os.path.join(data, "tenders.parquet"), str(parts), 2)
+    codes = read_table(spark, data, "cpv_codes")
+    paths = StreamPaths.under(str(root))
+    for path, stamp in ((first, 100_000_000), (late, 1_000_000)):
+        target = feed / os.path.basename(path)
+        shutil.copy(path, target)
+        os.utime(target, (stamp, stamp))
+        run(spark, str(feed), codes, paths, 1)
+    assert rows(read_current_contracts(spark, paths), ["contract_id"]) == contracts
+    found = rows(read_sector_counts(spark, paths), ["country", "settlement_name", "year"])
+    assert [r[:4] for r in found] == [r[:4] for r in counts]
+    assert [r[4] for r in found] == pytest.approx([r[4] for r in counts])
