@@ -16,6 +16,7 @@ independently share none of them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,6 +34,8 @@ from hydrotrust.session import materialise
 
 #: Sets of a group from which its pivot is chosen.
 PIVOT_SAMPLE = 32
+#: Sets of a group that are compared in one task, twice this number at most.
+BLOCK = 2000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -79,17 +82,19 @@ def signatures(grams: np.ndarray, percent: int, bands: np.ndarray) -> np.ndarray
     if not len(grams):
         return grams
     out = []
+    # Some more parts than differences, as a few have no elements.
+    empty = 3 * math.exp(-(100 + percent) / (2 * max(1, 100 - percent)))
     own = int(np.searchsorted(bands, len(grams)))
     scrambled = mixed(grams + np.uint64(1))
     for band in (own, own + 1):
         differences = (100 - percent) * 2 * int(bands[band]) // (100 + percent)
-        parts = differences + 1
-        while True:
+        parts = differences + 1 + math.ceil(empty * differences) + (differences > 4)
+        for level in range(64):
             part = ((grams >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
             first = np.flatnonzero(np.diff(part, prepend=part[0] + np.uint64(1)))
-            salt = mixed(part[first] * MIX + np.uint64(band * 64 + parts.bit_length()))
+            salt = mixed(part[first] * MIX + np.uint64(band * 64 + level))
             out.append(mixed(np.add.reduceat(scrambled, first) ^ salt))
-            if len(first) > differences:  # parts - empty ones > differences
+            if len(first) > differences:  # so many parts have elements
                 break
             parts *= 2
     return np.concatenate(out)
@@ -235,17 +240,43 @@ def other_links(measured: DataFrame, percent: int) -> DataFrame:
     common = F.when(left_a > 0, after_new).otherwise(F.least(left_a + F.col("gone_a"), left_b + F.col("gone_b")))
     least = F.col("new_a") + F.col("gone_a") + F.col("new_b") + F.col("gone_b") - 2 * common
     same = (F.col("one.root") == F.col("two.root")) & (F.col("one.key") == F.col("two.key")) & (F.col("a") != F.col("b"))
-    pairs = ones.join(twos, same & _linked(F.col("size_a"), F.col("size_b"), least, percent)).select("a", "b").distinct()
+    pairs = ones.join(twos, same & _linked(F.col("size_a"), F.col("size_b"), least, percent)).select("one.root", "a", "b").distinct()
+    return verified_links(materialise(pairs, "candidate_pairs"), measured, percent)
 
-    def side(name: str) -> DataFrame:
-        return measured.select(F.col("doc_id").alias(name), F.struct("size", "new", "gone").alias(f"set_{name}"))
 
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
+def verified_links(pairs: DataFrame, measured: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (``root``, ``a``, ``b``) whose sets reach the threshold.
 
-    def count(part: str):
-        return F.size(f"set_a.{part}") + F.size(f"set_b.{part}") - 2 * F.size(F.array_intersect(f"set_a.{part}", f"set_b.{part}"))
-
-    return both.where(_linked(F.col("set_a.size"), F.col("set_b.size"), count("new") + count("gone"), percent)).select("a", "b")
+    Sets are sent to tasks by group, not by pair.  A group of more than ``BLOCK`` sets
+    is cut into blocks, and a task holds two of them.
+    """
+    blocks = measured.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    wanted = pairs.select("root").distinct().join(blocks, "root")
+
+    def block(name: str):
+        return F.pmod(F.xxhash64(name), F.col("blocks")).cast("int")
+
+    asked = pairs.join(wanted, "root").select("root", block("a").alias("first"), block("b").alias("second"), "a", "b")
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    own = F.col("own")
+    firsts = F.transform(every, lambda i: F.struct(own.alias("first"), i.alias("second")))
+    seconds = F.transform(every, lambda i: F.struct(i.alias("first"), own.alias("second")))
+    columns = ["doc_id", "size", "new", "gone"]
+    sent = measured.join(wanted, "root").withColumn("own", block("doc_id"))
+    sent = sent.select("root", F.explode(F.array_union(firsts, seconds)).alias("to"), *columns).select("root", "to.*", *columns)
+
+    def verify(pairs: pa.Table, sets: pa.Table) -> pa.Table:
+        if not pairs.num_rows:
+            return pairs.select(["a", "b"])
+        known = {r["doc_id"]: (r["size"], frozenset(r["new"]), frozenset(r["gone"])) for r in sets.to_pylist()}
+        hits = []
+        for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist(), strict=True):
+            (size_a, new_a, gone_a), (size_b, new_b, gone_b) = known[a], known[b]
+            hits.append(_linked(size_a, size_b, len(new_a ^ new_b) + len(gone_a ^ gone_b), percent))
+        return pairs.select(["a", "b"]).filter(pa.array(hits, pa.bool_()))
+
+    keys = ("root", "first", "second")
+    return asked.groupBy(*keys).cogroup(sent.groupBy(*keys)).applyInArrow(verify, "a long, b long")
 
 
 def ngram_components(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
