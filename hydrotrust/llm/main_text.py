@@ -28,7 +28,7 @@ from hydrotrust.llm.crf import ChainCrf, fit_chain
 #: Pages the field is fitted on, those with the smallest hash of their text.
 SAMPLE_ROWS = 300
 #: Layouts in which each of them is set anew.
-LAYOUTS = 3
+LAYOUTS = 6
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 SILENT = set("script style noscript template head title iframe svg object".split())
@@ -45,7 +45,8 @@ OTHER_PARTS = (
     "cookie notice consent alert form search login subscribe newsletter comment comments reply discussion share social"
 ).split()
 #: Names of the article's own container.
-ARTICLE_PARTS = "article main content post entry story body text".split()
+ARTICLE_PARTS = "article main content post entry story text".split()
+OTHERS = frozenset(OTHER_PARTS)
 
 
 class Block(NamedTuple):
@@ -146,8 +147,7 @@ def block_features(block: Block) -> list[str]:
 
 def named_labels(blocks: list[Block]) -> list[int]:
     """1 for blocks inside an ``article`` or ``main`` element and no part named otherwise."""
-    others = set(OTHER_PARTS)
-    return [int(bool(b.names & {"article", "main"}) and not b.names & others) for b in blocks]
+    return [int(bool(b.names & {"article", "main"}) and not b.names & OTHERS) for b in blocks]
 
 
 def new_layout(article: list[str], rest: list[str], draw: random.Random) -> tuple[list[Block], list[int]]:
@@ -162,14 +162,13 @@ def new_layout(article: list[str], rest: list[str], draw: random.Random) -> tupl
         shape = draw.choice(["<p>{}</p>", "<ul><li><a href='#'>{}</a></li></ul>", "{}", "<h3>{}</h3>"])
         return container(name, shape.format(_escaped(text)))
 
-    names = draw.sample(OTHER_PARTS, 8)
-    body = "".join(f"<{t}>{_escaped(x)}</{t}>" for t, x in [("h1", article[0]), *(("p", a) for a in article[1:])])
+    names = draw.sample(OTHER_PARTS, 9)
+    body = [f"<{t}>{_escaped(x)}</{t}>" for t, x in [("h1", article[0]), *(("p", a) for a in article[1:])]]
+    body.insert(draw.randint(1, len(body)), other(names[8]))  # some parts stand inside the article's element
     marker = draw.choice(ARTICLE_PARTS)
-    before, after = "".join(map(other, names[:4])), "".join(map(other, names[4:]))
-    blocks = read_blocks(before)
-    inside = read_blocks(f"<body>{container(marker, body)}</body>")
-    behind = read_blocks(after)
-    return [*blocks, *inside, *behind], [0] * len(blocks) + [1] * len(inside) + [0] * len(behind)
+    page = [*map(other, names[:4]), container(marker, "".join(body)), *map(other, names[4:8])]
+    blocks = read_blocks(f"<body>{''.join(page)}</body>")
+    return blocks, [int(marker in b.names and not b.names & OTHERS) for b in blocks]
 
 
 def _escaped(text: str) -> str:
@@ -194,7 +193,7 @@ def fit_main_text(pages: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ChainCrf:
                 blocks, marks = new_layout(article, rest, chance)
                 sequences.append([block_features(b) for b in blocks])
                 labels.append(marks)
-    return fit_chain(sequences, labels, penalty=0.5)
+    return fit_chain(sequences, labels, steps=120, penalty=0.1)
 
 
 def extract_text(html: str, model: ChainCrf) -> str:
