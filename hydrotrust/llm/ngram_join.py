@@ -82,13 +82,15 @@ def signatures(grams: np.ndarray, percent: int, bands: np.ndarray) -> np.ndarray
     if not len(grams):
         return grams
     out = []
-    # Some more parts than differences, as a few have no elements.
-    empty = 3 * math.exp(-(100 + percent) / (2 * max(1, 100 - percent)))
+    # Some more parts than differences, as a few have no elements: most in the smallest sets of a band's pairs.
+    fill = (100 + percent) / (2 * max(1, 100 - percent)) * (percent / 100) ** 2
+    empty = 1.6 * math.exp(-fill)
     own = int(np.searchsorted(bands, len(grams)))
     scrambled = mixed(grams + np.uint64(1))
     for band in (own, own + 1):
         differences = (100 - percent) * 2 * int(bands[band]) // (100 + percent)
-        parts = differences + 1 + math.ceil(empty * differences) + (differences > 4)
+        spare = empty * differences
+        parts = differences + 1 + math.ceil(spare + 2 * math.sqrt(spare))
         for level in range(64):
             part = ((grams >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
             first = np.flatnonzero(np.diff(part, prepend=part[0] + np.uint64(1)))
@@ -227,9 +229,12 @@ def measured_sets(sets: DataFrame, pivots: DataFrame, percent: int) -> DataFrame
 
 def other_links(measured: DataFrame, percent: int) -> DataFrame:
     """Links ``a``, ``b`` between sets of a group of which one isn't linked to the pivot."""
+    # Groups in which every set is linked to the pivot are done.
+    unresolved = measured.where(~F.col("linked")).select("root").distinct()
 
     def keyed(rows: DataFrame, name: str, keys: str) -> DataFrame:
         sizes = [F.col("size").alias(f"size_{name}"), F.size("new").alias(f"new_{name}"), F.size("gone").alias(f"gone_{name}")]
+        rows = rows.join(unresolved, "root", "left_semi")
         return rows.select("root", F.col("doc_id").alias(name), *sizes, F.posexplode(keys).alias(f"at_{name}", "key"))
 
     ones = keyed(measured.where(~F.col("linked")), "a", "keys").alias("one")
