@@ -8,8 +8,9 @@ executor (HDFS, S3, a shared mount), so the library never invents a local one.
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: AQE for runtime re-planning and skew splitting,
 # UTC so that whole-day periods do not move with the machine's time zone.
@@ -23,6 +24,9 @@ RECOMMENDED_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+#: Folders that this process wrote, by the table that reads them.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(master: str | None = None, app_name: str = "hydrotrust", **conf: str) -> SparkSession:
     """Return a session with the recommended settings; extra settings override them."""
@@ -69,4 +73,19 @@ def materialise(df, name: str = "table"):
     spark = df.sparkSession
     path = f"{run_folder(spark, 'tables')}/{name}"
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    table = spark.read.parquet(path)
+    _written[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of tables that ``materialise`` returned and nothing reads any more.
+
+    Tables from elsewhere are left alone.  A table may only be discarded once
+    everything derived from it is written, or a lost task could not run again.
+    """
+    for table in tables:
+        path = _written.pop(table, None)
+        if path:
+            hadoop = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            hadoop.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(hadoop, True)
