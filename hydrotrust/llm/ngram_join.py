@@ -30,7 +30,7 @@ from pyspark.sql.window import Window
 
 from hydrotrust.llm.batches import slices, split_words
 from hydrotrust.llm.components import connected_components
-from hydrotrust.session import materialise
+from hydrotrust.session import discard, materialise
 
 #: Sets of a group from which its pivot is chosen.
 PIVOT_SAMPLE = 32
@@ -185,14 +185,30 @@ def group_pivots(sets: DataFrame) -> DataFrame:
     return sample.groupBy("root").applyInPandas(choose, "root long, pivot long, center array<long>")
 
 
+def parity_sketch(elements: np.ndarray, size: int) -> bytes:
+    """Whether an odd number of ``elements`` falls on each of some ``size`` bits.
+
+    Two sketches differ in no more bits than their sets differ in elements.
+    """
+    bits = max(64, 1 << (size - 1).bit_length())
+    return np.packbits(np.bincount(elements & (bits - 1), minlength=bits) & 1).tobytes()
+
+
+def least_difference(one: bytes, two: bytes) -> int:
+    """The number of elements in which the sets of two sketches differ at least."""
+    short, long = sorted((np.frombuffer(one, np.uint8), np.frombuffer(two, np.uint8)), key=len)
+    long = np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0)
+    return int(np.bitwise_count(short ^ long).sum())
+
+
 def measured_sets(sets: DataFrame, pivots: DataFrame, percent: int) -> DataFrame:
     """Each set's difference from its group's pivot.
 
     ``new`` are its elements that the pivot lacks, ``gone`` the pivot's that it
-    lacks.  ``keys`` and ``partner_keys`` are the first elements of both, in one
-    order for all sets of the group.  If two sets of a group are linked and the
-    first isn't linked to the pivot, some element is in ``keys`` of the first and in
-    ``partner_keys`` of the second.
+    lacks; one after the other they are in one order for all sets of the group.  If
+    two sets of a group are linked and the first isn't linked to the pivot, one of
+    the first ``keys`` elements of the first is among the first ``partner_keys`` of
+    the second.  ``sketch`` is the ``parity_sketch`` of the difference.
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,12 +224,12 @@ def measured_sets(sets: DataFrame, pivots: DataFrame, percent: int) -> DataFrame
                 allowed = (100 - percent) * (size + size * 100 // percent) // (100 + percent)
                 common = max(1, far - allowed)
                 shared = max(common, -(-far * percent // (100 + percent)))
-                ordered = np.concatenate([new, gone])
                 out.append(
                     {
                         "root": row["root"], "doc_id": row["doc_id"], "pivot": row["pivot"], "size": size, "linked": linked,
-                        "new": new, "gone": gone, "keys": ordered[: 0 if linked else far - common + 1],
-                        "partner_keys": ordered[: far - shared + 1] if far else ordered,
+                        "new": new, "gone": gone, "keys": 0 if linked else far - common + 1,
+                        "partner_keys": max(0, far - shared + 1) if far else 0,
+                        "sketch": parity_sketch(np.concatenate([new, gone]), size),
                     }
                 )
             yield pa.RecordBatch.from_pylist(out, schema)
@@ -221,9 +237,9 @@ def measured_sets(sets: DataFrame, pivots: DataFrame, percent: int) -> DataFrame
     longs = pa.list_(pa.int64())
     schema = pa.schema(
         [("root", pa.int64()), ("doc_id", pa.int64()), ("pivot", pa.int64()), ("size", pa.int64()), ("linked", pa.bool_())]
-        + [(name, longs) for name in ("new", "gone", "keys", "partner_keys")]
+        + [("new", longs), ("gone", longs), ("keys", pa.int32()), ("partner_keys", pa.int32()), ("sketch", pa.binary())]
     )
-    text = "root long, doc_id long, pivot long, size long, linked boolean, new array<long>, gone array<long>, keys array<long>, partner_keys array<long>"
+    text = "root long, doc_id long, pivot long, size long, linked boolean, new array<long>, gone array<long>, keys int, partner_keys int, sketch binary"
     return sets.join(pivots, "root").mapInArrow(measure, text)
 
 
@@ -235,7 +251,8 @@ def other_links(measured: DataFrame, percent: int) -> DataFrame:
     def keyed(rows: DataFrame, name: str, keys: str) -> DataFrame:
         sizes = [F.col("size").alias(f"size_{name}"), F.size("new").alias(f"new_{name}"), F.size("gone").alias(f"gone_{name}")]
         rows = rows.join(unresolved, "root", "left_semi")
-        return rows.select("root", F.col("doc_id").alias(name), *sizes, F.posexplode(keys).alias(f"at_{name}", "key"))
+        first = F.slice(F.concat("new", "gone"), F.lit(1), F.col(keys))
+        return rows.select("root", F.col("doc_id").alias(name), *sizes, F.posexplode(first).alias(f"at_{name}", "key"))
 
     ones = keyed(measured.where(~F.col("linked")), "a", "keys").alias("one")
     twos = keyed(measured, "b", "partner_keys").alias("two")
@@ -246,29 +263,40 @@ def other_links(measured: DataFrame, percent: int) -> DataFrame:
     least = F.col("new_a") + F.col("gone_a") + F.col("new_b") + F.col("gone_b") - 2 * common
     same = (F.col("one.root") == F.col("two.root")) & (F.col("one.key") == F.col("two.key")) & (F.col("a") != F.col("b"))
     pairs = ones.join(twos, same & _linked(F.col("size_a"), F.col("size_b"), least, percent)).select("one.root", "a", "b").distinct()
-    return verified_links(materialise(pairs, "candidate_pairs"), measured, percent)
+    return verified_links(materialise(near_pairs(pairs, measured, percent), "candidate_pairs"), measured, percent)
+
+
+def near_pairs(pairs: DataFrame, measured: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` without those whose sketches show that they miss the threshold."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch.column(name).to_pylist() for name in ("size_a", "size_b", "sketch_a", "sketch_b")]
+            near = [_linked(m, n, least_difference(x, y), percent) for m, n, x, y in zip(*columns, strict=True)]
+            yield batch.select(["root", "a", "b"]).filter(pa.array(near, pa.bool_()))
+
+    for name in ("a", "b"):
+        own = measured.select(F.col("doc_id").alias(name), F.col("size").alias(f"size_{name}"), F.col("sketch").alias(f"sketch_{name}"))
+        pairs = pairs.join(own, name)
+    return pairs.mapInArrow(compare, "root long, a long, b long")
 
 
 def verified_links(pairs: DataFrame, measured: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (``root``, ``a``, ``b``) whose sets reach the threshold.
 
     Sets are sent to tasks by group, not by pair.  A group of more than ``BLOCK`` sets
-    is cut into blocks, and a task holds two of them.
+    is cut into blocks; a task holds those sets of two blocks that have a pair there.
     """
     blocks = measured.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    wanted = pairs.select("root").distinct().join(blocks, "root")
 
     def block(name: str):
         return F.pmod(F.xxhash64(name), F.col("blocks")).cast("int")
 
-    asked = pairs.join(wanted, "root").select("root", block("a").alias("first"), block("b").alias("second"), "a", "b")
-    every = F.sequence(F.lit(0), F.col("blocks") - 1)
-    own = F.col("own")
-    firsts = F.transform(every, lambda i: F.struct(own.alias("first"), i.alias("second")))
-    seconds = F.transform(every, lambda i: F.struct(i.alias("first"), own.alias("second")))
-    columns = ["doc_id", "size", "new", "gone"]
-    sent = measured.join(wanted, "root").withColumn("own", block("doc_id"))
-    sent = sent.select("root", F.explode(F.array_union(firsts, seconds)).alias("to"), *columns).select("root", "to.*", *columns)
+    keys = ("root", "first", "second")
+    asked = pairs.join(blocks, "root").select("root", block("a").alias("first"), block("b").alias("second"), "a", "b")
+    needed = asked.select(*keys, F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sent = needed.join(measured.select("doc_id", "size", "new", "gone"), "doc_id")
+    sent = sent.withColumnsRenamed({key: f"sent_{key}" for key in keys})
 
     def verify(pairs: pa.Table, sets: pa.Table) -> pa.Table:
         if not pairs.num_rows:
@@ -280,8 +308,7 @@ def verified_links(pairs: DataFrame, measured: DataFrame, percent: int) -> DataF
             hits.append(_linked(size_a, size_b, len(new_a ^ new_b) + len(gone_a ^ gone_b), percent))
         return pairs.select(["a", "b"]).filter(pa.array(hits, pa.bool_()))
 
-    keys = ("root", "first", "second")
-    return asked.groupBy(*keys).cogroup(sent.groupBy(*keys)).applyInArrow(verify, "a long, b long")
+    return asked.groupBy(*keys).cogroup(sent.groupBy(*[f"sent_{key}" for key in keys])).applyInArrow(verify, "a long, b long")
 
 
 def ngram_components(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -309,8 +336,10 @@ def ngram_components(documents: DataFrame, words: int = 5, percent: int = 80) ->
     sets = several.select("root", "doc_id").join(texts, "doc_id").select("root", "doc_id", "text")
     sets = materialise(sets.mapInArrow(to_sets, "root long, doc_id long, grams array<long>"), "sets")
     measured = materialise(measured_sets(sets, group_pivots(sets), percent), "measured_sets")
+    discard(sets)
     to_pivot = measured.where("linked").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b"))
     classes = connected_components(to_pivot.union(other_links(measured, percent)))
+    discard(measured)
 
     named = sized.join(groups, sized.doc_id == groups.node, "left").select("doc_id", "n_shingles", "sum_a", "sum_b", "root")
     member = members.withColumnRenamed("doc_id", "set_id")

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,6 +59,17 @@ def test_ngram_components_match_all_pairs(spark, size, percent):
     assert sorted(map(tuple, found.collect())) == components(texts, size, percent)
 
 
+def test_sketches_never_overstate_a_difference():
+    rng = np.random.default_rng(5)
+    for size_a, size_b in [(1, 1), (60, 70), (500, 520), (500, 3000), (0, 9)]:
+        pool = rng.integers(-(2**63), 2**63 - 1, 3500)
+        a, b = rng.choice(pool, size_a, replace=False), rng.choice(pool, size_b, replace=False)
+        least = ngram_join.least_difference(ngram_join.parity_sketch(a, size_a), ngram_join.parity_sketch(b, size_b))
+        assert least <= len(np.setxor1d(a, b))
+    same = ngram_join.parity_sketch(pool, len(pool))
+    assert ngram_join.least_difference(same, same) == 0
+
+
 def test_empty_table_has_no_components(spark):
     assert ngram_join.ngram_components(documents(spark, [])).count() == 0
 
