@@ -10,8 +10,9 @@ model-sized matrices and per-cell sums reach the driver.
 
 from __future__ import annotations
 
+import logging
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
@@ -24,9 +25,11 @@ from hydrotrust.functions.arith import ln_positive
 from hydrotrust.operators.features import add_growth
 from hydrotrust.operators.panel import PANEL_KEYS
 
-# Relative squared norm below which a regressor counts as collinear with earlier ones.
+logger = logging.getLogger(__name__)
+
 # Differences below this share of a value come from rounding.
 ROUNDING = 1e-9
+# Relative squared norm below which a regressor counts as collinear with earlier ones.
 COLLINEAR_TOLERANCE = 1e-10
 
 PIPE_TERMS = ("intercept", "log_pipe_spend", "pipelength_min")
@@ -279,9 +282,7 @@ class LogitFit:
     converged: bool = True
 
 
-def fit_logit(
-    frame: DataFrame, name: str, feature_names: list[str], n_obs: int | None = None, with_likelihood: bool = True
-) -> LogitFit:
+def fit_logit(frame: DataFrame, name: str, feature_names: list[str]) -> LogitFit:
     """Binomial logit by maximum likelihood (IRLS) with an intercept.
 
     Standard errors come from the inverse Fisher information and p-values from
@@ -296,8 +297,7 @@ def fit_logit(
     summary = model.summary
     terms = (*feature_names, "intercept")
     estimates = (*[float(x) for x in model.coefficients], float(model.intercept))
-    # The deviance and the row count each cost a pass; skip what is known or unused.
-    log_lik = -summary.deviance / 2.0 if with_likelihood else float("nan")
+    log_lik = -summary.deviance / 2.0
     k = len(terms)
     return LogitFit(
         name,
@@ -305,7 +305,7 @@ def fit_logit(
         estimates,
         tuple(float(x) for x in summary.coefficientStandardErrors),
         tuple(float(x) for x in summary.pValues),
-        int(summary.numInstances) if n_obs is None else n_obs,
+        int(summary.numInstances),
         log_lik,
         2 * k - 2 * log_lik,
     )
@@ -322,8 +322,6 @@ def stars(p: float) -> str:
     return ""
 
 
-# Most cells (distinct combinations of factor levels) a joint logit fit collects per pass.
-MAX_FACTOR_CELLS = 200_000
 # Fitted probabilities are kept within [MU_EPSILON, 1 - MU_EPSILON].
 MU_EPSILON = 1e-16
 
@@ -349,15 +347,11 @@ class _CellModel:
     factors: tuple[str, ...]
     dummies: list[tuple[str, object]]  # (factor, level) of each dummy term, in term order
     beta: np.ndarray
-    order: list[int] = field(default_factory=list)  # internal index of each reported term
+    order: list[int]  # internal index of each term, in the order they are reported
     converged: bool = False
     hessian: np.ndarray | None = None
     log_likelihood: float = float("nan")
 
-    @property
-    def p(self) -> int:
-        return len(self.dummies) + 2  # dummies, the covariate, the intercept
-
     def linear_predictor(self, covariate: str) -> Column:
         by_factor: dict[str, dict] = {}
         for (factor, level), b in zip(self.dummies, self.beta[: len(self.dummies)], strict=True):
@@ -384,15 +378,18 @@ def fit_factor_logits(
     none), the numeric ``covariate`` and an intercept.  Terms come in the order
     model factors, covariate, control dummies, intercept.
 
+    A term that earlier ones explain, such as a level found on the same rows as
+    another flag's, is left out, and the intercept comes first in that order.
+
     Newton's method (the same iteration as IRLS) for every model at once: a
     row's contribution to ``X'WX`` and ``X'(y - mu)`` depends on its factor
     levels only through the dummy vector, so per cell of levels the sums of
     ``w``, ``w x``, ``w x^2``, ``y - mu`` and ``(y - mu) x`` over the covariate
     ``x`` give the exact matrices.  Each iteration is one grouped aggregate,
-    combined map-side, that returns one row per cell for all unconverged
-    models; a model stops when no coefficient moves by ``tol`` or more.  A
-    model still moving after ``max_iter`` steps (a level that separates the
-    labels) is returned as it stands, with ``converged`` False.
+    combined map-side, that returns one row per cell found in the data for all
+    unconverged models; a model stops when no coefficient moves by ``tol`` or
+    more.  A model still moving after ``max_iter`` steps (a level that separates
+    the labels) is returned as it stands, with ``converged`` False.
     Standard errors come from the inverse Fisher information, p-values from
     the normal Wald statistic.  Rows with a NULL label, covariate or factor
     are left out.
@@ -403,9 +400,6 @@ def fit_factor_logits(
         complete = complete & F.col(f).isNotNull()
     frame = frame.where(complete)
     levels = observed_levels(frame, used)
-    n_cells = math.prod(max(1, len(levels[f])) for f in used)
-    if n_cells > MAX_FACTOR_CELLS:
-        raise ValueError(f"{used} have {n_cells} level combinations, more than {MAX_FACTOR_CELLS}")
     states = []
     for name, flags_in in models.items():
         factors = (*flags_in, *controls)
@@ -439,57 +433,52 @@ def fit_factor_logits(
         n_obs = sum(int(c["n"]) for c in cells)
         for i, st in enumerate(active):
             k = len(st.dummies)
-            hess = np.zeros((st.p, st.p))
-            grad = np.zeros(st.p)
-            loglik = 0.0
-            for c in cells:
-                d = np.zeros(st.p)
-                for j, (factor, level) in enumerate(st.dummies):
-                    if c[factor] == level:
-                        d[j] = 1.0
-                d[k + 1] = 1.0
-                e = np.zeros(st.p)
-                e[k] = 1.0
-                sw, swx, swxx = c[f"w{i}"], c[f"wx{i}"], c[f"wxx{i}"]
-                hess += sw * np.outer(d, d) + swx * (np.outer(d, e) + np.outer(e, d)) + swxx * np.outer(e, e)
-                grad += c[f"r{i}"] * d + c[f"rx{i}"] * e
-                loglik += c[f"ll{i}"]
-            try:
-                step = np.linalg.solve(hess, grad)
-            except np.linalg.LinAlgError as err:
-                raise ValueError(f"model {st.name}: the design is singular") from err
-            st.beta = st.beta + step
-            st.hessian, st.log_likelihood = hess, loglik
-            st.converged = bool(np.max(np.abs(step)) < tol)
+            sw, swx, swxx, sr, srx = (np.array([c[f"{name}{i}"] for c in cells]) for name in ("w", "wx", "wxx", "r", "rx"))
+            # One row per cell: its dummies, no covariate, the intercept.
+            design = np.array([[*[float(c[f] == lv) for f, lv in st.dummies], 0.0, 1.0] for c in cells]).reshape(-1, k + 2)
+            hess = design.T @ (design * sw[:, None])
+            hess[k] = hess[:, k] = design.T @ swx
+            hess[k, k] = swxx.sum()
+            grad = design.T @ sr
+            grad[k] = srx.sum()
+            if st.hessian is None:
+                # All weights are equal in the first step, so this is a multiple of X'X.
+                ordered = [k + 1, *st.order[:-1]]
+                kept = {ordered[j] for j in independent_columns(hess[np.ix_(ordered, ordered)])}
+                st.order = [j for j in st.order if j in kept]
+            st.hessian = hess[np.ix_(st.order, st.order)]
+            step = np.linalg.solve(st.hessian, grad[st.order])
+            st.beta[st.order] += step
+            st.log_likelihood = sum(c[f"ll{i}"] for c in cells)
+            st.converged = bool(np.max(np.abs(step), initial=0.0) < tol)
 
     fits = []
     for st in states:
         names = [f"{f}_{lv}" for f, lv in st.dummies] + [covariate, "intercept"]
         se = np.sqrt(np.diag(np.linalg.inv(st.hessian)))
-        order = st.order
-        est = [float(st.beta[j]) for j in order]
-        errs = [float(se[j]) for j in order]
+        est = [float(st.beta[j]) for j in st.order]
+        errs = [float(e) for e in se]
         pvals = [math.erfc(abs(b / s) / math.sqrt(2.0)) if s > 0 else float("nan") for b, s in zip(est, errs)]
         fits.append(
-            LogitFit(st.name, tuple(names[j] for j in order), tuple(est), tuple(errs), tuple(pvals), n_obs,
-                     st.log_likelihood, 2 * st.p - 2 * st.log_likelihood, st.converged)
+            LogitFit(st.name, tuple(names[j] for j in st.order), tuple(est), tuple(errs), tuple(pvals), n_obs,
+                     st.log_likelihood, 2 * len(est) - 2 * st.log_likelihood, st.converged)
         )
     return fits
 
 
-def validate_flags(
-    frame: DataFrame, models: dict[str, tuple[str, ...]], with_likelihood: bool = True
-) -> list[LogitFit]:
+def validate_flags(frame: DataFrame) -> list[LogitFit]:
     """Fit each flag model with log price and year dummies as controls, all models in one pass per step.
 
-    ``with_likelihood`` is accepted for compatibility; the log-likelihood comes
-    out of the same passes at no extra cost.
+    Models that did not converge are named in a warning.
     """
     design = frame.select("label", "log_price", "year", "corr_proc", "corr_submp", "corr_decp").persist()
     try:
-        return fit_factor_logits(design, models)
+        fits = fit_factor_logits(design, FLAG_MODELS)
     finally:
         design.unpersist()
+    if moving := [fit.model for fit in fits if not fit.converged]:
+        logger.warning("estimates of %s did not converge: some flag level decides the label", ", ".join(moving))
+    return fits
 
 
 def attach_pipe_int(panel: DataFrame, scores: DataFrame) -> DataFrame:

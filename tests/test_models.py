@@ -136,12 +136,16 @@ def test_joint_factor_logits_equal_one_fit_per_model(spark):
     assert fits[2].terms == ("log_price", "year_2016", "year_2017", "year_2018", "intercept")
 
 
-def test_joint_factor_logits_reject_a_singular_design(spark):
-    rows = [(1.0 if i < 10 else 0.0, 0.0, 0) for i in range(40)] + [(1.0 if i < 24 else 0.0, 0.0, 100) for i in range(40)]
-    frame = spark.createDataFrame(rows, "label double, log_price double, corr_proc int")
-    # A constant covariate is collinear with the intercept.
-    with pytest.raises(ValueError, match="singular"):
-        m.fit_factor_logits(frame, {"m": ("corr_proc",)}, controls=())
+def test_joint_factor_logits_leave_out_terms_that_others_explain(spark):
+    # A constant covariate, and a second flag that is unknown on the same rows as the first.
+    rows = [(1.0 if i < 10 else 0.0, 3.0, 0, 0) for i in range(40)] + [(1.0 if i < 24 else 0.0, 3.0, 99, 99) for i in range(40)]
+    frame = spark.createDataFrame(rows, "label double, log_price double, corr_submp int, corr_decp int")
+    fit, none = m.fit_factor_logits(frame, {"m": ("corr_submp", "corr_decp"), "none": ()}, controls=())
+    assert fit.terms == ("corr_submp_99", "intercept") and fit.converged
+    assert np.allclose(fit.estimates, [math.log(24 / 16) - math.log(10 / 30), math.log(10 / 30)])
+    expected = 10 * math.log(0.25) + 30 * math.log(0.75) + 24 * math.log(0.6) + 16 * math.log(0.4)
+    assert math.isclose(fit.log_likelihood, expected) and math.isclose(fit.aic, 4 - 2 * expected)
+    assert none.terms == ("intercept",) and np.allclose(none.estimates, [math.log(34 / 46)])
 
 
 def test_flag_validation_job_saves_its_coefficient_table(spark, data_root, scratch):
