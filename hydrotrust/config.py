@@ -80,6 +80,10 @@ class IndexConfig:
     pillar_weights: tuple[float, float, float] = DEFAULT_PILLAR_WEIGHTS
     min_pillars: int = 2
     use_pipe_model: bool = False
+    # Folder of a panel that area_year_panel wrote; the index and pipe jobs then read no tenders.
+    panel: str | None = None
+    # Only these areas enter the panel and the index (all when None).
+    areas: tuple[str, ...] | None = None
     top_k: int = 10
     top_minimum: int = 10
     max_period_days: int = 365

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -135,6 +137,6 @@ def top_areas(sector: DataFrame, k: int = 10, minimum: int = 10) -> DataFrame:
     return ranked.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def select_areas(sector: DataFrame, names: list[str]) -> DataFrame:
-    """Keep contracts of the named buyer cities (names compare exactly)."""
-    return sector.where(F.col("buyer_city").isin(*names))
+def select_areas(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Keep sector contracts or panel rows of the named areas (names compare exactly)."""
+    return rows.where(F.col("settlement_name").isin(*names))

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from hydrotrust.config import DEFAULT, IndexConfig
 from hydrotrust.operators import audits
-from hydrotrust.plans.common import output_folder, scored_contracts, sector_table
+from hydrotrust.plans.common import output_folder, scored_contracts, unscored_sector_table
 from hydrotrust.plans.reference_sql import CURRENT_CTE, REVISIONS_CTE, SCORES_CTE, SECTOR_CTE, fold_sql, with_ctes
 from hydrotrust.functions.text import fold_text
+from hydrotrust.session import materialise
 from hydrotrust.sources.tenders import clean_tenders, current_contracts, load_current_contracts, read_tenders
 
 
@@ -42,7 +43,7 @@ def procedure_type_audit(spark: SparkSession, data_dir: str, config: IndexConfig
 
 def sector_match_audit(spark: SparkSession, data_dir: str, config: IndexConfig = DEFAULT) -> DataFrame:
     """Sector contracts per year by the combination of rules that selected them."""
-    return audits.sector_match_audit(sector_table(spark, data_dir, config))
+    return audits.sector_match_audit(unscored_sector_table(spark, data_dir, config))
 
 
 def bidder_area_concentration(spark: SparkSession, data_dir: str, config: IndexConfig = DEFAULT) -> DataFrame:
@@ -50,7 +51,7 @@ def bidder_area_concentration(spark: SparkSession, data_dir: str, config: IndexC
 
     A high index or top share flags a local market captured by one supplier.
     """
-    return audits.bidder_concentration(sector_table(spark, data_dir, config))
+    return audits.bidder_concentration(unscored_sector_table(spark, data_dir, config))
 
 
 def revision_flag_changes(spark: SparkSession, data_dir: str, config: IndexConfig = DEFAULT) -> DataFrame:
@@ -81,7 +82,7 @@ def buyer_supplier_concentration(spark: SparkSession, data_dir: str) -> DataFram
 def tender_data_quality(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Counts of every data quality check; failing contracts are written to a quarantine table."""
     raw = read_tenders(spark, data_dir)
-    current = current_contracts(raw)
+    current = materialise(current_contracts(raw), "current_contracts")
     root = output_folder(spark, "tender_quality", output)
     audits.quality_failures(current).write.mode("overwrite").parquet(f"{root}/quarantine")
     return audits.feed_quality(raw, current)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hydrotrust.config import DEFAULT, IndexConfig
 from hydrotrust.functions.text import WHITESPACE
-from hydrotrust.operators.classify import SECTOR_INPUTS, sector_contracts
+from hydrotrust.operators.classify import SECTOR_INPUTS, sector_contracts, select_areas
 from hydrotrust.operators.lookups import ppp_factors, survey_scores, validate_lookup
 from hydrotrust.operators.panel import attach_lookups, panel_aggregates
 from hydrotrust.operators.risk import score_contracts
@@ -36,6 +36,12 @@ def sector_table(spark: SparkSession, data_dir: str, config: IndexConfig = DEFAU
     return sector_contracts(scored_contracts(spark, data_dir, config, keep=SECTOR_INPUTS), codes, config)
 
 
+def unscored_sector_table(spark: SparkSession, data_dir: str, config: IndexConfig = DEFAULT) -> DataFrame:
+    """Sector contracts with match flags, classes and panel keys, for jobs that read no score."""
+    current = load_current_contracts(spark, data_dir).select("contract_id", *SECTOR_INPUTS)
+    return sector_contracts(current, read_table(spark, data_dir, "cpv_codes"), config)
+
+
 def _trimmed_names(lookup: DataFrame) -> DataFrame:
     """The lookup with area names as the panel has them: without outer white space or byte-order mark."""
     return lookup.withColumn("settlement_name", F.btrim("settlement_name", F.lit(WHITESPACE + BYTE_ORDER_MARK)))
@@ -60,8 +66,14 @@ def build_panel(spark: SparkSession, data_dir: str, sector: DataFrame, config: I
 
 
 def area_year_panel_table(spark: SparkSession, data_dir: str, config: IndexConfig = DEFAULT) -> DataFrame:
-    """The persisted panel the index jobs read: written once, lineage cut."""
-    return materialise(build_panel(spark, data_dir, sector_table(spark, data_dir, config), config), "area_year_panel")
+    """The persisted panel the index jobs read: the one that ``config.panel`` names, else built and written."""
+    if config.panel:
+        panel = spark.read.parquet(config.panel)
+        return panel if config.areas is None else select_areas(panel, config.areas)
+    sector = sector_table(spark, data_dir, config)
+    if config.areas is not None:
+        sector = select_areas(sector, config.areas)
+    return materialise(build_panel(spark, data_dir, sector, config), "area_year_panel")
 
 
 def index_panel(spark: SparkSession, data_dir: str, config: IndexConfig = DEFAULT) -> DataFrame:

@@ -9,7 +9,7 @@ from hydrotrust import schemas
 from hydrotrust.config import DEFAULT, IndexConfig
 from hydrotrust.operators.classify import add_folded_text, sector_code_levels as code_levels
 from hydrotrust.operators.risk import SCORE_COLUMNS, score_contracts_approx
-from hydrotrust.plans.common import output_folder, scored_contracts, sector_table
+from hydrotrust.plans.common import output_folder, scored_contracts, sector_table, unscored_sector_table
 from hydrotrust.sources.tables import read_table
 from hydrotrust.sources.tenders import load_current_contracts
 from hydrotrust.plans.reference_sql import CURRENT_CTE, SCORES_CTE, SECTOR_CTE, fold_sql, with_ctes
@@ -60,7 +60,7 @@ def sector_contracts(spark: SparkSession, data_dir: str, config: IndexConfig = D
 
 def contract_pillar_classes(spark: SparkSession, data_dir: str, config: IndexConfig = DEFAULT) -> DataFrame:
     """Investment, operations, interactions and pipe class of each sector contract."""
-    return sector_table(spark, data_dir, config).select(
+    return unscored_sector_table(spark, data_dir, config).select(
         "contract_id", "inv_contract", "op_contract", "inter_contract", "pipe_contract"
     )
 

@@ -55,7 +55,7 @@ def top_areas_yearly_index(spark: SparkSession, data_dir: str, config: IndexConf
     restricted.  The top list holds at most ``top_k`` cities, so it is
     broadcast into a semi-join.
     """
-    sector = sector_table(spark, data_dir, config)
+    sector = materialise(sector_table(spark, data_dir, config), "sector_contracts")
     top = top_areas(sector, config.top_k, config.top_minimum).select("buyer_city")
     restricted = sector.join(F.broadcast(top), sector["buyer_city"].eqNullSafe(top["buyer_city"]), "left_semi")
     panel = build_panel(spark, data_dir, restricted, config)
