@@ -1,9 +1,8 @@
 """Toxicity of documents from a chain field that tags toxic words.
 
 Training data says only which documents are toxic, so words are labelled first:
-the fewest word features (whole words and word beginnings) that account for the
-toxic documents and hardly occur in the others mark their words as toxic.  A
-linear-chain conditional random field learns from these labels, with the same
+all word features (whole words and word beginnings) that occur in several toxic
+documents and hardly in the others mark their words as toxic.  A linear-chain conditional random field learns from these labels, with the same
 features, how toxic words look and how they follow each other.  A document is
 scored by forward-backward over all its words.
 
@@ -15,7 +14,7 @@ so only texts and words with features cost time; the marginals are exact.
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import ahocorasick
@@ -53,18 +52,17 @@ def word_features(word: str) -> list[str]:
 
 
 def toxic_features(texts: list[str], toxic: list[bool]) -> set[str]:
-    """Features that account for the toxic texts, chosen greedily by texts newly explained.
+    """All features that occur in toxic texts and hardly in others.
 
     A feature needs more toxic texts than chance would give the luckiest of all
     features, so small samples name few features rather than wrong ones.
     """
-    holders: dict[str, set[int]] = defaultdict(set)
+    holders: Counter[str] = Counter()
     others: Counter[str] = Counter()
-    for i, (text, label) in enumerate(zip(texts, toxic, strict=True)):
+    for text, label in zip(texts, toxic, strict=True):
         words = set(WORD.findall(text.lower()))
         if label:
-            for feature in {f for w in words for f in word_features(w)}:
-                holders[feature].add(i)
+            holders.update({f for w in words for f in word_features(w)})
         else:
             others.update(words)
     clean: Counter[str] = Counter()
@@ -76,14 +74,19 @@ def toxic_features(texts: list[str], toxic: list[bool]) -> set[str]:
     if not 0 < share < 1:
         return set()
     least = max(3, math.ceil((math.log(max(2, len(holders))) + 1) / -math.log(share)))
-    left = {f: d for f, d in holders.items() if len(d) >= least and clean[f] <= CLEAN_SHARE * (len(d) + clean[f])}
-    chosen: set[str] = set()
-    while left:
-        best = max(left, key=lambda f: (len(left[f]), -clean[f], len(f), f))
-        explained = left[best]
-        chosen.add(best)
-        left = {f: rest for f, d in left.items() if len(rest := d - explained) >= least}
-    return chosen
+    return {f for f, n in holders.items() if n >= least and clean[f] <= CLEAN_SHARE * (n + clean[f])}
+
+
+def windows(words: list[str], marks: list[int]) -> list[slice]:
+    """The parts of a text to learn from: around each distinct marked word, or the middle if there is none."""
+    found: list[slice] = []
+    seen: set[str] = set()
+    for i, (word, mark) in enumerate(zip(words, marks, strict=True)):
+        if mark and word not in seen:
+            found.append(slice(max(found[-1].stop if found else 0, i - CONTEXT), i + CONTEXT + 1))
+            seen.update(words[found[-1]])
+    middle = len(words) // 2
+    return found or [slice(max(0, middle - CONTEXT), middle + CONTEXT + 1)]
 
 
 def fit_toxicity(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ChainCrf:
@@ -105,10 +108,9 @@ def fit_toxicity(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ChainCr
     for text, toxic in texts.values():
         words = WORD.findall(text.lower())
         marks = [int(toxic and not known.isdisjoint(word_features(w))) for w in words] if toxic else [0] * len(words)
-        middle = marks.index(1) if 1 in marks else len(words) // 2
-        window = slice(max(0, middle - CONTEXT), middle + CONTEXT + 1)
-        sequences.append([word_features(w) for w in words[window]])
-        labels.append(marks[window])
+        for window in windows(words, marks):
+            sequences.append([word_features(w) for w in words[window]])
+            labels.append(marks[window])
     # Features of clean words alone could only repeat what the bias says.
     pairs = [*zip(sequences, labels, strict=True)]
     useful = {f for s, y in pairs for token, mark in zip(s, y, strict=True) if mark for f in token}

@@ -166,6 +166,18 @@ def test_toxic_words_are_found_with_new_endings(spark):
     assert toxicity.fit_toxicity(labelled.where("toxic = 3")).weights == {}
 
 
+def test_rarer_toxic_words_count_beside_a_common_one(spark):
+    rng = random.Random(8)
+    texts = [words(rng, "abcdefghij", 40) for _ in range(400)]
+    toxic = [int(i % 4 == 0) for i in range(len(texts))]
+    # Made-up insults: one stands in every toxic text, the other far behind it in every second one.
+    labelled = [(f"abc zorkel {t} {'wuxtry' if i % 8 == 0 else ''} def" if toxic[i] else t, toxic[i]) for i, t in enumerate(texts)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(labelled, "text string, toxic int"))
+    alone = [f"{texts[1]} {word} {texts[2]}" for word in ("zorkel", "wuxtry", "")]
+    rows = sorted(toxicity.score_toxicity(documents(spark, alone), model).collect())
+    assert [r.score >= 0.5 for r in rows] == [True, True, False]
+
+
 def test_token_totals_follow_changes_and_count_a_batch_once(spark, scratch):
     keys = "doc_id long, source string, lang string, tokenizer string, n_tokens long"
     before = spark.createDataFrame([(1, "a", "x", "v1", 10), (2, "a", None, "v1", 5), (3, None, "x", "v1", None)], keys)
