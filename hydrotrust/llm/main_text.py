@@ -32,6 +32,8 @@ LAYOUTS = 6
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 SILENT = set("script style noscript template head title iframe svg object".split())
+#: Elements that can stand in a head; any other one ends it, as its end tag may be left out.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 INLINE = set(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
@@ -94,7 +96,13 @@ class BlockReader(HTMLParser):
             if last == tag:
                 break
 
+    def in_head(self) -> bool:
+        """Whether the page's head is the innermost open element."""
+        return bool(self.open) and self.open[-1][0] == "head"
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if (self.in_head() and tag not in IN_HEAD) or (tag == "body" and any(t == "head" for t, _ in self.open)):
+            self.leave("head")
         if tag not in INLINE:
             self.end_block()
             last = next((t for t, _ in reversed(self.open) if t not in INLINE), "")
@@ -122,6 +130,8 @@ class BlockReader(HTMLParser):
             self.leave(tag)
 
     def handle_data(self, data: str) -> None:
+        if self.in_head() and data.strip():
+            self.leave("head")
         if not self.silent:
             self.parts.append(data)
             self.linked += len(data) * (self.links > 0)

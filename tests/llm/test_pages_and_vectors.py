@@ -40,6 +40,12 @@ def test_main_text_of_known_and_new_layouts(spark):
     assert rows[0] == rows[1] == rows[2] == ""
 
 
+def test_a_head_ends_without_its_end_tag():
+    head = "<html><head><meta charset=utf-8><title>T</title><noscript><img src=x>N</noscript><style>p {}</style>\n"
+    for start in ("<body>", "</head><body>", "", "<div>", "<a href=x>"):
+        assert [b.text for b in main_text.read_blocks(f"{head}{start}First.<p>Second.")] == ["First.", "Second."]
+
+
 def test_top_products_match_all_products(spark, monkeypatch):
     monkeypatch.setattr(top_products, "BLOCK", 60)
     rng = random.Random(7)
