@@ -317,10 +317,13 @@ def ngram_components(documents: DataFrame, words: int = 5, percent: int = 80) ->
     Documents are linked if their sets of ``words``-grams have a Jaccard similarity
     of at least ``percent`` / 100.  ``component_id`` is the smallest ``doc_id`` that a
     document reaches by links, its own included.  Null and empty texts have no
-    n-gram and no link.  Ids must be unique and not null; other columns are ignored.
+    n-gram and no link.  Rows with a null ``doc_id`` take no part in the links and have
+    a null ``component_id``.  Other ids must be unique; other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    sized = materialise(sized_documents(texts, words), "sized_documents")
+    all_sized = materialise(sized_documents(texts, words), "sized_documents")
+    nameless = all_sized.where("doc_id is null").select("doc_id", "n_shingles", F.lit(None).cast("long").alias("component_id"))
+    sized, texts = all_sized.where("doc_id is not null"), texts.where("doc_id is not null")
     groups = materialise(candidate_groups(document_signatures(texts, words, percent)), "candidate_groups")
 
     # Equal sets are one from here on: the one with the smallest id stands for them.
@@ -345,4 +348,4 @@ def ngram_components(documents: DataFrame, words: int = 5, percent: int = 80) ->
     member = members.withColumnRenamed("doc_id", "set_id")
     named = named.join(member, ["root", "sum_a", "sum_b", "n_shingles"], "left")
     named = named.join(classes.select(F.col("node").alias("set_id"), F.col("root").alias("class")), "set_id", "left")
-    return named.select("doc_id", "n_shingles", F.coalesce("class", "set_id", "doc_id").alias("component_id"))
+    return named.select("doc_id", "n_shingles", F.coalesce("class", "set_id", "doc_id").alias("component_id")).union(nameless)

@@ -59,6 +59,12 @@ def test_ngram_components_match_all_pairs(spark, size, percent):
     assert sorted(map(tuple, found.collect())) == components(texts, size, percent)
 
 
+def test_rows_without_id_have_no_component(spark):
+    rows = [(None, "a b c d"), (3, "a b c d"), (None, "a b c d"), (2, "a b c d"), (None, None)]
+    found = ngram_join.ngram_components(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
+    assert sorted(map(tuple, found), key=str) == [(2, 2, 2), (3, 2, 2), (None, 0, None), (None, 2, None), (None, 2, None)]
+
+
 def test_sketches_never_overstate_a_difference():
     rng = np.random.default_rng(5)
     for size_a, size_b in [(1, 1), (60, 70), (500, 520), (500, 3000), (0, 9)]:
