@@ -50,8 +50,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return _judge(docs, toxicity.score_toxicity, model, "score < 0.5")
 
 
+def _identified(docs: DataFrame) -> DataFrame:
+    """The same rows; those without a ``doc_id`` get a hash of their text for one, so that joins keep them."""
+    return docs.withColumn("doc_id", F.coalesce("doc_id", F.xxhash64("text")))
+
+
+def _one_for_each_id(docs: DataFrame) -> DataFrame:
+    """One row for each ``doc_id``: of a document delivered several times the last one in the order of its columns."""
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return docs
+    others = [c for c in docs.columns if c != "doc_id"]
+    rows = docs.groupBy("doc_id").agg(F.max(F.struct(*others)).alias("row"))
+    return materialise(rows.select("doc_id", "row.*").select(*docs.columns), "single_documents")
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group linked by a similarity of 0.8 of their five-word sequences."""
+    docs = _one_for_each_id(_identified(docs))
     groups = ngram_join.ngram_components(docs, words=5, percent=80)
     first = groups.where("component_id = doc_id").select("doc_id")
     return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
@@ -59,6 +74,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Takes documents from each source up to its share of one and a half times all words, repeating some."""
+    docs = _identified(docs)
     return mixing.mixed_documents(docs, mixing.mix_sources(docs))
 
 
