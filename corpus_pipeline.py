@@ -73,9 +73,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes documents from each source up to its share of one and a half times all words, repeating some."""
+    """Takes whole documents from each source up to its share of one and a half times all words, repeating some."""
     docs = _identified(docs)
-    return mixing.mixed_documents(docs, mixing.mix_sources(docs))
+    return mixing.mixed_documents(docs, mixing.mix_sources(docs, whole=True))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -112,12 +112,14 @@ def mix_sources(
     share: float = 1.5,
     most_repeats: int = 2,
     seed: int = 0,
+    whole: bool = False,
 ) -> DataFrame:
     """How many words the mix takes from each document.
 
     Returns ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` (of the
     source) and ``taken`` (repeats counted) for every row.  At most one document
-    of a source is taken in part, so that the source's words match its target.
+    of a source is taken in part, so that the source's words match its target; with
+    ``whole`` it is taken whole or not at all, whichever is nearer to the target.
     Null texts have no words; null sources form a source of their own; the same
     input and seed give the same mix.
     """
@@ -125,7 +127,8 @@ def mix_sources(
     targets = materialise(source_targets(sized, weights, share, most_repeats), "source_targets")
     cuts = materialise(source_cuts(sized, targets), "source_cuts")
     part = F.when(F.col("key") < F.col("cut_key"), F.col("size"))
-    part = part.when(F.col("key") == F.col("cut_key"), F.expr("size * cut_words div cut_size")).otherwise(0)
+    cut = "if(2 * cut_words >= cut_size, size, 0)" if whole else "size * cut_words div cut_size"
+    part = part.when(F.col("key") == F.col("cut_key"), F.expr(cut)).otherwise(0)
     rows = sized.withColumn("source_key", _source_key()).join(cuts, "source_key")
     taken = (F.col("turns") * F.col("size") + part).alias("taken")
     return rows.select("doc_id", "source", "size", "source_size", "target", taken)

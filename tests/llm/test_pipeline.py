@@ -17,3 +17,12 @@ def test_repeated_rows_count_once_and_rows_without_id_stay(spark):
 def test_rows_without_id_reach_the_mix(spark):
     docs = spark.createDataFrame([(1, "a", "b c"), (None, "a", "d e"), (None, "a", "f g")], "doc_id long, source string, text string")
     assert {r.text for r in corpus_pipeline.mix_sources(spark, docs, "").collect()} >= {"b c", "d e", "f g"}
+
+
+def test_the_mix_has_whole_documents_only(spark):
+    texts = [f"{name} " * size for name, size in zip("abcdefgh", (90, 7, 31, 64, 5, 48, 77, 20), strict=True)]
+    docs = spark.createDataFrame([(i, "ab"[i % 2], t) for i, t in enumerate(texts)], "doc_id long, source string, text string")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    assert {r.text for r in mixed} <= set(texts)
+    words = sum(len(t.split()) for t in texts)
+    assert abs(sum(len(r.text.split()) for r in mixed) - 1.5 * words) <= 90  # half the longest document for each source
