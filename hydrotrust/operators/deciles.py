@@ -1,19 +1,22 @@
-"""Equal-count buckets (``ntile``) over a whole table without a single-task sort.
-
-``ntile`` over an unpartitioned window sorts every row in one task.  The periods
-we bucket have few distinct values (at most 366 days), which allows an exact
-plan that never ranks most rows:
-
-1. Count rows per distinct value.  This aggregate is tiny and its size is
-   bounded by the number of distinct values, so it may reach the driver.
-2. A value whose rank range lies inside one bucket gets that bucket from a
-   literal map: a projection, no shuffle.
-3. Only values that straddle a bucket boundary need ranks within the value,
-   ordered by the tie-break id.  Their rows are cut into id ranges (cells) from
-   approximate id quantiles; the per-cell counts place every cell, and only the
-   cells that straddle a boundary are ranked with a window partitioned by
-   ``(value, cell)``.  A value holding a third of all rows is therefore split
-   over many tasks instead of landing in one.
+"""Equal-count buckets (``ntile``) over a whole table without ranking its rows.
+
+``ntile`` over an unpartitioned window sorts every row in one task.  Buckets of
+rows ordered by ``(value, id)`` are fully described by the first row of each
+one, at most ``n`` pairs per column.  Those pairs are exact order statistics,
+found by narrowing the range that holds them:
+
+1. One aggregate gives each column's row count and its range of values and ids.
+2. The range around a wanted rank is cut into equal cells, the rows per cell are
+   counted, and the cell that holds the rank becomes the next range.  First the
+   value is found like this, then the id among the rows with that value.  Every
+   pass is a count with map-side combining that serves all columns and ranks at
+   once and returns a few thousand rows at most, whatever the table's size.
+3. A row's bucket is the number of first rows that are not after it: a
+   projection.  No row is shuffled, and one value holding a third of all rows
+   costs nothing extra.
+
+The pairs can be stored and applied to rows that were not ranked themselves,
+so that scores of later or older records follow the same bands.
 
 Buckets follow SQL ``ntile``: sizes differ by at most one, larger buckets first,
 rows ordered by value and then id; NULL values get no bucket.
@@ -21,301 +24,169 @@ rows ordered by value and then id; NULL values get no bucket.
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Limits that keep driver-side metadata bounded.
-MAX_DISTINCT_VALUES = 100_000
-DEFAULT_ROWS_PER_CELL = 2_000_000
-MAX_CELLS_PER_VALUE = 4096
-
-
-@dataclass(frozen=True)
-class _Layout:
-    total: int
-    n: int
-
-    @property
-    def q(self) -> int:
-        return self.total // self.n
-
-    @property
-    def m(self) -> int:
-        return self.total % self.n
-
-    def bucket(self, rank: int) -> int:
-        """Bucket of a 1-based rank."""
-        q, m = self.q, self.m
-        big = m * (q + 1)
-        if rank <= big:
-            return (rank - 1) // (q + 1) + 1
-        return m + (rank - 1 - big) // q + 1
-
-    def bucket_col(self, rank: Column) -> Column:
-        q, m = self.q, self.m
-        big = m * (q + 1)
-        first = F.floor((rank - 1) / F.lit(q + 1)) + 1
-        if q == 0:
-            return first.cast("int")
-        rest = F.lit(m) + F.floor((rank - 1 - F.lit(big)) / F.lit(q)) + 1
-        return F.when(rank <= F.lit(big), first).otherwise(rest).cast("int")
-
-
-def _sql_literal(value) -> str:
-    if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    if isinstance(value, bool) or not isinstance(value, int):
-        raise TypeError(f"unsupported map key {value!r}")
-    return f"{value}L"
-
-
-def _literal_map(pairs: dict) -> Column | None:
-    """A literal ``map<key, bigint>``, built in one SQL expression.
-
-    Building it from one ``lit`` per entry costs a round trip per entry;
-    maps here hold up to a few thousand entries.
+#: First ``(value, id)`` of each bucket, in order, per column.
+Bounds = dict[str, list[tuple[int, int]]]
+
+# A range is cut into at most 2**CELL_BITS + 1 cells per pass.
+CELL_BITS = 12
+
+BANDS_DDL = "measure string, bucket int, first_value bigint, first_id bigint"
+
+
+def bucket_starts(total: int, n: int) -> list[int]:
+    """1-based rank of the first row of every bucket that has rows."""
+    size, larger = divmod(total, n)
+    return [j * size + min(j, larger) + 1 for j in range(min(n, total))]
+
+
+@dataclass
+class _Search:
+    """The row with rank ``rank`` among the rows of ``column`` whose value, or id, is within a range."""
+
+    column: str
+    rank: int
+    low: int
+    high: int
+    value: int | None = None  # set once the value is known and its rows' ids are searched
+    shift: int = field(default=0, compare=False)
+
+    def cell_range(self, cell: int) -> tuple[int, int]:
+        first = cell << self.shift
+        return max(self.low, first), min(self.high, first + (1 << self.shift) - 1)
+
+
+def _narrow(df: DataFrame, searches: list[_Search], id_col: str, cell_bits: int) -> None:
+    """Find the value, or the id, of every search, one counting pass per ``cell_bits`` bits of its range."""
+    while open_searches := [s for s in searches if s.low < s.high]:
+        # Ranges of one column are the same or disjoint, so a row belongs to one of them at most.
+        ranges: dict[tuple, int] = {}
+        cells: dict[str, list[str]] = {}
+        for s in open_searches:
+            s.shift = max(0, (s.high - s.low).bit_length() - cell_bits)
+            key = (s.column, s.value, s.low, s.high)
+            if key not in ranges:
+                ranges[key] = len(ranges)
+                searched = f"`{s.column}`" if s.value is None else f"`{id_col}`"
+                within = f"{searched} BETWEEN {s.low}L AND {s.high}L"
+                if s.value is not None:
+                    within += f" AND `{s.column}` = {s.value}L"
+                cell = f"shiftright(CAST({searched} AS BIGINT), {s.shift})"
+                cells.setdefault(s.column, []).append(
+                    f"WHEN {within} THEN named_struct('part', {ranges[key]}, 'cell', {cell})"
+                )
+        found = F.expr("array(" + ", ".join(f"CASE {' '.join(whens)} END" for whens in cells.values()) + ")")
+        counts: dict[int, list[tuple[int, int]]] = {}
+        rows = df.select(F.explode(found).alias("at")).where("at IS NOT NULL").groupBy("at.part", "at.cell").count()
+        for part, cell, rows_in_cell in rows.collect():
+            counts.setdefault(part, []).append((cell, rows_in_cell))
+        ordered = {part: sorted(found_cells) for part, found_cells in counts.items()}
+        for s in open_searches:
+            for cell, rows_in_cell in ordered[ranges[s.column, s.value, s.low, s.high]]:
+                if s.rank <= rows_in_cell:
+                    s.low, s.high = s.cell_range(cell)
+                    break
+                s.rank -= rows_in_cell
+
+
+def _value_searches(df: DataFrame, columns: Sequence[str], id_col: str, n: int, cell_bits: int):
+    """Searches for the first row of every bucket, their values found, and each column's range of ids."""
+    aggs = []
+    for i, c in enumerate(columns):
+        key = F.when(F.col(c).isNotNull(), F.col(id_col))
+        aggs += [F.count(c).alias(f"n{i}"), F.min(c).alias(f"low{i}"), F.max(c).alias(f"high{i}"),
+                 F.min(key).alias(f"first{i}"), F.max(key).alias(f"last{i}")]
+    row = df.agg(*aggs).collect()[0]
+    searches = [
+        _Search(c, rank, int(row[f"low{i}"]), int(row[f"high{i}"]))
+        for i, c in enumerate(columns) for rank in bucket_starts(row[f"n{i}"], n)
+    ]
+    _narrow(df, searches, id_col, cell_bits)
+    return searches, {c: (row[f"first{i}"], row[f"last{i}"]) for i, c in enumerate(columns)}
+
+
+def bucket_bounds(
+    df: DataFrame, columns: Sequence[str], id_col: str, n: int = 10, cell_bits: int = CELL_BITS
+) -> Bounds:
+    """The first ``(value, id)`` of every bucket of each integer column, exactly.
+
+    ``df`` is scanned a few times, so pass a written table.  ``id_col`` is an
+    integer that differs between rows.  A column without values has no bounds.
     """
-    if not pairs:
-        return None
-    items = sorted(pairs.items())
-    keys = ", ".join(_sql_literal(k) for k, _ in items)
-    values = ", ".join(f"{int(v)}L" for _, v in items)
-    return F.expr(f"map_from_arrays(array({keys}), array({values}))")
-
-
-def value_counts(df: DataFrame, value_col: str) -> list[tuple[object, int]]:
-    """Sorted ``(value, rows)`` of the non-NULL values; refuses unbounded cardinality."""
-    rows = (
-        df.where(F.col(value_col).isNotNull())
-        .groupBy(value_col)
-        .count()
-        .limit(MAX_DISTINCT_VALUES + 1)
-        .collect()
-    )
-    if len(rows) > MAX_DISTINCT_VALUES:
-        raise ValueError(f"{value_col} has more than {MAX_DISTINCT_VALUES} distinct values")
-    return sorted((r[0], int(r[1])) for r in rows)
-
-
-def value_counts_of(df: DataFrame, value_cols: list[str]) -> dict[str, list[tuple[object, int]]]:
-    """:func:`value_counts` of several columns in one aggregate job."""
-    stacked = df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("col"), F.col(c).cast("long").alias("value")) for c in value_cols])
-        ).alias("s")
-    ).select("s.*")
-    rows = (
-        stacked.where(F.col("value").isNotNull())
-        .groupBy("col", "value")
-        .count()
-        .limit(MAX_DISTINCT_VALUES * len(value_cols) + 1)
-        .collect()
-    )
-    if len(rows) > MAX_DISTINCT_VALUES * len(value_cols):
-        raise ValueError(f"{value_cols} have more than {MAX_DISTINCT_VALUES} distinct values each")
-    out: dict[str, list[tuple[object, int]]] = {c: [] for c in value_cols}
-    for col, value, cnt in rows:
-        out[col].append((int(value), int(cnt)))
-    return {c: sorted(v) for c, v in out.items()}
-
-
-@dataclass(frozen=True)
-class _Split:
-    """Where each value of one column falls: a fixed bucket, or straddling boundaries."""
-
-    value_col: str
-    out_col: str
-    layout: _Layout
-    fixed: dict
-    straddling: dict  # value -> (rows before it, its rows)
-
-    def value_bucket(self) -> Column:
-        fixed_map = _literal_map(self.fixed)
-        value = F.col(self.value_col)
-        bucket = F.try_element_at(fixed_map, value) if fixed_map is not None else F.lit(None)
-        return F.when(value.isNotNull(), bucket).cast("int")
-
-    def is_straddling(self) -> Column:
-        if not self.straddling:
-            return F.lit(False)
-        return F.coalesce(F.col(self.value_col).isin(*self.straddling.keys()), F.lit(False))
-
-
-def _split(value_col: str, out_col: str, counts: list[tuple[object, int]], n: int) -> _Split | None:
-    total = sum(c for _, c in counts)
-    if total == 0:
-        return None
-    layout = _Layout(total, n)
-    fixed: dict = {}
-    straddling: dict = {}
-    offset = 0
-    for value, cnt in counts:
-        if layout.bucket(offset + 1) == layout.bucket(offset + cnt):
-            fixed[value] = layout.bucket(offset + 1)
-        else:
-            straddling[value] = (offset, cnt)
-        offset += cnt
-    return _Split(value_col, out_col, layout, fixed, straddling)
-
-
-def add_ntiles(
-    df: DataFrame,
-    specs: list[tuple[str, str]],
-    id_col: str,
-    n: int = 10,
-    rows_per_cell: int = DEFAULT_ROWS_PER_CELL,
-    counts: dict[str, list[tuple[object, int]]] | None = None,
-) -> DataFrame:
-    """Add exact ``ntile(n)`` columns for several ``(value_col, out_col)`` pairs.
-
-    Each output orders non-NULL values by (value, id).  The table is split
-    once: rows whose values sit inside one bucket for every column take their
-    buckets from literal maps; the remaining rows (values that straddle a
-    boundary in some column) are ranked.  ``df`` is scanned a few times, so
-    pass a materialised table; ``id_col`` must be unique and non-NULL.
+    searches, ids = _value_searches(df, columns, id_col, n, cell_bits)
+    for s in searches:
+        s.value = s.low
+    # Ranks so far count from the first row with the value that was found.
+    for s in searches:
+        s.low, s.high = ids[s.column]
+    _narrow(df, searches, id_col, cell_bits)
+    return {c: [(s.value, s.low) for s in searches if s.column == c] for c in columns}
+
+
+def approx_bucket_bounds(
+    df: DataFrame, columns: Sequence[str], id_col: str, n: int = 10, accuracy: int = 10_000,
+    cell_bits: int = CELL_BITS,
+) -> Bounds:
+    """As :func:`bucket_bounds`, with the ids from one ``percentile_approx`` sketch per value.
+
+    The values are exact, so a row can only land in a neighbouring bucket if its
+    rank lies within ``rows / accuracy`` of a boundary.
     """
-    if counts is None:
-        counts = value_counts_of(df, [v for v, _ in specs])
-    splits = {out: _split(v, out, counts[v], n) for v, out in specs}
-    settled_cols = {
-        out: (sp.value_bucket() if sp is not None else F.lit(None).cast("int")) for out, sp in splits.items()
-    }
-    hot_splits = [sp for sp in splits.values() if sp is not None and sp.straddling]
-    if not hot_splits:
-        return df.withColumns(settled_cols)
-    any_hot = hot_splits[0].is_straddling()
-    for sp in hot_splits[1:]:
-        any_hot = any_hot | sp.is_straddling()
-    settled = df.where(~any_hot).withColumns(settled_cols)
-    hot = df.where(any_hot)
-    for out, sp in splits.items():
-        if sp is not None and sp.straddling:
-            hot = _rank_straddling(hot, sp, id_col, rows_per_cell)
-        else:
-            hot = hot.withColumn(out, settled_cols[out])
-    return settled.unionByName(hot)
+    searches, _ = _value_searches(df, columns, id_col, n, cell_bits)
+    if not searches:
+        return {c: [] for c in columns}
+    wanted = sorted({(s.column, s.low) for s in searches})
+    same = {key: F.when(F.col(key[0]) == F.lit(key[1]), F.col(id_col)) for key in wanted}
+    rows = df.agg(*[F.count(same[key]).alias(f"n{i}") for i, key in enumerate(wanted)]).collect()[0]
+    count = {key: rows[f"n{i}"] for i, key in enumerate(wanted)}
+    shares = {key: [s.rank / count[key] for s in searches if (s.column, s.low) == key] for key in wanted}
+    cuts = df.agg(
+        *[F.percentile_approx(same[key], shares[key], accuracy).alias(f"c{i}") for i, key in enumerate(wanted)]
+    ).collect()[0]
+    bounds: Bounds = {c: [] for c in columns}
+    for i, (column, value) in enumerate(wanted):
+        bounds[column] += [(value, cut) for cut in cuts[f"c{i}"]]
+    return bounds
+
+
+def bucket_of(value: Column, key: Column, bounds: Sequence[tuple[int, int]]) -> Column:
+    """The last bucket whose first row is not after ``(value, key)``; the first one if there is none.
+
+    For the rows that the bounds were found on this is their ``ntile``.
+    """
+    bucket = F.lit(1)
+    for first_value, first_id in bounds[1:]:
+        after = (value > first_value) | ((value == first_value) & (key >= F.lit(first_id)))
+        bucket = bucket + after.cast("int")
+    return F.when(value.isNotNull(), bucket).cast("int")
+
+
+def add_buckets(df: DataFrame, names: Mapping[str, str], id_col: str, bounds: Bounds) -> DataFrame:
+    """Add a bucket column for each entry ``value column: new column`` of ``names``: a projection."""
+    return df.withColumns({out: bucket_of(F.col(c), F.col(id_col), bounds[c]) for c, out in names.items()})
 
 
 def add_ntile(
-    df: DataFrame,
-    value_col: str,
-    id_col: str,
-    out_col: str,
-    n: int = 10,
-    rows_per_cell: int = DEFAULT_ROWS_PER_CELL,
-    counts: list[tuple[object, int]] | None = None,
+    df: DataFrame, value_col: str, id_col: str, out_col: str, n: int = 10, cell_bits: int = CELL_BITS
 ) -> DataFrame:
     """Add ``out_col`` = exact ``ntile(n)`` over non-NULL ``value_col`` ordered by (value, id)."""
-    known = None if counts is None else {value_col: counts}
-    return add_ntiles(df, [(value_col, out_col)], id_col, n, rows_per_cell, known)
+    return add_buckets(df, {value_col: out_col}, id_col, bucket_bounds(df, [value_col], id_col, n, cell_bits))
 
 
-def _rank_straddling(hot: DataFrame, sp: _Split, id_col: str, rows_per_cell: int) -> DataFrame:
-    """Add ``sp.out_col`` to rows of which some straddle bucket boundaries of ``sp``.
+def bands_table(spark: SparkSession, bounds: Bounds) -> DataFrame:
+    """The bounds as rows, to be stored for records that are scored later."""
+    rows = [(c, j, *first) for c, firsts in bounds.items() for j, first in enumerate(firsts, 1)]
+    return spark.createDataFrame(rows, BANDS_DDL)
 
-    Straddling rows are cut into id ranges (cells); a cell inside one bucket
-    takes it from a literal map and only cells that contain a boundary are
-    numbered with a window partitioned by (value, cell).
-    """
-    in_straddle = sp.is_straddling()
-    hot_rows = sum(cnt for _, cnt in sp.straddling.values())
-    cells = max(1, min(MAX_CELLS_PER_VALUE, math.ceil(hot_rows / max(1, rows_per_cell))))
-    cell_col = f"__{sp.out_col}_cell"
-    if cells == 1:
-        with_cell = hot.withColumn(cell_col, F.lit(0.0))
-        cell_counts = [(v, 0.0, cnt) for v, (_, cnt) in sp.straddling.items()]
-    else:
-        probs = [i / cells for i in range(1, cells)]
-        bounds = sorted(set(hot.where(in_straddle).approxQuantile(id_col, probs, 1.0 / (4 * cells))))
-        splits = [-math.inf, *[float(b) for b in bounds], math.inf]
-        id_double = f"__{sp.out_col}_id"
-        with_cell = (
-            Bucketizer(splits=splits, inputCol=id_double, outputCol=cell_col)
-            .transform(hot.withColumn(id_double, F.col(id_col).cast("double")))
-            .drop(id_double)
-        )
-        cell_counts = [
-            tuple(r) for r in with_cell.where(in_straddle).groupBy(sp.value_col, cell_col).count().collect()
-        ]
-
-    per_value: dict = {}
-    for v, cell, cnt in cell_counts:
-        per_value.setdefault(v, []).append((cell, int(cnt)))
-    fixed_cells: dict = {}
-    ranked_cells: dict = {}
-    for v, parts in per_value.items():
-        start = sp.straddling[v][0]
-        for cell, cnt in sorted(parts):
-            key = f"{v}|{int(cell)}"
-            if sp.layout.bucket(start + 1) == sp.layout.bucket(start + cnt):
-                fixed_cells[key] = sp.layout.bucket(start + 1)
-            else:
-                ranked_cells[key] = start
-            start += cnt
-
-    cell_key = F.concat_ws("|", F.col(sp.value_col).cast("string"), F.col(cell_col).cast("int").cast("string"))
-    bucket = sp.value_bucket()
-    if fixed_cells:
-        bucket = F.when(in_straddle, F.try_element_at(_literal_map(fixed_cells), cell_key).cast("int")).otherwise(bucket)
-    if ranked_cells:
-        is_ranked = in_straddle & cell_key.isin(*ranked_cells.keys())
-        window = Window.partitionBy(sp.value_col, cell_col).orderBy(F.col(id_col))
-        rank = F.try_element_at(_literal_map(ranked_cells), cell_key) + F.row_number().over(window)
-        bucket = F.when(is_ranked, sp.layout.bucket_col(rank)).otherwise(bucket)
-    return with_cell.withColumn(sp.out_col, bucket).drop(cell_col)
-
-
-def add_approx_ntile(
-    df: DataFrame,
-    value_col: str,
-    id_col: str,
-    out_col: str,
-    n: int = 10,
-    accuracy: int = 10_000,
-    counts: list[tuple[object, int]] | None = None,
-) -> DataFrame:
-    """``ntile(n)`` with approximate tie splitting and no window at all.
-
-    Per-value counts are exact (they are tiny), so a value inside one bucket
-    gets it exactly.  Where one value spans bucket boundaries, the split
-    between its rows comes from ``percentile_approx`` of the id within that
-    value, one sketch per straddling value in a single aggregate.  A row can
-    only land in a neighbouring bucket if its rank lies within
-    ``rows / accuracy`` of a boundary.
-    """
-    if counts is None:
-        counts = value_counts(df, value_col)
-    total = sum(c for _, c in counts)
-    if total == 0:
-        return df.withColumn(out_col, F.lit(None).cast("int"))
-    layout = _Layout(total, n)
-    fixed: dict = {}
-    straddling: dict = {}
-    offset = 0
-    for value, cnt in counts:
-        first, last = layout.bucket(offset + 1), layout.bucket(offset + cnt)
-        if first == last:
-            fixed[value] = first
-        else:
-            # Ranks (within the value) after which the bucket changes.
-            cuts = [r - offset for r in range(offset + 1, offset + cnt) if layout.bucket(r) != layout.bucket(r + 1)]
-            straddling[value] = (first, [c / cnt for c in cuts])
-        offset += cnt
-
-    value = F.col(value_col)
-    bucket = F.try_element_at(_literal_map(fixed), value) if fixed else F.lit(None).cast("long")
-    if straddling:
-        aggs = [
-            F.percentile_approx(F.when(value == F.lit(v), F.col(id_col)), list(fractions), accuracy).alias(f"v{i}")
-            for i, (v, (_, fractions)) in enumerate(straddling.items())
-        ]
-        cutoffs = df.where(value.isin(*straddling.keys())).agg(*aggs).collect()[0]
-        for i, (v, (first, _)) in enumerate(straddling.items()):
-            ids = F.array(*[F.lit(x) for x in cutoffs[f"v{i}"]])
-            above = F.size(F.filter(ids, lambda c: c < F.col(id_col)))
-            bucket = F.when(value == F.lit(v), F.lit(first) + above).otherwise(bucket)
-    return df.withColumn(out_col, F.when(value.isNotNull(), bucket).cast("int"))
+
+def read_bands(bands: DataFrame, columns: Sequence[str]) -> Bounds:
+    """The bounds that :func:`bands_table` stored, one row per bucket of a column."""
+    found: Bounds = {c: [] for c in columns}
+    for row in sorted(bands.where(F.col("measure").isin(*columns)).collect(), key=lambda r: (r.measure, r.bucket)):
+        found[row.measure].append((row.first_value, row.first_id))
+    return found

@@ -8,7 +8,7 @@ not the mean of the yearly indices.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrotrust.config import DEFAULT, IndexConfig
@@ -38,10 +38,14 @@ def pillar_scores(df: DataFrame) -> DataFrame:
     )
 
 
+def enough_pillars(config: IndexConfig = DEFAULT) -> Column:
+    """Whether a row has the pillars it needs for an index."""
+    return row_count_present([F.col(p) for p in PILLARS]) >= config.min_pillars
+
+
 def combine_pillars(df: DataFrame, config: IndexConfig = DEFAULT) -> DataFrame:
     """Drop rows with fewer than ``min_pillars`` pillars, zero the rest, weight them."""
-    present = row_count_present([F.col(p) for p in PILLARS])
-    kept = df.where(present >= config.min_pillars).fillna(0.0, subset=list(PILLARS))
+    kept = df.where(enough_pillars(config)).fillna(0.0, subset=list(PILLARS))
     index = weighted_mean([F.col(p) for p in PILLARS], config.pillar_weights)
     return kept.withColumn("integrity_index", index)
 

@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrotrust.config import DEFAULT, IndexConfig
 from hydrotrust.functions import flags
 from hydrotrust.functions.arith import row_mean
 from hydrotrust.functions.periods import advert_days, decision_days
-from hydrotrust.operators.deciles import add_approx_ntile, add_ntiles, value_counts_of
+from hydrotrust.operators.deciles import Bounds, add_buckets, approx_bucket_bounds, bucket_bounds
 from hydrotrust.session import materialise
 
 FLAG_COLUMNS = ("singleb", "ncft", "corr_proc", "corr_submp", "corr_decp")
@@ -83,14 +83,31 @@ def flagged_table(contracts: DataFrame, config: IndexConfig = DEFAULT, keep: Seq
     return materialise(flagged, "scored_contracts")
 
 
+#: The ranked periods and the column that holds each one's decile.
+DECILES = {"advert_days": "submp10", "decision_days": "decp10"}
+
+
+def score_on_bands(flagged: DataFrame, bands: Bounds) -> DataFrame:
+    """Flagged rows with the deciles that ``bands`` give them, all flags, ``cri`` and ``cri_integrity``.
+
+    The rows need not be those that the bands were found on: a superseded or a
+    later record takes the decile of the last banded contract that is not after it.
+    """
+    return add_risk_from_deciles(add_buckets(flagged, DECILES, "contract_id", bands))
+
+
+def period_bands(flagged: DataFrame) -> Bounds:
+    """The exact decile bands of both periods over all rows of ``flagged``."""
+    return bucket_bounds(flagged, list(DECILES), "contract_id")
+
+
 def score_contracts(contracts: DataFrame, config: IndexConfig = DEFAULT, keep: Sequence[str] | None = None) -> DataFrame:
     """The ``keep`` input columns (all when None) plus the periods, deciles, flags, ``cri`` and ``cri_integrity``.
 
     ``contracts`` must hold one row per ``contract_id``.
     """
     flagged = flagged_table(contracts, config, keep)
-    with_both = add_ntiles(flagged, [("advert_days", "submp10"), ("decision_days", "decp10")], "contract_id")
-    return add_risk_from_deciles(with_both)
+    return score_on_bands(flagged, period_bands(flagged))
 
 
 def score_contracts_approx(
@@ -98,15 +115,25 @@ def score_contracts_approx(
 ) -> DataFrame:
     """As :func:`score_contracts`, with deciles split approximately inside tied periods.
 
-    For very large feeds: no window and no shuffle of contract rows; every
-    column but the two deciles and what follows from them is exact.
+    Every column but the two deciles and what follows from them is exact.
     """
     flagged = flagged_table(contracts, config, keep)
-    counts = value_counts_of(flagged, ["advert_days", "decision_days"])
-    with_advert = add_approx_ntile(
-        flagged, "advert_days", "contract_id", "submp10", accuracy=accuracy, counts=counts["advert_days"]
-    )
-    with_both = add_approx_ntile(
-        with_advert, "decision_days", "contract_id", "decp10", accuracy=accuracy, counts=counts["decision_days"]
+    return score_on_bands(flagged, approx_bucket_bounds(flagged, list(DECILES), "contract_id", accuracy=accuracy))
+
+
+def revision_scores(tenders: DataFrame, config: IndexConfig = DEFAULT) -> DataFrame:
+    """Every delivered revision once, with its full score and whether it is the contract's current one.
+
+    Only current rows define the decile bands, so a superseded revision changes
+    no other row.  Flags are set before the shuffle, which leaves fixed-width
+    rows whose repeats are combined map-side; the current revision then comes
+    from a window over a contract's few distinct revisions.
+    """
+    flagged = add_periods_and_flags(tenders, config)
+    values = [c for c in FLAGGED_BASE if c != "contract_id"]
+    once = flagged.groupBy("contract_id", "revision").agg(
+        F.max("recorded_at").alias("recorded_at"), *[F.max_by(c, "recorded_at").alias(c) for c in values]
     )
-    return add_risk_from_deciles(with_both)
+    latest = F.max("revision").over(Window.partitionBy("contract_id"))
+    revisions = materialise(once.withColumn("is_current", F.col("revision") == latest), "revisions")
+    return score_on_bands(revisions, period_bands(revisions.where("is_current")))

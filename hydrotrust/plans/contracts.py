@@ -8,11 +8,21 @@ from pyspark.sql import functions as F
 from hydrotrust import schemas
 from hydrotrust.config import DEFAULT, IndexConfig
 from hydrotrust.operators.classify import add_folded_text, sector_code_levels as code_levels
-from hydrotrust.operators.risk import SCORE_COLUMNS, score_contracts_approx
+from hydrotrust.operators.risk import SCORE_COLUMNS, revision_scores, score_contracts_approx
 from hydrotrust.plans.common import output_folder, scored_contracts, sector_table, unscored_sector_table
 from hydrotrust.sources.tables import read_table
-from hydrotrust.sources.tenders import load_current_contracts
-from hydrotrust.plans.reference_sql import CURRENT_CTE, SCORES_CTE, SECTOR_CTE, fold_sql, with_ctes
+from hydrotrust.sources.tenders import clean_tenders, load_current_contracts, read_tenders
+from hydrotrust.plans.reference_sql import (
+    CURRENT_CTE,
+    REVISIONS_CTE,
+    SCORES_CTE,
+    SECTOR_CTE,
+    banded_cte,
+    fold_sql,
+    periods_cte,
+    score_cte,
+    with_ctes,
+)
 
 SECTOR_COLUMNS = (
     "contract_id", "country", "settlement_name", "year", "water_cpv", "water_buyername",
@@ -40,6 +50,16 @@ def approx_risk_scores(spark: SparkSession, data_dir: str, config: IndexConfig =
     return score_contracts_approx(load_current_contracts(spark, data_dir), config, keep=()).select(*SCORE_COLUMNS)
 
 
+def revision_risk_history(spark: SparkSession, data_dir: str, config: IndexConfig = DEFAULT) -> DataFrame:
+    """The full risk score of every revision of every contract, on the bands of the current contracts.
+
+    Follows a score through the amendments of its record: revisions of one
+    contract differ in score only if what they record differs.
+    """
+    scores = revision_scores(clean_tenders(read_tenders(spark, data_dir)), config)
+    return scores.select("contract_id", "revision", "recorded_at", "is_current", *SCORE_COLUMNS[1:])
+
+
 def normalised_tender_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Folded title, buyer and bidder text of every current contract."""
     folded = add_folded_text(load_current_contracts(spark, data_dir))
@@ -96,6 +116,19 @@ SELECT contract_id, advert_days, decision_days, submp10::INT AS submp10, decp10:
        corr_proc, corr_submp, corr_decp, cri, cri_integrity
 FROM scores"""
 
+REVISION_RISK_HISTORY_SQL = with_ctes(
+    CURRENT_CTE,
+    SCORES_CTE,
+    REVISIONS_CTE,
+    periods_cte("revisions", "revision_periods"),
+    banded_cte("revision_periods", "revision_bands"),
+    score_cte("revision_bands", "revision_scores"),
+) + """
+SELECT contract_id, revision, recorded_at, revision = max(revision) OVER (PARTITION BY contract_id) AS is_current,
+       advert_days, decision_days, submp10::INT AS submp10, decp10::INT AS decp10, singleb, ncft, corr_proc,
+       corr_submp, corr_decp, cri, cri_integrity
+FROM revision_scores"""
+
 TENDER_FEED_INGEST_SQL = with_ctes(CURRENT_CTE) + "\nSELECT * FROM current"
 
 NORMALISED_TENDER_TEXT_SQL = with_ctes(CURRENT_CTE) + f"""

@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from hydrotrust.config import DEFAULT, IndexConfig
 from hydrotrust.operators import index as idx
-from hydrotrust.operators.classify import top_areas
+from hydrotrust.operators.classify import select_areas, top_areas
+from hydrotrust.operators.confidence import contract_kinds, index_intervals, panel_of_kinds
+from hydrotrust.operators.lookups import survey_scores
 from hydrotrust.operators.reports import (
     benchmark,
     pillar_rows,
     rank_areas,
     rounded_labels,
 )
-from hydrotrust.plans.common import build_panel, index_panel, output_folder, sector_table
+from hydrotrust.plans.common import build_panel, index_panel, output_folder, sector_table, validated_surveys
 from hydrotrust.session import materialise
 from hydrotrust.sources.csv import write_index_csv
 from hydrotrust.plans.reference_sql import (
@@ -90,6 +92,25 @@ def index_trend(spark: SparkSession, data_dir: str, config: IndexConfig = DEFAUL
     return yearly.select("country", "settlement_name", "year", "integrity_index", bench.alias("benchmark"))
 
 
+def area_index_confidence(spark: SparkSession, data_dir: str, config: IndexConfig = DEFAULT) -> DataFrame:
+    """Each area's index with a 95% interval, to tell real differences from chance in few contracts.
+
+    The interval is that of the index over redraws of the area's contracts
+    within each year; surveys stay as they are.
+    """
+    surveys = survey_scores(validated_surveys(spark, data_dir)[0])
+    sector = sector_table(spark, data_dir, config)
+    if config.areas is not None:
+        sector = select_areas(sector, config.areas)
+    kinds = materialise(contract_kinds(sector, surveys), "contract_kinds")
+    area = idx.area_index(panel_of_kinds(kinds), config).alias("area")
+    bounds = index_intervals(kinds, config).alias("bounds")
+    same = F.expr("area.country <=> bounds.country AND area.settlement_name <=> bounds.settlement_name")
+    return area.join(bounds, same).select(
+        "area.country", "area.settlement_name", "integrity_index", "n_contracts", "lower", "upper"
+    )
+
+
 def yearly_index_change(spark: SparkSession, data_dir: str, config: IndexConfig = DEFAULT) -> DataFrame:
     """Change of each area's index and pillars against its previous indexed year, for trend alerts."""
     return idx.index_changes(idx.yearly_index(index_panel(spark, data_dir, config), config))

@@ -9,7 +9,7 @@ selection and the panel are spelled out once here.
 
 from __future__ import annotations
 
-from hydrotrust import schemas
+from hydrotrust import config, schemas
 
 _TEXT = set(schemas.TENDER_STRING_COLUMNS)
 
@@ -33,17 +33,21 @@ def _any(col: str, words) -> str:
     return " OR ".join(f"contains({col}, '{w}')" for w in words)
 
 
-# Current contracts: highest revision per contract, text trimmed, empty text NULL.
-CURRENT_CTE = f"""
-current AS (
+def current_cte(name: str, where: str = "true") -> str:
+    """Current contracts among some tenders: highest revision per contract, text trimmed, empty text NULL."""
+    return f"""
+{name} AS (
   SELECT * FROM (
     SELECT
     {_SELECT_CLEAN}
-    FROM tenders
+    FROM tenders WHERE {where}
   )
   QUALIFY row_number() OVER (PARTITION BY contract_id ORDER BY revision DESC, recorded_at DESC) = 1
 )"""
 
+
+CURRENT_CTE = current_cte("current")
+
 # Distinct revisions: copies of a (contract, revision) once, text trimmed.
 REVISIONS_CTE = f"""
 revisions AS (
@@ -55,9 +59,10 @@ revisions AS (
   QUALIFY row_number() OVER (PARTITION BY contract_id, revision ORDER BY recorded_at DESC) = 1
 )"""
 
-# Periods, deciles, flags and the risk score of every current contract.
-SCORES_CTE = """
-periods AS (
+def periods_cte(source: str, name: str) -> str:
+    """Both periods in whole days of every row of ``source``."""
+    return f"""
+{name} AS (
   SELECT *,
     CASE WHEN a > 365 THEN NULL WHEN a < 0 THEN 0 ELSE a END AS advert_days,
     CASE WHEN d BETWEEN 1 AND 365 THEN d END AS decision_days
@@ -65,18 +70,15 @@ periods AS (
     SELECT *,
       CAST(floor((epoch_us(tender_biddeadline) - epoch_us(tender_publications_firstcallfortenderdate)) / 86400000000.0) AS INTEGER) AS a,
       CAST(floor((epoch_us(tender_publications_firstdcontractawarddate) - epoch_us(tender_biddeadline)) / 86400000000.0) AS INTEGER) AS d
-    FROM current
+    FROM {source}
   )
-),
-deciled AS (
-  SELECT *,
-    CASE WHEN advert_days IS NOT NULL THEN
-      ntile(10) OVER (PARTITION BY advert_days IS NULL ORDER BY advert_days, contract_id) END AS submp10,
-    CASE WHEN decision_days IS NOT NULL THEN
-      ntile(10) OVER (PARTITION BY decision_days IS NULL ORDER BY decision_days, contract_id) END AS decp10
-  FROM periods
-),
-flagged AS (
+)"""
+
+
+def score_cte(source: str, name: str) -> str:
+    """All flags and the risk score of every row of ``source``, which has periods and deciles."""
+    return f"""
+{name}_flagged AS (
   SELECT *,
     CASE WHEN tender_recordedbidscount IS NULL THEN 99 WHEN tender_recordedbidscount > 1 THEN 0 ELSE 100 END AS singleb,
     CASE WHEN tender_biddeadline IS NULL AND tender_isawarded THEN 100 ELSE 0 END AS ncft,
@@ -88,9 +90,9 @@ flagged AS (
          ELSE 99 END AS corr_submp,
     CASE WHEN decp10 BETWEEN 1 AND 4 THEN 50 WHEN decp10 BETWEEN 5 AND 8 THEN 100 WHEN decp10 BETWEEN 9 AND 10 THEN 0
          ELSE 99 END AS corr_decp
-  FROM deciled
+  FROM {source}
 ),
-scores AS (
+{name} AS (
   SELECT *, 100 - cri AS cri_integrity FROM (
     SELECT *,
       (CASE WHEN singleb = 99 THEN 0 ELSE singleb END + CASE WHEN ncft = 99 THEN 0 ELSE ncft END
@@ -98,50 +100,77 @@ scores AS (
        + CASE WHEN corr_decp = 99 THEN 0 ELSE corr_decp END)::DOUBLE
       / ((singleb <> 99)::INT + (ncft <> 99)::INT + (corr_proc <> 99)::INT + (corr_submp <> 99)::INT
          + (corr_decp <> 99)::INT) AS cri
-    FROM flagged
+    FROM {name}_flagged
   )
 )"""
 
-_ORG = "water sewe pip wasre irrigation".split()
-_TITLE = "water sewe pipe sanitation sanitary".split()
-_INV = "16 31 32 34 35 42 43 44 45 48 71".split()
-_OPS = "15 18 19 22 24 30 33 37 38 39 41 50 51 55 60 63 64 65 66 70 72 73 75 77 79 80 85 90 92 98".split()
-_PIPES = (
-    "44134000 44160000 44161000 44162500 44163130 45231100 45231110 45231112 45231300 45232100 "
-    "45232121 45232130 45232150 45232411 45232440"
-).split()
+
+def deciled_cte(source: str, name: str) -> str:
+    """Rows of ``source`` with the deciles of both periods over all of them."""
+    return f"""
+{name} AS (
+  SELECT *,
+    CASE WHEN advert_days IS NOT NULL THEN
+      ntile(10) OVER (PARTITION BY advert_days IS NULL ORDER BY advert_days, contract_id) END AS submp10,
+    CASE WHEN decision_days IS NOT NULL THEN
+      ntile(10) OVER (PARTITION BY decision_days IS NULL ORDER BY decision_days, contract_id) END AS decp10
+  FROM {source}
+)"""
+
+
+# Periods, deciles, flags and the risk score of every current contract.
+SCORES_CTE = ",".join(
+    [periods_cte("current", "periods"), deciled_cte("periods", "deciled"), score_cte("deciled", "scores")]
+)
+
+
+def banded_cte(source: str, name: str, banded: str = "deciled") -> str:
+    """Rows of ``source`` with the decile of the last ``banded`` contract not after their own (days, contract_id)."""
+    pairs = (("submp10", "advert_days"), ("decp10", "decision_days"))
+    starts = ",".join(f"""
+{name}_{d} AS (
+  SELECT min({{'v': {v}, 'k': contract_id}}) AS first FROM {banded} WHERE {d} IS NOT NULL GROUP BY {d}
+)""" for d, v in pairs)
+    deciles = ",".join(f"""
+    CASE WHEN {v} IS NOT NULL THEN greatest(1, (
+      SELECT count(*) FROM {name}_{d} WHERE first <= {{'v': s.{v}, 'k': s.contract_id}})) END AS {d}""" for d, v in pairs)
+    return f"{starts},\n{name} AS (\n  SELECT *,{deciles}\n  FROM {source} s\n)"
 
 
 def _org_rule(col: str) -> str:
-    return f"CASE WHEN coalesce(({_any(col, _ORG)}) OR (contains({col}, 'housing') AND contains({col}, 'development')), false) THEN 1 ELSE 0 END"
+    return f"CASE WHEN coalesce(({_any(col, config.ORGANISATION_ANY)}) OR (contains({col}, 'housing') AND contains({col}, 'development')), false) THEN 1 ELSE 0 END"
 
 
 def _in_list(expr: str, values) -> str:
     return f"{expr} IN (" + ", ".join(f"'{v}'" for v in values) + ")"
 
 
-# Sector contracts with match flags and pillar classes.
-SECTOR_CTE = f"""
-matched AS (
+def sector_cte(source: str, name: str) -> str:
+    """Sector contracts of the scored rows of ``source``, with match flags and pillar classes."""
+    return f"""
+{name}_matched AS (
   SELECT s.*,
     CASE WHEN s.tender_cpvs IN (SELECT cpv_full FROM cpv_codes) THEN 1 ELSE 0 END AS water_cpv,
     {_org_rule(fold_sql('s.buyer_name'))} AS water_buyername,
     {_org_rule(fold_sql('s.bidder_name'))} AS water_biddername,
-    CASE WHEN coalesce({_any(fold_sql('s.tender_title'), _TITLE)}, false) THEN 1 ELSE 0 END AS water_tendertitle
-  FROM scores s
+    CASE WHEN coalesce({_any(fold_sql('s.tender_title'), config.TITLE_ANY)}, false) THEN 1 ELSE 0 END AS water_tendertitle
+  FROM {source} s
 ),
-sector AS (
+{name} AS (
   SELECT *,
     buyer_city AS settlement_name, tender_year AS year,
-    CASE WHEN coalesce({_in_list('substr(tender_cpvs, 1, 2)', _INV)}, false) THEN 1 ELSE 0 END AS inv_contract,
-    CASE WHEN coalesce({_in_list('substr(tender_cpvs, 1, 2)', _OPS)}, false) THEN 1 ELSE 0 END AS op_contract,
+    CASE WHEN coalesce({_in_list('substr(tender_cpvs, 1, 2)', config.INVESTMENT_DIVISIONS)}, false) THEN 1 ELSE 0 END AS inv_contract,
+    CASE WHEN coalesce({_in_list('substr(tender_cpvs, 1, 2)', config.OPERATIONS_DIVISIONS)}, false) THEN 1 ELSE 0 END AS op_contract,
     water_biddername AS inter_contract,
-    CASE WHEN coalesce({_in_list('substr(tender_cpvs, 1, 8)', _PIPES)}, false)
+    CASE WHEN coalesce({_in_list('substr(tender_cpvs, 1, 8)', config.PIPE_CODES)}, false)
            OR coalesce(contains({fold_sql('tender_title')}, 'pipe'), false) THEN 1 ELSE 0 END AS pipe_contract
-  FROM matched
+  FROM {name}_matched
   WHERE water_cpv = 1 OR water_buyername = 1 OR water_tendertitle = 1 OR water_biddername = 1
 )"""
 
+
+SECTOR_CTE = sector_cte("scores", "sector")
+
 # Validated lookups: exact repeats once, keys with differing rows dropped.
 LOOKUPS_CTE = """
 pipes AS (
@@ -164,10 +193,10 @@ ppp AS (
 )"""
 
 
-def panel_cte(source: str = "sector") -> str:
+def panel_cte(source: str = "sector", name: str = "panel") -> str:
     """Area-year panel over ``source`` sector contracts, enriched with the lookups."""
     return f"""
-agg AS (
+{name}_sums AS (
   SELECT country, settlement_name, year,
     count(*) AS count_total,
     sum(CASE WHEN inv_contract = 1 THEN 1 END) AS count_inv,
@@ -187,7 +216,7 @@ agg AS (
   FROM {source}
   GROUP BY country, settlement_name, year
 ),
-panel AS (
+{name} AS (
   SELECT a.*, p.pipelength, x.bf_wb_ppp,
     CASE WHEN x.bf_wb_ppp <> 0 THEN a.contract_value_pipe / x.bf_wb_ppp END AS total_pipe_valueinUSD,
     CASE WHEN x.bf_wb_ppp <> 0 THEN a.contract_value_total / x.bf_wb_ppp END AS contract_value_total_IUSD,
@@ -195,7 +224,7 @@ panel AS (
     CASE WHEN x.bf_wb_ppp <> 0 THEN a.contract_value_op / x.bf_wb_ppp END AS contract_value_op_total_IUSD,
     CASE WHEN x.bf_wb_ppp <> 0 THEN a.contract_value_int / x.bf_wb_ppp END AS contract_value_int_total_IUSD,
     s.n, s.bribes, s.cui_bribery, s.cui_survey_int
-  FROM agg a
+  FROM {name}_sums a
   LEFT JOIN pipes p ON a.settlement_name = p.settlement_name AND a.year = p.year
   LEFT JOIN surveys s ON a.settlement_name = s.settlement_name AND a.year = s.year
   LEFT JOIN ppp x ON a.country = x.country

@@ -7,7 +7,7 @@ import random
 import pandas as pd
 import pytest
 
-from hydrotrust.operators.deciles import add_approx_ntile, add_ntile
+from hydrotrust.operators.deciles import add_buckets, add_ntile, approx_bucket_bounds, bands_table, bucket_bounds, read_bands
 
 
 def brute_ntile(values: list, n: int = 10) -> list:
@@ -26,6 +26,10 @@ def frame(spark, values):
     return spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id long, v int")
 
 
+def add_approx_ntile(df, value, key, out, **kw):
+    return add_buckets(df, {value: out}, key, approx_bucket_bounds(df, [value], key, **kw))
+
+
 def run(df, fn, **kw):
     out = fn(df, "v", "id", "d", **kw).toPandas().sort_values("id")
     return [None if pd.isna(x) else int(x) for x in out["d"]]
@@ -45,15 +49,31 @@ def test_all_null(spark):
     assert run(frame(spark, [None, None]), add_ntile) == [None, None]
 
 
-@pytest.mark.parametrize("rows_per_cell", [1_000_000, 7])
-def test_matches_brute_force_with_heavy_ties(spark, rows_per_cell):
+@pytest.mark.parametrize("cell_bits", [12, 1])
+def test_matches_brute_force_with_heavy_ties(spark, cell_bits):
     rng = random.Random(5)
     # A hot value holds about a third of the rows, as a skewed period would.
     values = [14 if rng.random() < 0.33 else rng.choice([None, *range(0, 40)]) for _ in range(1500)]
-    got = run(frame(spark, values), add_ntile, rows_per_cell=rows_per_cell)
+    got = run(frame(spark, values), add_ntile, cell_bits=cell_bits)
     assert got == brute_ntile(values)
 
 
+def test_negative_and_very_large_values_and_ids(spark):
+    far = 2**62
+    rows = [(-far + i, v) for i, v in enumerate([-far, -far, 3, 3, far, None, -1, 0, 12, far, 7, 3])]
+    df = spark.createDataFrame(rows, "id long, v long")
+    out = {r.id: r.d for r in add_ntile(df, "v", "id", "d", n=4).collect()}
+    assert [out[key] for key, _ in rows] == brute_ntile([v for _, v in rows], 4)
+
+
+def test_stored_bands_place_rows_that_were_not_ranked(spark):
+    bounds = bucket_bounds(frame(spark, [5, 5, 5, 5, 9, 9]), ["v"], "id", n=3)
+    assert bounds == {"v": [(5, 0), (5, 2), (9, 4)]}
+    others = spark.createDataFrame([(9, 1), (1, 5), (3, 5), (0, 9), (7, 9), (2, None)], "id long, v int")
+    out = {(r.id, r.v): r.d for r in add_buckets(others, {"v": "d"}, "id", bounds).collect()}
+    assert out == {(9, 1): 1, (1, 5): 1, (3, 5): 2, (0, 9): 2, (7, 9): 3, (2, None): None}
+
+
 def test_does_not_depend_on_partitioning(spark):
     rng = random.Random(9)
     values = [rng.choice([None, 1, 2, 2, 3, 5, 8]) for _ in range(400)]
@@ -76,15 +96,15 @@ def test_approx_stays_within_one_percent_of_boundaries(spark):
             assert min(abs(rank[i] - b) for b in bounds) <= 0.01 * total
 
 
-@pytest.mark.parametrize("rows_per_cell", [1_000_000, 5])
-def test_two_columns_split_once(spark, rows_per_cell):
-    from hydrotrust.operators.deciles import add_ntiles
-
+@pytest.mark.parametrize("cell_bits", [12, 2])
+def test_two_columns_at_once(spark, cell_bits):
     rng = random.Random(11)
     a = [14 if rng.random() < 0.3 else rng.choice([None, *range(0, 30)]) for _ in range(800)]
     b = [rng.choice([None, 1, 2, 3, 3, 3, 9]) for _ in range(800)]
     df = spark.createDataFrame([(i, x, y) for i, (x, y) in enumerate(zip(a, b, strict=True))], "id long, a int, b int")
-    out = add_ntiles(df, [("a", "da"), ("b", "db")], "id", rows_per_cell=rows_per_cell).toPandas().sort_values("id")
+    bounds = bucket_bounds(df, ["a", "b"], "id", cell_bits=cell_bits)
+    assert read_bands(bands_table(spark, bounds), ["a", "b"]) == bounds
+    out = add_buckets(df, {"a": "da", "b": "db"}, "id", bounds).toPandas().sort_values("id")
     got_a = [None if pd.isna(x) else int(x) for x in out["da"]]
     got_b = [None if pd.isna(x) else int(x) for x in out["db"]]
     assert got_a == brute_ntile(a)
