@@ -242,8 +242,11 @@ FLAG_MODELS = {
 }
 
 
-def validation_frame(scored: DataFrame) -> DataFrame:
-    """Model rows: known year, positive price; label 1 for single or unknown bidding."""
+def validation_frame(scored: DataFrame, *keep: str) -> DataFrame:
+    """Model rows: known year, positive price; label 1 for single or unknown bidding.
+
+    ``keep`` names further columns to carry along.
+    """
     return scored.where(F.col("tender_year").isNotNull() & (F.col("tender_finalprice") > 0)).select(
         F.when(F.col("singleb").isin(100, 99), F.lit(1.0)).otherwise(F.lit(0.0)).alias("label"),
         F.ln(F.col("tender_finalprice")).alias("log_price"),
@@ -251,6 +254,7 @@ def validation_frame(scored: DataFrame) -> DataFrame:
         "corr_proc",
         "corr_submp",
         "corr_decp",
+        *keep,
     )
 
 

@@ -15,7 +15,7 @@ from hydrotrust.operators.panel import attach_lookups, panel_aggregates
 from hydrotrust.operators.risk import score_contracts
 from hydrotrust.session import materialise, run_folder
 from hydrotrust.sources.csv import BYTE_ORDER_MARK
-from hydrotrust.sources.tables import read_table
+from hydrotrust.sources.tables import read_lookup, read_table
 from hydrotrust.sources.tenders import load_current_contracts
 
 
@@ -49,19 +49,19 @@ def _trimmed_names(lookup: DataFrame) -> DataFrame:
 
 def validated_pipe_lengths(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Pipe lengths with one row per area-year, and the rejected rows."""
-    return validate_lookup(_trimmed_names(read_table(spark, data_dir, "pipe_lengths")), ["settlement_name", "year"])
+    return validate_lookup(_trimmed_names(read_lookup(spark, data_dir, "pipe_lengths")), ["settlement_name", "year"])
 
 
 def validated_surveys(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Survey counts with one row per area-year, and the rejected rows."""
-    return validate_lookup(_trimmed_names(read_table(spark, data_dir, "bribery_surveys")), ["settlement_name", "year"])
+    return validate_lookup(_trimmed_names(read_lookup(spark, data_dir, "bribery_surveys")), ["settlement_name", "year"])
 
 
 def build_panel(spark: SparkSession, data_dir: str, sector: DataFrame, config: IndexConfig = DEFAULT) -> DataFrame:
     """Area-year panel of ``sector`` contracts with pipe lengths, PPP and survey scores."""
     pipes, _ = validated_pipe_lengths(spark, data_dir)
     surveys, _ = validated_surveys(spark, data_dir)
-    ppp = ppp_factors(read_table(spark, data_dir, "indicator_values"), config)
+    ppp = ppp_factors(read_lookup(spark, data_dir, "indicator_values"), config)
     return attach_lookups(panel_aggregates(sector), pipes, survey_scores(surveys), ppp)
 
 

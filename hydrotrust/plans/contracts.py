@@ -11,7 +11,7 @@ from hydrotrust.operators.classify import add_folded_text, sector_code_levels as
 from hydrotrust.operators.risk import SCORE_COLUMNS, revision_scores, score_contracts_approx
 from hydrotrust.plans.common import output_folder, scored_contracts, sector_table, unscored_sector_table
 from hydrotrust.sources.tables import read_table
-from hydrotrust.sources.tenders import clean_tenders, load_current_contracts, read_tenders
+from hydrotrust.sources.tenders import clean_tenders, current_contracts, load_current_contracts, read_tenders
 from hydrotrust.plans.reference_sql import (
     CURRENT_CTE,
     REVISIONS_CTE,
@@ -36,7 +36,7 @@ def tender_feed_ingest(spark: SparkSession, data_dir: str, output: str | None =
     Returns the written table read back with its declared schema.
     """
     path = output_folder(spark, "current_contracts", output)
-    load_current_contracts(spark, data_dir).write.mode("overwrite").parquet(path)
+    current_contracts(read_tenders(spark, data_dir)).write.mode("overwrite").parquet(path)
     return spark.read.schema(schemas.TENDERS).parquet(path)
 
 

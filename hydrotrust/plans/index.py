@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +12,7 @@ from hydrotrust.config import DEFAULT, IndexConfig
 from hydrotrust.operators import index as idx
 from hydrotrust.operators.classify import select_areas, top_areas
 from hydrotrust.operators.confidence import contract_kinds, index_intervals, panel_of_kinds
+from hydrotrust.operators.lookups import pillar_weights as derive_weights
 from hydrotrust.operators.lookups import survey_scores
 from hydrotrust.operators.reports import (
     benchmark,
@@ -19,6 +23,7 @@ from hydrotrust.operators.reports import (
 from hydrotrust.plans.common import build_panel, index_panel, output_folder, sector_table, validated_surveys
 from hydrotrust.session import materialise
 from hydrotrust.sources.csv import write_index_csv
+from hydrotrust.sources.tables import Tables, read_lookup
 from hydrotrust.plans.reference_sql import (
     CURRENT_CTE,
     LOOKUPS_CTE,
@@ -111,6 +116,32 @@ def area_index_confidence(spark: SparkSession, data_dir: str, config: IndexConfi
     )
 
 
+def named_area_report(
+    spark: SparkSession, tables: Tables, areas: Sequence[str], output: str | None = None, config: IndexConfig = DEFAULT
+) -> DataFrame:
+    """The area and the yearly index of the named areas, weighted as the table ``indicator_weights`` says.
+
+    All contracts are scored before the areas are selected, so an area's scores
+    are those of a full run.  Both indices are written as CSV below ``output``,
+    as ``area_index`` and ``yearly_index``, and returned together: ``scope`` is
+    ``area``, without a year, or ``year``.
+    """
+    weights = derive_weights(read_lookup(spark, tables, "indicator_weights")).collect()[0]
+    config = replace(config, areas=tuple(sorted(set(areas))), pillar_weights=tuple(weights))
+    panel = index_panel(spark, tables, config)
+    found = {
+        "area": materialise(idx.area_index(panel, config), "area_index"),
+        "year": materialise(idx.yearly_index(panel, config), "yearly_index"),
+    }
+    root = output_folder(spark, "named_area_report", output)
+    write_index_csv(found["area"], f"{root}/area_index")
+    write_index_csv(found["year"], f"{root}/yearly_index")
+    rows = found["area"].withColumn("year", F.lit(None).cast("int")).withColumn("scope", F.lit("area"))
+    return rows.unionByName(found["year"].withColumn("scope", F.lit("year"))).select(
+        "scope", "country", "settlement_name", "year", "integrity_index", *idx.PILLARS
+    )
+
+
 def yearly_index_change(spark: SparkSession, data_dir: str, config: IndexConfig = DEFAULT) -> DataFrame:
     """Change of each area's index and pillars against its previous indexed year, for trend alerts."""
     return idx.index_changes(idx.yearly_index(index_panel(spark, data_dir, config), config))

@@ -237,10 +237,12 @@ def with_ctes(*ctes: str) -> str:
 
 
 # The index from pillars: at least two pillars, a missing pillar counts 0, weights 119:85:42.
-def index_select(source: str, keys: str) -> str:
+def index_select(source: str, keys: str, weights: tuple = config.DEFAULT_PILLAR_WEIGHTS) -> str:
+    inv, ops, cui = weights
     return f"""
 SELECT {keys},
-  (119 * coalesce(pillar_inv, 0) + 85 * coalesce(pillar_ops, 0) + 42 * coalesce(pillar_cui, 0)) / 246 AS integrity_index,
+  ({inv} * coalesce(pillar_inv, 0) + {ops} * coalesce(pillar_ops, 0) + {cui} * coalesce(pillar_cui, 0))
+    / nullif({inv} + {ops} + {cui}, 0) AS integrity_index,
   coalesce(pillar_inv, 0) AS pillar_inv, coalesce(pillar_ops, 0) AS pillar_ops, coalesce(pillar_cui, 0) AS pillar_cui
 FROM (
   SELECT *,

@@ -19,6 +19,23 @@ CSV_OPTIONS = {
     "mode": "FAILFAST",
 }
 
+# A dialect in which every value comes back as it was: text is quoted where it must be, also the
+# empty text, so that only a missing value is an empty cell and ``NA`` is ordinary text.
+TABLE_OPTIONS = {
+    "header": "true",
+    "multiLine": "true",
+    "quote": '"',
+    "escape": '"',
+    "nullValue": "",
+    "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+}
+
+#: Stands for a missing value while a table is read; no text consists of this character alone.
+NO_TEXT = "\u0000"
+
 BYTE_ORDER_MARK = "﻿"
 
 
@@ -60,6 +77,26 @@ def read_lookup_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return _strip_text(df)
 
 
+def write_table_csv(table: DataFrame, path: str) -> None:
+    """Write a table as a CSV folder from which :func:`read_table_csv` gets every value back."""
+    table.write.mode("overwrite").options(**TABLE_OPTIONS).csv(path)
+
+
+def read_table_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a CSV table by the names in its header, whatever their order; extra columns are ignored.
+
+    An unquoted empty cell is NULL; any other text stays as it is.  Cells may
+    span lines, so a file is read by one task: store a large table as many files.
+    """
+    # Spark takes any text equal to the null value for a missing one, so it must differ from the empty text.
+    options = {**TABLE_OPTIONS, "emptyValue": "", "nullValue": NO_TEXT, "mode": "FAILFAST"}
+    raw = spark.read.options(**options).csv(path)
+    names = {c.strip(BYTE_ORDER_MARK): c for c in raw.columns}
+    if missing := [c for c in schema.fieldNames() if c not in names]:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return raw.select(*[F.col(f"`{names[f.name]}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def write_index_csv(index: DataFrame, path: str) -> None:
     """Write an index table as a CSV folder with a header; NULL is written as NA."""
     index.write.mode("overwrite").options(header="true", nullValue="NA", emptyValue="").csv(path)

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from hydrotrust import schemas
 from hydrotrust.functions.text import clean_string
-from hydrotrust.sources.tables import read_table
+from hydrotrust.sources.tables import Tables, finite_numbers, read_table
 
 
-def read_tenders(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_tenders(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Scan the raw tender feed with its declared schema."""
     return read_table(spark, data_dir, "tenders")
 
@@ -47,6 +47,6 @@ def current_contracts(tenders: DataFrame) -> DataFrame:
     return clean_tenders(latest_revision(tenders)).select(*schemas.TENDERS.fieldNames())
 
 
-def load_current_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current contracts computed from the raw feed in ``data_dir``."""
-    return current_contracts(read_tenders(spark, data_dir))
+def load_current_contracts(spark: SparkSession, data_dir: Tables) -> DataFrame:
+    """Current contracts of the raw feed in ``data_dir``, for scores and sums: a NaN price is missing."""
+    return finite_numbers(current_contracts(read_tenders(spark, data_dir)))

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from hydrotrust import schemas
-from hydrotrust.sources.csv import read_contracts_csv, read_index_csv, read_lookup_csv, write_index_csv
+from hydrotrust.plans.models import flag_validation_fit, pipe_growth_model, pipe_spend_history
+from hydrotrust.plans.panel import survey_integrity
+from hydrotrust.sources.csv import read_contracts_csv, read_index_csv, read_lookup_csv, write_index_csv, write_table_csv
+from hydrotrust.sources.tables import CsvTables, read_table, table_path
 from hydrotrust.sources.tenders import current_contracts
 
 
@@ -49,3 +54,50 @@ def test_index_csv_round_trip(spark, scratch):
     text = "".join(open(os.path.join(path, f)).read() for f in os.listdir(path) if f.endswith(".csv"))
     assert "NA" in text and text.startswith("country,settlement_name")
     assert back.where(F.col("settlement_name").isNull()).count() == 1
+
+
+def test_csv_tables_give_every_value_back(spark, scratch):
+    # Made-up rows with text that CSV could damage.
+    texts = ["NA", "", " padded ", 'say "water", please', "two\nlines\r\nthree", "back\\slash\\", "'", None, "#1", "é,ø"]
+    time = datetime(2020, 1, 2, 3, 4, 5, 678901)
+    rows = [(i, 1, time, "XA", t, t, t, t, t, 2020, 0.1 + i, i, None, time, None, t, i % 2 == 0) for i, t in enumerate(texts)]
+    tenders = spark.createDataFrame(rows, schemas.TENDERS)
+    tables = CsvTables(scratch)
+    write_table_csv(tenders.select("tender_title", *[c for c in tenders.columns if c != "tender_title"]), tables.path("tenders"))
+    back = read_table(spark, tables, "tenders")
+    assert back.schema.simpleString() == schemas.TENDERS.simpleString()
+    assert sorted(back.collect()) == sorted(tenders.collect())
+
+
+def test_jobs_read_exported_csv_tables(spark, scratch):
+    with open(os.path.join(scratch, "bribery_surveys.csv"), "w") as fh:
+        fh.write("settlement_name,year,n,bribes\n Aville ,2020,10,4\nAville,2020,10,4\nBeville,2021,NA,3\n")
+    rows = survey_integrity(spark, CsvTables(scratch, na_cells=True)).collect()
+    assert {(r.settlement_name, r.cui_survey_int) for r in rows} == {("Aville", 60.0), ("Beville", None)}
+
+
+def test_a_missing_column_is_an_error(spark, scratch):
+    spark.range(3).selectExpr("'a' AS settlement_name", "1.5 AS pipelength").write.parquet(table_path(scratch, "pipe_lengths"))
+    with pytest.raises(ValueError, match="pipe_lengths lacks the columns year"):
+        read_table(spark, scratch, "pipe_lengths")
+
+
+def test_a_price_that_is_no_number_changes_no_other_row(spark, data_root, scratch):
+    """With NaN prices in the feed all models and the spend history are as with missing prices."""
+    folder = os.path.join(data_root, "sf0.01")
+    for name in schemas.TABLES:
+        table = read_table(spark, folder, name)
+        for place, odd in (("nan", "nan"), ("null", None)):
+            if name == "tenders":
+                price = F.when(F.col("contract_id") % 7 == 0, F.lit(odd).cast("double")).otherwise(F.col("tender_finalprice"))
+                out = table.withColumn("tender_finalprice", price)
+            elif name == "pipe_lengths":
+                out = table.withColumn("pipelength", F.when(F.col("year") == 2015, F.lit(odd).cast("double")).otherwise(F.col("pipelength")))
+            else:
+                out = table
+            out.write.parquet(table_path(os.path.join(scratch, place), name))
+    for job in (flag_validation_fit, pipe_growth_model, pipe_spend_history):
+        with_nan, with_null = (sorted(job(spark, os.path.join(scratch, p)).collect(), key=str) for p in ("nan", "null"))
+        assert with_nan and len(with_nan) == len(with_null)
+        for a, b in zip(with_nan, with_null, strict=True):
+            assert list(a) == pytest.approx(list(b))
