@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from hydrotrust.config import DEFAULT, IndexConfig
 from hydrotrust.operators import audits
-from hydrotrust.plans.common import output_folder, scored_contracts, unscored_sector_table
+from hydrotrust.operators.classify import add_sector_flags
+from hydrotrust.operators.coverage import area_spellings, code_coverage
+from hydrotrust.plans.common import output_folder, scored_contracts, trimmed_names, unscored_sector_table
 from hydrotrust.plans.reference_sql import CURRENT_CTE, REVISIONS_CTE, SCORES_CTE, SECTOR_CTE, fold_sql, with_ctes
 from hydrotrust.functions.text import fold_text
 from hydrotrust.session import materialise
+from hydrotrust.sources.tables import read_table
 from hydrotrust.sources.tenders import clean_tenders, current_contracts, load_current_contracts, read_tenders
 
 
@@ -46,6 +49,18 @@ def sector_match_audit(spark: SparkSession, data_dir: str, config: IndexConfig =
     return audits.sector_match_audit(unscored_sector_table(spark, data_dir, config))
 
 
+def area_name_variants(spark: SparkSession, data_dir: str, config: IndexConfig = DEFAULT) -> DataFrame:
+    """Areas under several spellings of their name, which break up the panel and miss its lookups."""
+    pipes, surveys = (trimmed_names(read_table(spark, data_dir, name)) for name in ("pipe_lengths", "bribery_surveys"))
+    return area_spellings(unscored_sector_table(spark, data_dir, config), pipes, surveys)
+
+
+def sector_code_coverage(spark: SparkSession, data_dir: str, config: IndexConfig = DEFAULT) -> DataFrame:
+    """How well the sector code lookup covers the contracts of each code: codes to add, correct or drop."""
+    codes = read_table(spark, data_dir, "cpv_codes")
+    return code_coverage(add_sector_flags(load_current_contracts(spark, data_dir), codes, config), codes)
+
+
 def bidder_area_concentration(spark: SparkSession, data_dir: str, config: IndexConfig = DEFAULT) -> DataFrame:
     """Share of sector contract value won by each bidder per area-year, as a Herfindahl index and top bidder.
 
@@ -231,3 +246,48 @@ SELECT contract_id, revision, recorded_at, prev_revision, singleb, ncft, corr_pr
   singleb_changed, ncft_changed, corr_proc_changed,
   singleb_changed::INT + ncft_changed::INT + corr_proc_changed::INT AS n_flag_changes
 FROM lagged"""
+
+
+AREA_NAME_VARIANTS_SQL = with_ctes(CURRENT_CTE, SCORES_CTE, SECTOR_CTE) + f""",
+names AS (
+  SELECT country, settlement_name, count(*) AS n_contracts, 0 AS length_years, 0 AS survey_years
+  FROM sector WHERE settlement_name IS NOT NULL GROUP BY country, settlement_name
+),
+listed AS (
+  SELECT trim(settlement_name) AS settlement_name, count(DISTINCT year) AS length_years, 0 AS survey_years
+  FROM pipe_lengths GROUP BY 1
+  UNION ALL
+  SELECT trim(settlement_name), 0, count(DISTINCT year) FROM bribery_surveys GROUP BY 1
+),
+spelled AS (
+  SELECT country, settlement_name, area, sum(n_contracts)::BIGINT AS n_contracts,
+         sum(length_years)::BIGINT AS length_years, sum(survey_years)::BIGINT AS survey_years
+  FROM (
+    SELECT *, regexp_replace({fold_sql('settlement_name')}, '\\s+', ' ', 'g') AS area FROM names
+    UNION ALL
+    SELECT a.country, l.settlement_name, 0, l.length_years, l.survey_years, a.area
+    FROM (SELECT *, regexp_replace({fold_sql('settlement_name')}, '\\s+', ' ', 'g') AS area FROM listed) l
+    JOIN (SELECT DISTINCT country, regexp_replace({fold_sql('settlement_name')}, '\\s+', ' ', 'g') AS area FROM names) a
+      USING (area)
+    WHERE l.settlement_name <> ''
+  )
+  GROUP BY country, settlement_name, area
+)
+SELECT country, settlement_name,
+       first_value(settlement_name) OVER (PARTITION BY country, area ORDER BY n_contracts DESC, settlement_name) AS main_name,
+       n_contracts, length_years, survey_years
+FROM spelled QUALIFY count(*) OVER (PARTITION BY country, area) > 1"""
+
+SECTOR_CODE_COVERAGE_SQL = with_ctes(CURRENT_CTE, SCORES_CTE, SECTOR_CTE) + """,
+found AS (
+  SELECT substr(m.tender_cpvs, 1, 8) AS code, m.water_cpv, m.water_tendertitle, m.tender_finalprice,
+         m.contract_id IN (SELECT contract_id FROM sector) AS in_sector
+  FROM sector_matched m WHERE m.tender_cpvs IS NOT NULL
+),
+codes AS (SELECT code FROM found UNION SELECT cpv_short_8 FROM cpv_codes)
+SELECT c.code, c.code IN (SELECT cpv_short_8 FROM cpv_codes) AS listed, count(f.code) AS n_contracts,
+  coalesce(sum(water_cpv), 0)::BIGINT AS n_exact, coalesce(sum(water_tendertitle), 0)::BIGINT AS n_title,
+  count(*) FILTER (in_sector) AS n_sector,
+  count(*) FILTER (NOT in_sector AND c.code IN (SELECT cpv_short_8 FROM cpv_codes)) AS n_missed,
+  coalesce(sum(tender_finalprice) FILTER (NOT in_sector AND c.code IN (SELECT cpv_short_8 FROM cpv_codes)), 0)::DOUBLE AS value_missed
+FROM codes c LEFT JOIN found f USING (code) GROUP BY c.code"""

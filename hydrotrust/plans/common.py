@@ -42,19 +42,19 @@ def unscored_sector_table(spark: SparkSession, data_dir: str, config: IndexConfi
     return sector_contracts(current, read_table(spark, data_dir, "cpv_codes"), config)
 
 
-def _trimmed_names(lookup: DataFrame) -> DataFrame:
+def trimmed_names(lookup: DataFrame) -> DataFrame:
     """The lookup with area names as the panel has them: without outer white space or byte-order mark."""
     return lookup.withColumn("settlement_name", F.btrim("settlement_name", F.lit(WHITESPACE + BYTE_ORDER_MARK)))
 
 
 def validated_pipe_lengths(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Pipe lengths with one row per area-year, and the rejected rows."""
-    return validate_lookup(_trimmed_names(read_lookup(spark, data_dir, "pipe_lengths")), ["settlement_name", "year"])
+    return validate_lookup(trimmed_names(read_lookup(spark, data_dir, "pipe_lengths")), ["settlement_name", "year"])
 
 
 def validated_surveys(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Survey counts with one row per area-year, and the rejected rows."""
-    return validate_lookup(_trimmed_names(read_lookup(spark, data_dir, "bribery_surveys")), ["settlement_name", "year"])
+    return validate_lookup(trimmed_names(read_lookup(spark, data_dir, "bribery_surveys")), ["settlement_name", "year"])
 
 
 def build_panel(spark: SparkSession, data_dir: str, sector: DataFrame, config: IndexConfig = DEFAULT) -> DataFrame:
