@@ -4,8 +4,10 @@ The feed is read with Structured Streaming and every micro-batch is merged in
 ``foreachBatch``:
 
 1. Within the batch, keep each contract's highest revision (cleaned text).
-2. Look up the contract's current row *as of the earlier batches*: the table is
-   partitioned by ``batch_id`` and only partitions below the batch are read.
+2. Look up the contract's current row *as of the earlier batches*.  The table is
+   split by a hash of the contract's id and by ``batch_id``.  Every few batches the
+   current rows of all earlier ones are written as a snapshot, so a batch reads
+   one snapshot and the few changes since, of the splits that it touches only.
 3. A batch row wins when its revision is higher than the current one (a late,
    lower revision never replaces a higher one; an exact repeat changes
    nothing).  Winning rows are written to the batch's own partition.
@@ -31,6 +33,7 @@ from pyspark.sql import functions as F
 
 from hydrotrust import schemas
 from hydrotrust.config import DEFAULT, IndexConfig
+from hydrotrust.functions.arith import scrub_non_finite
 from hydrotrust.operators.classify import CODE_LEVELS, add_sector_flags, is_sector, listed_codes
 from hydrotrust.sources.tables import read_table, table_path
 from hydrotrust.sources.tenders import current_contracts, latest_revision
@@ -47,6 +50,10 @@ class StreamPaths:
     contracts: str
     counts: str
 
+    @property
+    def snapshots(self) -> str:
+        return f"{self.contracts}_snapshots"
+
     @classmethod
     def under(cls, root: str) -> StreamPaths:
         root = root.rstrip("/")
@@ -65,17 +72,41 @@ def _existing(spark: SparkSession, path: str, schema: str | None = None) -> Data
         raise
 
 
-_CONTRACTS_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.TENDERS.fields) + ", batch_id long"
+_CONTRACTS_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.TENDERS.fields) + ", split int"
+
+#: Splits of the current-contracts table by a hash of the contract's id.
+SPLITS = 16
+#: Batches between two snapshots of the table.
+BATCHES_PER_SNAPSHOT = 16
+
+
+def _changed_since(spark: SparkSession, paths: StreamPaths, snapshot: int, batch_id: int) -> DataFrame:
+    """Rows of a snapshot (none if 0) and of the batches from it up to ``batch_id``, with their split."""
+    rows = spark.createDataFrame([], _CONTRACTS_DDL)
+    if snapshot:
+        rows = spark.read.schema(_CONTRACTS_DDL).parquet(f"{paths.snapshots}/before={snapshot}")
+    if snapshot == batch_id:
+        return rows
+    batches = [f"{paths.contracts}/batch_id={i}" for i in range(snapshot, batch_id)]
+    reader = spark.read.schema(f"{_CONTRACTS_DDL}, batch_id long").option("basePath", paths.contracts)
+    return rows.unionByName(reader.parquet(*batches).drop("batch_id"))
+
+
+def current_state(spark: SparkSession, paths: StreamPaths, batch_id: int, every: int = BATCHES_PER_SNAPSHOT) -> DataFrame:
+    """Rows that were current before ``batch_id`` or since the last snapshot: the highest revision per contract is."""
+    return _changed_since(spark, paths, batch_id - batch_id % every, batch_id)
 
 
 class TenderUpsert:
     """``foreachBatch`` handler merging micro-batches into the two tables."""
 
-    def __init__(self, spark: SparkSession, paths: StreamPaths, codes: DataFrame, config: IndexConfig = DEFAULT):
+    def __init__(self, spark: SparkSession, paths: StreamPaths, codes: DataFrame, config: IndexConfig = DEFAULT,
+                 batches_per_snapshot: int = BATCHES_PER_SNAPSHOT):
         self.spark = spark
         self.paths = paths
         self.codes = codes
         self.config = config
+        self.every = batches_per_snapshot
         # The lookup is static for the life of the stream: collect it once.
         self.listed = listed_codes(codes, (CODE_LEVELS[0],))
 
@@ -87,7 +118,7 @@ class TenderUpsert:
             F.col("buyer_city").alias("settlement_name"),
             F.col("tender_year").alias("year"),
             F.lit(sign).cast("long").alias("d_count"),
-            (F.coalesce(F.col("tender_finalprice"), F.lit(0.0)).cast(VALUE_TYPE) * F.lit(sign)).alias("d_value"),
+            (F.coalesce(scrub_non_finite(F.col("tender_finalprice")), F.lit(0.0)).cast(VALUE_TYPE) * F.lit(sign)).alias("d_value"),
         )
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -97,30 +128,35 @@ class TenderUpsert:
         finally:
             incoming.unpersist()
 
+    def _write_snapshot(self, batch_id: int) -> None:
+        """The current row of every contract before the batch, from the snapshot before and the changes since."""
+        state = _changed_since(self.spark, self.paths, batch_id - self.every, batch_id)
+        rows = latest_revision(state).hint("rebalance", "split")
+        rows.write.mode("overwrite").partitionBy("split").parquet(f"{self.paths.snapshots}/before={batch_id}")
+
     def _merge(self, incoming: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        table = _existing(spark, self.paths.contracts, _CONTRACTS_DDL)
         cols = list(schemas.TENDERS.fieldNames())
-        if table is None:
-            prior = spark.createDataFrame([], schemas.TENDERS)
-        else:
-            earlier = table.where(F.col("batch_id") < batch_id).select(*cols)
-            touched = earlier.join(incoming.select("contract_id"), "contract_id", "left_semi")
-            prior = latest_revision(touched)
+        if batch_id and batch_id % self.every == 0:
+            self._write_snapshot(batch_id)
+        incoming = incoming.withColumn("split", F.pmod(F.hash("contract_id"), F.lit(SPLITS)))
+        # At most SPLITS numbers; as literals they prune the files that are read.
+        touched = [row.split for row in incoming.select("split").distinct().collect()]
+        state = current_state(spark, self.paths, batch_id, self.every).where(F.col("split").isin(*touched))
+        prior = latest_revision(state.join(incoming.select("contract_id"), "contract_id", "left_semi"))
         joined = incoming.alias("n").join(prior.alias("o"), "contract_id", "left")
         wins = joined.where(F.col("o.revision").isNull() | (F.col("n.revision") > F.col("o.revision")))
-        new_rows = wins.select(*[F.col(f"n.{c}").alias(c) if c != "contract_id" else F.col(c) for c in cols])
+        new_rows = wins.select(*[F.col(f"n.{c}").alias(c) if c != "contract_id" else F.col(c) for c in cols], "n.split")
         old_rows = wins.where(F.col("o.revision").isNotNull()).select(
             *[F.col(f"o.{c}").alias(c) if c != "contract_id" else F.col(c) for c in cols]
         )
         new_rows = new_rows.persist()
         try:
             (
-                new_rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+                new_rows.hint("rebalance", "split")
                 .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id")
-                .parquet(self.paths.contracts)
+                .partitionBy("split")
+                .parquet(f"{self.paths.contracts}/batch_id={batch_id}")
             )
             deltas = self._contribution(new_rows, 1).unionByName(self._contribution(old_rows, -1))
             summed = deltas.groupBy(*COUNT_KEYS).agg(F.sum("d_count").alias("d_count"), F.sum("d_value").alias("d_value"))
@@ -161,6 +197,7 @@ def start_tender_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     config: IndexConfig = DEFAULT,
+    batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
 ):
     """Start the upsert stream over the tender files at ``source``; returns the query."""
     # By default a stream passes over files much older than the newest one it has seen.
@@ -171,7 +208,7 @@ def start_tender_stream(
     if name_filter:
         reader = reader.option("pathGlobFilter", name_filter)
     stream = reader.parquet(folder)
-    writer = stream.writeStream.foreachBatch(TenderUpsert(spark, paths, codes, config)).option(
+    writer = stream.writeStream.foreachBatch(TenderUpsert(spark, paths, codes, config, batches_per_snapshot)).option(
         "checkpointLocation", paths.checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -179,11 +216,15 @@ def start_tender_stream(
 
 
 def read_current_contracts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The current-contracts table: highest revision per contract."""
-    table = _existing(spark, paths.contracts, _CONTRACTS_DDL)
+    """The current-contracts table: highest revision per contract.
+
+    Reads what every batch changed; ``current_state`` reads less while a stream
+    runs, but needs to know how far it got.
+    """
+    table = _existing(spark, paths.contracts, f"{_CONTRACTS_DDL}, batch_id long")
     if table is None:
         return spark.createDataFrame([], schemas.TENDERS)
-    return latest_revision(table.drop("batch_id")).select(*schemas.TENDERS.fieldNames())
+    return latest_revision(table).select(*schemas.TENDERS.fieldNames())
 
 
 def read_sector_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:

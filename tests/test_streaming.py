@@ -13,9 +13,10 @@ from hydrotrust.operators.classify import sector_contracts
 from hydrotrust.operators.panel import panel_aggregates
 from hydrotrust.operators.risk import add_periods_and_flags
 from hydrotrust.sources.tables import read_table
-from hydrotrust.sources.tenders import current_contracts
+from hydrotrust.sources.tenders import current_contracts, latest_revision
 from hydrotrust.streaming.upsert import (
     StreamPaths,
+    current_state,
     read_current_contracts,
     read_sector_counts,
     start_tender_stream,
@@ -35,8 +36,8 @@ def split_feed(source: str, folder: str, parts: int) -> list[str]:
     return files
 
 
-def run(spark, feed, codes, paths, per_trigger):
-    q = start_tender_stream(spark, feed, codes, paths, max_files_per_trigger=per_trigger)
+def run(spark, feed, codes, paths, per_trigger, **options):
+    q = start_tender_stream(spark, feed, codes, paths, max_files_per_trigger=per_trigger, **options)
     q.awaitTermination()
     assert q.exception() is None
 
@@ -96,6 +97,22 @@ def test_restart_and_batch_sizes_do_not_change_the_result(spark, expected, scrat
     check(spark, paths, expected)
 
 
+def test_a_batch_reads_a_snapshot_and_the_changes_since(spark, expected, tmp_path):
+    data, contracts, _ = expected
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    split_feed(os.path.join(data, "tenders.parquet"), str(feed), 7)
+    paths = StreamPaths.under(str(tmp_path / "out"))
+    run(spark, str(feed), read_table(spark, data, "cpv_codes"), paths, 1, batches_per_snapshot=3)
+    check(spark, paths, expected)
+    assert sorted(os.listdir(paths.snapshots)) == ["before=3", "before=6"]
+    state = current_state(spark, paths, 7, every=3)
+    assert rows(latest_revision(state).drop("split"), ["contract_id"]) == contracts
+    names = state.select(F.input_file_name().alias("name")).distinct().collect()
+    files = {r.name.split("/out/")[1].split("/split=")[0] for r in names}
+    assert files == {"current_contracts_snapshots/before=6", "current_contracts/batch_id=6"}
+
+
 def test_single_batch_gives_the_same_tables(spark, expected, scratch):
     data, _, _ = expected
     codes = read_table(spark, data, "cpv_codes")
