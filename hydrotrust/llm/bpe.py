@@ -17,6 +17,7 @@ import unicodedata
 from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from hashlib import sha256
 
 import ahocorasick
 import numpy as np
@@ -31,8 +32,23 @@ from hydrotrust.llm.batches import slices, split_words
 END = "</w>"
 #: Added to the last letter of a word, in place of the end-of-word mark.
 LAST = 0x1000
-#: Words that a Python worker remembers; beyond that it starts anew.
-REMEMBERED = 800_000
+#: Bytes that each of a Python worker's memories may take; beyond that it starts anew.
+REMEMBERED_BYTES = 40_000_000
+#: About what an entry takes beside its letters and ids.
+ENTRY_BYTES = 250
+
+
+class Memory(dict):
+    """Results by word or pair, forgotten when they take too much room."""
+
+    room = REMEMBERED_BYTES
+
+    def keep(self, key: object, result: object, size: int) -> None:
+        self.room -= ENTRY_BYTES + size
+        if self.room < 0:
+            self.clear()
+            self.room = REMEMBERED_BYTES
+        self[key] = result
 
 
 def byte_letters() -> list[str]:
@@ -70,8 +86,8 @@ class Encoder:
         for token in self.ids:
             self.finder.add_word(token, len(token))
         self.finder.make_automaton()
-        self.fits: dict[tuple[str, str], bool] = {}
-        self.cuts: dict[str, list[int]] = {}
+        self.fits = Memory()
+        self.cuts = Memory()
 
         strings = {**{i: t for t, i in vocab.items()}, **{i: t for t, i in self.special.items()}}
         pieces = [f"{strings.get(i, '')} ".encode() for i in range(max(strings) + 1)]
@@ -98,10 +114,8 @@ class Encoder:
         """Whether the merges leave ``right`` after ``left`` (``""``: at the word's start)."""
         known = self.fits.get((left, right))
         if known is None:
-            if len(self.fits) > REMEMBERED:
-                self.fits.clear()
             known = self.merged(left + right) == ([left, right] if left else [right])
-            self.fits[left, right] = known
+            self.fits.keep((left, right), known, 2 * len(left + right))
         return known
 
     def cut(self, word: str) -> list[str]:
@@ -135,16 +149,14 @@ class Encoder:
             for piece in self.pattern.findall(part):
                 ids = self.cuts.get(piece)
                 if ids is None:
-                    if len(self.cuts) > REMEMBERED // 2:
-                        self.cuts.clear()
                     word = "".join([self.letters[b] for b in piece.encode()])
                     ids = [self.ids[t] for t in self.cut(word[:-1] + chr(ord(word[-1]) + LAST))]
-                    self.cuts[piece] = ids
+                    self.cuts.keep(piece, ids, 2 * len(piece) + 8 * len(ids))
                 out += ids
         return out
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def encoder(spec: str) -> Encoder:
     """The encoder of a vocabulary, built once in each Python worker."""
     return Encoder(spec)
@@ -155,22 +167,21 @@ class WordIds:
 
     def __init__(self, spec: str):
         self.encoder = encoder(spec)
-        self.seen: dict[str, bytes] = {}
+        self.seen = Memory()
 
     def of(self, words: list[str]) -> list[bytes]:
         """The ids of each word, as 32-bit numbers."""
-        if len(self.seen) > REMEMBERED:
-            self.seen.clear()
         out = []
         for word in words:
             ids = self.seen.get(word)
             if ids is None:
-                ids = self.seen[word] = array("i", self.encoder.encode(word)).tobytes()
+                ids = array("i", self.encoder.encode(word)).tobytes()
+                self.seen.keep(word, ids, 2 * len(word) + len(ids))
             out.append(ids)
         return out
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def word_ids(spec: str) -> WordIds:
     """The remembered words of a vocabulary, shared by the tasks of a Python worker."""
     return WordIds(spec)
@@ -230,6 +241,28 @@ def encode_documents(documents: DataFrame, vocabulary: str) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, token_ids array<int>")
 
 
+def token_digests(documents: DataFrame, vocabulary: str) -> DataFrame:
+    """``doc_id``, ``n_tokens`` and SHA-256 digests of every document's ids and of the text decoded from them.
+
+    ``ids_sha256`` is that of the decimal ids joined by one space.  Encoding and
+    decoding share one pass and one vocabulary per worker, and neither ids nor
+    texts leave it.  Null texts are as empty ones.
+    """
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = word_ids(vocabulary)
+        for batch in slices(batches):
+            ids = encode_texts(batch.column("text"), words)
+            written = pa.ListArray.from_arrays(ids.offsets, ids.flatten().cast(pa.string()))
+            columns = [pc.binary_join(written, " "), decode_texts(ids, words.encoder)]
+            digests = [pa.array([sha256(v.as_buffer() or b"").hexdigest() for v in c], pa.string()) for c in columns]
+            sizes = pc.list_value_length(ids).cast(pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sizes, *digests], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    rows = documents.select(F.col("doc_id").cast("long"), "text")
+    return rows.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
 def count_tokens(documents: DataFrame, vocabulary: str, keep: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, the columns ``keep`` and ``n_tokens`` of every document's whole text."""
 
