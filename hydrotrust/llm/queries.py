@@ -42,7 +42,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from four of five folds of the labelled ones."""
     documents = _read(spark, data_dir, "documents")
     labels = _read(spark, data_dir, "labels").where(_fold(5) != 0).select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(documents.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit_toxicity(toxicity.labelled_sample(documents, labels))
     found = toxicity.score_toxicity(documents, model)
     return found.select(
         "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans"
@@ -52,15 +52,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     vocabulary = bpe.read_vocabulary(spark, "file://" + _tokenizer("word_bpe_49k.json"))
-    encoded = bpe.encode_documents(_read(spark, data_dir, "documents"), vocabulary)
-    decoded = bpe.decode_documents(encoded, vocabulary)
-    ids = F.concat_ws(" ", F.col("token_ids").cast("array<string>"))
-    return decoded.select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
-    )
+    return bpe.token_digests(_read(spark, data_dir, "documents"), vocabulary)
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from hydrotrust.llm.batches import slices
 from hydrotrust.llm.crf import ChainCrf, fit_chain
+from hydrotrust.session import materialise
 
 WORD = regex.compile(r"\p{L}+")
 #: Lengths of the word beginnings used as features.
@@ -89,6 +90,26 @@ def windows(words: list[str], marks: list[int]) -> list[slice]:
     return found or [slice(max(0, middle - CONTEXT), middle + CONTEXT + 1)]
 
 
+def labelled_sample(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """``text`` and ``toxic`` of at most ``sample_rows`` different labelled texts, drawn by a hash of the text.
+
+    ``documents`` and ``labels`` (``toxic`` 0 or 1; others are ignored) share
+    ``doc_id``.  The draw sees hashes only; of all texts just those drawn are read
+    again and leave their task.  A text with both labels is toxic.
+    """
+    documents = documents.select("doc_id", "text").where("text is not null")
+    hashed = documents.select("doc_id", F.xxhash64("text").alias("draw"))
+    known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
+    texts = hashed.join(known, "doc_id").groupBy("draw").agg(F.max("toxic").alias("toxic"), F.min("doc_id").alias("doc_id"))
+    texts = materialise(texts, "labelled_texts")
+    # Twice as many as wanted lie below this hash on average, so each task offers few.
+    share = min(1.0, 2 * sample_rows / max(1, texts.count()))
+    if share < 1:
+        texts = texts.where(F.col("draw") <= int((share - 0.5) * 2**64))
+    drawn = F.broadcast(texts.orderBy("draw").limit(sample_rows))
+    return documents.withColumn("draw", F.xxhash64("text")).join(drawn, ["doc_id", "draw"]).select("text", "toxic")
+
+
 def fit_toxicity(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ChainCrf:
     """Fit the field to rows of ``text`` and ``toxic`` (0 or 1; other rows are ignored).
 
