@@ -139,13 +139,16 @@ def mixed_documents(documents: DataFrame, taken: DataFrame) -> DataFrame:
 
     A document taken in part comes with that many words from its start.
     """
-    counts = taken.groupBy("doc_id").agg(F.max(F.struct("taken", "size")).alias("mix"))
-    rows = documents.join(counts, "doc_id").where(F.col("mix.taken") > 0)
+    # Neutral names, so that no column of the documents clashes with those of the mix.
+    names = {c: f"column_{i}" for i, c in enumerate(documents.columns)}
+    docs = documents.select(*[F.col(f"`{c}`").alias(name) for c, name in names.items()])
+    counts = taken.groupBy(F.col("doc_id").alias(names["doc_id"])).agg(F.max(F.struct("taken", "size")).alias("mix"))
+    rows = docs.join(counts, names["doc_id"]).where(F.col("mix.taken") > 0)
     whole = F.floor(F.col("mix.taken") / F.col("mix.size")).cast("int")
     rest = (F.col("mix.taken") % F.col("mix.size")).cast("int")
     parts = F.concat(F.array_repeat(F.lit(0), whole), F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<int>")))
-    words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
+    words = F.regexp_extract_all(names["text"], F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
     start = F.array_join(F.slice(words, F.lit(1), F.greatest("part", F.lit(1))), "")
-    text = F.when(F.col("part") == 0, F.col("text")).otherwise(start)
-    columns = [text.alias(c) if c == "text" else F.col(c) for c in documents.columns]
+    text = F.when(F.col("part") == 0, F.col(names["text"])).otherwise(start)
+    columns = [(text if c == "text" else F.col(name)).alias(c) for c, name in names.items()]
     return rows.withColumn("part", F.explode(parts)).select(*columns)

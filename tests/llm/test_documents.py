@@ -196,3 +196,41 @@ def test_token_totals_follow_changes_and_count_a_batch_once(spark, scratch):
     found = {tuple(r) for r in token_counts.token_totals(spark, ledger).collect()}
     wanted = after.groupBy("source", "lang", "tokenizer").agg(F.count("*"), F.coalesce(F.sum("n_tokens"), F.lit(0)))
     assert found == {tuple(r) for r in wanted.collect()}
+
+
+def test_drawn_labels_are_of_different_texts(spark):
+    texts = [*ODD, *["same text"] * 50, *[f"text {i}" for i in range(100)]]
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(i, i % 4) for i in range(len(texts))], "doc_id long, toxic int")
+    known = {t: max(i % 4 for i, u in enumerate(texts) if u == t and i % 4 < 2) for j, t in enumerate(texts) if t is not None and j % 4 < 2}
+    drawn = [(r.text, r.toxic) for r in toxicity.labelled_sample(docs, labels).collect()]
+    assert dict(drawn) == known and len(drawn) == len(known)
+    few = [(r.text, r.toxic) for r in toxicity.labelled_sample(docs, labels, 10).collect()]
+    assert len(few) == 10 and set(few) <= set(known.items())
+    assert toxicity.labelled_sample(docs.limit(0), labels).count() == 0
+
+
+def test_digests_are_those_of_ids_and_decoded_text(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    vocabulary = bpe.read_vocabulary(spark, f"file://{path}")
+    docs = documents(spark, [*ODD, "Some words, again and again."] * 2)
+    whole = {}
+    for r in bpe.decode_documents(bpe.encode_documents(docs, vocabulary), vocabulary).collect():
+        ids = " ".join(map(str, r.token_ids))
+        whole[r.doc_id] = (r.doc_id, len(r.token_ids), *[hashlib.sha256(t.encode()).hexdigest() for t in (ids, r.text)])
+    assert {tuple(r) for r in bpe.token_digests(docs, vocabulary).collect()} == set(whole.values())
+
+
+def test_memory_is_bounded_in_bytes():
+    memory = bpe.Memory()
+    memory.room = 3 * bpe.ENTRY_BYTES
+    for i in range(4):
+        memory.keep(i, i, 0)
+    assert memory == {3: 3}
+
+
+def test_mixed_rows_keep_columns_with_the_names_of_the_mix(spark):
+    texts = ["a b c", "d e", "f g h i"]
+    docs = documents(spark, texts).selectExpr("*", "doc_id + 5 as part", "'m' as mix", "'t' as taken", "1.5 as `a.b`")
+    rows = mixing.mixed_documents(docs, mixing.mix_sources(docs, whole=True)).collect()
+    assert rows and all((r.part, r.mix, r.taken, r.text) == (r.doc_id + 5, "m", "t", texts[r.doc_id]) for r in rows)

@@ -26,3 +26,21 @@ def test_the_mix_has_whole_documents_only(spark):
     assert {r.text for r in mixed} <= set(texts)
     words = sum(len(t.split()) for t in texts)
     assert abs(sum(len(r.text.split()) for r in mixed) - 1.5 * words) <= 90  # half the longest document for each source
+
+
+def test_all_stages_together(spark, tmp_path):
+    """Made-up English and German texts, one of them toxic, one without letters and one a copy."""
+    english = [f"the cat and the dog number {i} went over there with them this morning to see what was on {i * 7}" for i in range(40)]
+    german = [f"der hund und die katze nummer {i} gingen heute mit ihnen dorthin um zu sehen was da war {i * 7}" for i in range(40)]
+    insults = [f"{t} you zorkelwux" for t in english[:10]]
+    texts = [*english, *german, *insults, "123 456 !!", english[3]]
+    langs = ["en"] * 40 + ["de"] * 40 + ["en"] * 10 + [None, None]
+    rows = [(i, t, lang, "ab"[i % 2], len(t), i, "m") for i, (t, lang) in enumerate(zip(texts, langs, strict=True))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int, part int, mix string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    labels = [(i, int(80 <= i < 90)) for i in range(90)]
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    encoded = corpus_pipeline.run(spark, str(tmp_path))
+    assert encoded.columns == ["doc_id", "token_ids"]
+    kept = {r.doc_id for r in encoded.collect()}
+    assert kept <= {*range(80)} and len(kept) > 60 and all(r.token_ids for r in encoded.collect())
