@@ -46,7 +46,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that are more likely toxic than not, as the table ``labels`` marks them."""
     labels = spark.read.parquet(table_path(sf_dir, "labels")).select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit_toxicity(toxicity.labelled_sample(docs, labels))
     return _judge(docs, toxicity.score_toxicity, model, "score < 0.5")
 
 
