@@ -9,6 +9,7 @@ from hydrotrust.config import DEFAULT, IndexConfig
 from hydrotrust.operators import audits
 from hydrotrust.operators.classify import add_sector_flags
 from hydrotrust.operators.coverage import area_spellings, code_coverage
+from hydrotrust.operators.signals import keyword_evidence, split_purchases
 from hydrotrust.plans.common import output_folder, scored_contracts, trimmed_names, unscored_sector_table
 from hydrotrust.plans.reference_sql import CURRENT_CTE, REVISIONS_CTE, SCORES_CTE, SECTOR_CTE, fold_sql, with_ctes
 from hydrotrust.functions.text import fold_text
@@ -61,6 +62,16 @@ def sector_code_coverage(spark: SparkSession, data_dir: str, config: IndexConfig
     return code_coverage(add_sector_flags(load_current_contracts(spark, data_dir), codes, config), codes)
 
 
+def split_purchase_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contracts that may be parts of one purchase, split to avoid open competition."""
+    return split_purchases(load_current_contracts(spark, data_dir))
+
+
+def sector_keyword_evidence(spark: SparkSession, data_dir: str, config: IndexConfig = DEFAULT) -> DataFrame:
+    """How every word in titles and names goes with sector codes, to adapt the keyword rules to another language."""
+    return keyword_evidence(load_current_contracts(spark, data_dir), read_table(spark, data_dir, "cpv_codes"), config)
+
+
 def bidder_area_concentration(spark: SparkSession, data_dir: str, config: IndexConfig = DEFAULT) -> DataFrame:
     """Share of sector contract value won by each bidder per area-year, as a Herfindahl index and top bidder.
 
@@ -291,3 +302,33 @@ SELECT c.code, c.code IN (SELECT cpv_short_8 FROM cpv_codes) AS listed, count(f.
   count(*) FILTER (NOT in_sector AND c.code IN (SELECT cpv_short_8 FROM cpv_codes)) AS n_missed,
   coalesce(sum(tender_finalprice) FILTER (NOT in_sector AND c.code IN (SELECT cpv_short_8 FROM cpv_codes)), 0)::DOUBLE AS value_missed
 FROM codes c LEFT JOIN found f USING (code) GROUP BY c.code"""
+
+SPLIT_PURCHASE_SIGNALS_SQL = with_ctes(CURRENT_CTE) + f""",
+related AS (
+  SELECT *, tender_publications_firstcallfortenderdate AS call, {fold_sql('buyer_name')} AS buyer,
+         {fold_sql('bidder_name')} AS bidder, substr(tender_cpvs, 1, 2) AS division
+  FROM current
+  WHERE buyer_name IS NOT NULL AND bidder_name IS NOT NULL AND tender_cpvs IS NOT NULL
+    AND tender_publications_firstcallfortenderdate IS NOT NULL
+)
+SELECT a.contract_id, count(*) AS n_together, min(b.call) AS first_call,
+       coalesce(sum(b.tender_finalprice), 0) AS value_together, max(b.tender_finalprice) AS largest_price
+FROM related a JOIN related b
+  ON a.country = b.country AND a.buyer = b.buyer AND a.bidder = b.bidder AND a.division = b.division
+     AND b.call BETWEEN a.call - INTERVAL 30 DAY AND a.call
+GROUP BY a.contract_id HAVING count(*) > 1"""
+
+SECTOR_KEYWORD_EVIDENCE_SQL = with_ctes(CURRENT_CTE, SCORES_CTE, SECTOR_CTE) + f""",
+words AS (
+  SELECT field, unnest(list_distinct(regexp_extract_all(text, '\\p{{L}}+'))) AS word,
+         coalesce(substr(tender_cpvs, 1, 8) IN (SELECT cpv_short_8 FROM cpv_codes), false) AS listed,
+         contract_id NOT IN (SELECT contract_id FROM sector) AS outside
+  FROM (
+    SELECT *, 'title' AS field, {fold_sql('tender_title')} AS text FROM current
+    UNION ALL SELECT *, 'buyer', {fold_sql('buyer_name')} FROM current
+    UNION ALL SELECT *, 'bidder', {fold_sql('bidder_name')} FROM current
+  )
+)
+SELECT field, word, count(*) AS n_contracts, count(*) FILTER (listed) AS n_listed,
+       count(*) FILTER (outside) AS n_outside, count(*) FILTER (listed AND outside) AS n_outside_listed
+FROM words GROUP BY field, word"""

@@ -20,6 +20,7 @@ from hydrotrust.operators.reports import (
     rank_areas,
     rounded_labels,
 )
+from hydrotrust.operators.robustness import index_scenarios, rank_changes
 from hydrotrust.plans.common import build_panel, index_panel, output_folder, sector_table, validated_surveys
 from hydrotrust.session import materialise
 from hydrotrust.sources.csv import write_index_csv
@@ -116,6 +117,16 @@ def area_index_confidence(spark: SparkSession, data_dir: str, config: IndexConfi
     )
 
 
+def index_robustness(spark: SparkSession, data_dir: str, config: IndexConfig = DEFAULT) -> DataFrame:
+    """Each area's index and rank without one red flag, without the survey and with equal pillar weights.
+
+    Shows before a ranking is published how far it hangs on any one choice.
+    """
+    surveys = survey_scores(validated_surveys(spark, data_dir)[0])
+    scenarios = materialise(index_scenarios(sector_table(spark, data_dir, config), surveys, config), "index_scenarios")
+    return rank_changes(scenarios)
+
+
 def named_area_report(
     spark: SparkSession, tables: Tables, areas: Sequence[str], output: str | None = None, config: IndexConfig = DEFAULT
 ) -> DataFrame:
@@ -218,3 +229,42 @@ SELECT country, settlement_name, year, lag(year) OVER w AS prev_year, integrity_
   pillar_cui - lag(pillar_cui) OVER w AS pillar_cui_change
 FROM yearly WHERE year IS NOT NULL
 WINDOW w AS (PARTITION BY country, settlement_name ORDER BY year)"""
+
+
+
+def _scenario(name: str, left_out: str = "", survey: str = "s.cui_survey_int") -> str:
+    """Area means of one scenario, from the sector contracts with one flag left out."""
+    flags = [f for f in ("singleb", "ncft", "corr_proc", "corr_submp", "corr_decp") if f != left_out]
+    total = " + ".join(f"CASE WHEN {f} = 99 THEN 0 ELSE {f} END" for f in flags)
+    known = " + ".join(f"({f} <> 99)::INT" for f in flags)
+    means = ", ".join(
+        f"avg(CASE WHEN {c} = 1 THEN score END) AS {m}"
+        for c, m in (("inv_contract", "avg_int_inv"), ("op_contract", "avg_int_op"), ("inter_contract", "avg_int_inter"))
+    )
+    return f"""
+  SELECT '{name}' AS scenario, country, p.settlement_name, avg(avg_int_inv) AS avg_int_inv, avg(avg_int_op) AS avg_int_op,
+         avg(avg_int_inter) AS avg_int_inter, avg({survey}) AS cui_survey_int
+  FROM (
+    SELECT country, settlement_name, year, {means}
+    FROM (SELECT *, 100 - ({total})::DOUBLE / nullif({known}, 0) AS score FROM sector)
+    GROUP BY country, settlement_name, year
+  ) p LEFT JOIN surveys s ON p.settlement_name = s.settlement_name AND p.year = s.year
+  GROUP BY country, p.settlement_name"""
+
+
+INDEX_ROBUSTNESS_SQL = with_ctes(CURRENT_CTE, SCORES_CTE, SECTOR_CTE, LOOKUPS_CTE) + ",\nweighted AS (" + " UNION ALL ".join(
+    [_scenario("base"), _scenario("no_survey", survey="NULL::DOUBLE")]
+    + [_scenario(f"no_{flag}", flag) for flag in ("singleb", "ncft", "corr_proc", "corr_submp", "corr_decp")]
+) + "\n),\nequal AS (" + _scenario("equal_weights") + "\n),\nscored AS (" + (
+    index_select("weighted", "scenario, country, settlement_name")
+    + "\nUNION ALL" + index_select("equal", "scenario, country, settlement_name", (1, 1, 1))
+) + """
+),
+ranks AS (
+  SELECT scenario, country, settlement_name, integrity_index,
+         rank() OVER (PARTITION BY scenario ORDER BY round(integrity_index, 6) DESC)::INT AS rank
+  FROM scored
+)
+SELECT r.*, r.rank - b.rank AS rank_change
+FROM ranks r LEFT JOIN (SELECT * FROM ranks WHERE scenario = 'base') b
+  ON r.country IS NOT DISTINCT FROM b.country AND r.settlement_name IS NOT DISTINCT FROM b.settlement_name"""
