@@ -34,8 +34,12 @@ from hydrotrust.session import discard, materialise
 
 #: Sets of a group from which its pivot is chosen.
 PIVOT_SAMPLE = 32
-#: Sets of a group that are compared in one task, twice this number at most.
+#: Elements of each set, the smallest ones, by which the pivot is chosen.
+PIVOT_ELEMENTS = 128
+#: Sets of a group that go to one task, twice this number where they are compared.
 BLOCK = 2000
+#: Bits of the filter on texts, a power of two: 4 MB.
+FILTER_BITS = 1 << 25
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -169,20 +173,43 @@ def _linked(size_a, size_b, differences, percent: int):
     return 100 * (size_a + size_b - differences) >= percent * (size_a + size_b + differences)
 
 
+def wanted_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``wanted`` with their ``text``, joined by ``doc_id``.
+
+    A bitmap of the wanted ids' hashes, of fixed size, leaves out most other texts
+    before the shuffle.  If very many are wanted it lets more through.
+    """
+    place = F.xxhash64("doc_id").bitwiseAND(FILTER_BITS - 1)
+    # A bitmap of the aggregate has 2**15 bits.
+    part, bit = F.shiftright(place, 15).alias("part"), place.bitwiseAND((1 << 15) - 1)
+    bitmaps = wanted.groupBy(part).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    mask = F.element_at(F.array(*[F.lit(1 << i) for i in range(8)]), bit.bitwiseAND(7).cast("int") + 1)
+    rows = texts.select("doc_id", "text", part).join(F.broadcast(bitmaps), "part").where(byte.bitwiseAND(mask) != 0)
+    return wanted.join(rows.select("doc_id", "text"), "doc_id")
+
+
 def group_pivots(sets: DataFrame) -> DataFrame:
-    """``root``, ``pivot`` and its set ``center``: the most central of a sample of each group."""
+    """``root``, ``block``, ``pivot`` and its set ``center``: the set nearest to what most sets of the group hold.
+
+    What most of them hold is taken from a sample, and sets are compared by their
+    smallest elements.  Each block of a group has a row of its own.
+    """
+    lowest = sets.select("root", "block", "blocks", "doc_id", F.slice("grams", 1, PIVOT_ELEMENTS).alias("low"))
     order = Window.partitionBy("root").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = sets.withColumn("place", F.row_number().over(order)).where(F.col("place") <= PIVOT_SAMPLE).drop("place")
+    sample = lowest.withColumn("place", F.row_number().over(order)).where(F.col("place") <= PIVOT_SAMPLE)
 
-    def choose(group: pd.DataFrame) -> pd.DataFrame:
-        all_ = [np.asarray(g) for g in group.grams]
-        values, counts = np.unique(np.concatenate(all_), return_counts=True)
-        # Least total difference from the sample: elements that most sets have count for a set, others against it.
-        gain = [(2 * counts[np.searchsorted(values, g)] - len(all_)).sum() for g in all_]
-        best = group.iloc[int(np.argmax(gain))]
-        return pd.DataFrame({"root": [best.root], "pivot": [best.doc_id], "center": [best.grams]})
+    def usual(group: pd.DataFrame) -> pd.DataFrame:
+        values, counts = np.unique(np.concatenate(list(group.low)), return_counts=True)
+        blocks = np.arange(group.blocks.iloc[0])
+        return pd.DataFrame({"root": group.root.iloc[0], "block": blocks, "usual": [values[2 * counts > len(group)]] * len(blocks)})
 
-    return sample.groupBy("root").applyInPandas(choose, "root long, pivot long, center array<long>")
+    held = sample.groupBy("root").applyInPandas(usual, "root long, block int, usual array<long>")
+    far = F.size("low") + F.size("usual") - 2 * F.size(F.array_intersect("low", "usual"))
+    nearest = lowest.join(held, ["root", "block"]).groupBy("root").agg(F.min(F.struct(far.alias("far"), "doc_id")).alias("nearest"))
+    pivots = nearest.select(F.col("nearest.doc_id").alias("doc_id"))
+    blocks = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    return sets.join(pivots, "doc_id").select("root", blocks, F.col("doc_id").alias("pivot"), F.col("grams").alias("center"))
 
 
 def parity_sketch(elements: np.ndarray, size: int) -> bytes:
@@ -226,7 +253,8 @@ def measured_sets(sets: DataFrame, pivots: DataFrame, percent: int) -> DataFrame
                 shared = max(common, -(-far * percent // (100 + percent)))
                 out.append(
                     {
-                        "root": row["root"], "doc_id": row["doc_id"], "pivot": row["pivot"], "size": size, "linked": linked,
+                        "root": row["root"], "block": row["block"], "blocks": row["blocks"], "doc_id": row["doc_id"],
+                        "pivot": row["pivot"], "size": size, "linked": linked,
                         "new": new, "gone": gone, "keys": 0 if linked else far - common + 1,
                         "partner_keys": max(0, far - shared + 1) if far else 0,
                         "sketch": parity_sketch(np.concatenate([new, gone]), size),
@@ -236,21 +264,23 @@ def measured_sets(sets: DataFrame, pivots: DataFrame, percent: int) -> DataFrame
 
     longs = pa.list_(pa.int64())
     schema = pa.schema(
-        [("root", pa.int64()), ("doc_id", pa.int64()), ("pivot", pa.int64()), ("size", pa.int64()), ("linked", pa.bool_())]
-        + [("new", longs), ("gone", longs), ("keys", pa.int32()), ("partner_keys", pa.int32()), ("sketch", pa.binary())]
+        [("root", pa.int64()), ("block", pa.int32()), ("blocks", pa.int32()), ("doc_id", pa.int64()), ("pivot", pa.int64())]
+        + [("size", pa.int64()), ("linked", pa.bool_()), ("new", longs), ("gone", longs), ("keys", pa.int32()), ("partner_keys", pa.int32()), ("sketch", pa.binary())]
     )
-    text = "root long, doc_id long, pivot long, size long, linked boolean, new array<long>, gone array<long>, keys int, partner_keys int, sketch binary"
-    return sets.join(pivots, "root").mapInArrow(measure, text)
+    text = "root long, block int, blocks int, doc_id long, pivot long, size long, linked boolean, "
+    text += "new array<long>, gone array<long>, keys int, partner_keys int, sketch binary"
+    return sets.join(pivots, ["root", "block"]).mapInArrow(measure, text)
 
 
 def other_links(measured: DataFrame, percent: int) -> DataFrame:
     """Links ``a``, ``b`` between sets of a group of which one isn't linked to the pivot."""
     # Groups in which every set is linked to the pivot are done.
-    unresolved = measured.where(~F.col("linked")).select("root").distinct()
+    unresolved = measured.where(~F.col("linked")).select("root", "blocks").distinct()
+    unresolved = unresolved.select("root", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
 
     def keyed(rows: DataFrame, name: str, keys: str) -> DataFrame:
         sizes = [F.col("size").alias(f"size_{name}"), F.size("new").alias(f"new_{name}"), F.size("gone").alias(f"gone_{name}")]
-        rows = rows.join(unresolved, "root", "left_semi")
+        rows = rows.join(unresolved, ["root", "block"], "left_semi")
         first = F.slice(F.concat("new", "gone"), F.lit(1), F.col(keys))
         return rows.select("root", F.col("doc_id").alias(name), *sizes, F.posexplode(first).alias(f"at_{name}", "key"))
 
@@ -273,27 +303,22 @@ def near_pairs(pairs: DataFrame, measured: DataFrame, percent: int) -> DataFrame
         for batch in batches:
             columns = [batch.column(name).to_pylist() for name in ("size_a", "size_b", "sketch_a", "sketch_b")]
             near = [_linked(m, n, least_difference(x, y), percent) for m, n, x, y in zip(*columns, strict=True)]
-            yield batch.select(["root", "a", "b"]).filter(pa.array(near, pa.bool_()))
+            yield batch.select(["root", "a", "b", "block_a", "block_b"]).filter(pa.array(near, pa.bool_()))
 
     for name in ("a", "b"):
-        own = measured.select(F.col("doc_id").alias(name), F.col("size").alias(f"size_{name}"), F.col("sketch").alias(f"sketch_{name}"))
+        own = measured.select(F.col("doc_id").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in ("size", "sketch", "block")])
         pairs = pairs.join(own, name)
-    return pairs.mapInArrow(compare, "root long, a long, b long")
+    return pairs.mapInArrow(compare, "root long, a long, b long, block_a int, block_b int")
 
 
 def verified_links(pairs: DataFrame, measured: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (``root``, ``a``, ``b``) whose sets reach the threshold.
+    """The ``pairs`` (``root``, ``a``, ``b`` and their blocks) whose sets reach the threshold.
 
-    Sets are sent to tasks by group, not by pair.  A group of more than ``BLOCK`` sets
-    is cut into blocks; a task holds those sets of two blocks that have a pair there.
+    Sets are sent to tasks by group, not by pair: a task holds those sets of two
+    blocks of a group that have a pair there.
     """
-    blocks = measured.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-
-    def block(name: str):
-        return F.pmod(F.xxhash64(name), F.col("blocks")).cast("int")
-
     keys = ("root", "first", "second")
-    asked = pairs.join(blocks, "root").select("root", block("a").alias("first"), block("b").alias("second"), "a", "b")
+    asked = pairs.select("root", F.col("block_a").alias("first"), F.col("block_b").alias("second"), "a", "b")
     needed = asked.select(*keys, F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sent = needed.join(measured.select("doc_id", "size", "new", "gone"), "doc_id")
     sent = sent.withColumnsRenamed({key: f"sent_{key}" for key in keys})
@@ -333,11 +358,16 @@ def ngram_components(documents: DataFrame, words: int = 5, percent: int = 80) ->
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             grams = _lists([np.sort(s.view(np.int64)).view(np.uint64) for s in shingle_sets(batch.column("text"), words)])
-            yield pa.RecordBatch.from_arrays([batch.column("root"), batch.column("doc_id"), grams], ["root", "doc_id", "grams"])
-
-    several = members.join(members.groupBy("root").count().where("count > 1").select("root"), "root", "left_semi")
-    sets = several.select("root", "doc_id").join(texts, "doc_id").select("root", "doc_id", "text")
-    sets = materialise(sets.mapInArrow(to_sets, "root long, doc_id long, grams array<long>"), "sets")
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), grams], [*kept, "grams"])
+
+    # A group is dealt to tasks in blocks, so a very large one does not stay in one task.
+    kept = ["root", "block", "blocks", "doc_id"]
+    counted = members.groupBy("root").count().where("count > 1")
+    counted = counted.select("root", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int").alias("block")
+    several = materialise(members.join(counted, "root").select("root", block, "blocks", "doc_id"), "several")
+    sets = wanted_texts(texts, several).select(*kept, "text").mapInArrow(to_sets, "root long, block int, blocks int, doc_id long, grams array<long>")
+    sets = materialise(sets, "sets")
     measured = materialise(measured_sets(sets, group_pivots(sets), percent), "measured_sets")
     discard(sets)
     to_pivot = measured.where("linked").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b"))
