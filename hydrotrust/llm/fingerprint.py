@@ -53,6 +53,25 @@ def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
     return added.select(*keys, F.array(*numbers).alias("numbers"))
 
 
+def _with_sums(sums: Column) -> Column:
+    """A fingerprint from sums of two: the four numbers of whole paragraphs are taken modulo a power of two."""
+    return F.concat(F.transform(F.slice(sums, 1, 4), lambda x: x.bitwiseAND(LOW)), F.slice(sums, 5, 1 + BITS))
+
+
+def with_paragraphs(numbers: Column, added: Column) -> Column:
+    """The fingerprint of a text with more paragraphs, from its own and that of the paragraphs added."""
+    return _with_sums(F.zip_with(numbers, added, lambda x, y: x + y))
+
+
+def without_paragraphs(numbers: Column, removed: Column) -> Column:
+    """The fingerprint of a text with fewer paragraphs; it must hold those removed.
+
+    Without all its paragraphs a text has a fingerprint of zeros, which no text has
+    itself: an empty text has one empty paragraph.
+    """
+    return _with_sums(F.zip_with(numbers, removed, lambda x, y: x - y))
+
+
 def as_text(numbers: Column) -> Column:
     """A fingerprint's numbers in hexadecimal digits, separated by dots."""
     return F.lower(F.array_join(F.transform(numbers, F.hex), "."))

@@ -87,11 +87,16 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
-def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokens of all documents by source, language and tokenizer, after one batch that delivers them."""
+def counted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document, with its source, language and the tokenizer's name."""
     name = "word_bpe_49k.json"
     vocabulary = bpe.read_vocabulary(spark, "file://" + _tokenizer(name))
     counted = bpe.count_tokens(_read(spark, data_dir, "documents"), vocabulary, keep=["source", "lang"])
+    return counted.withColumn("tokenizer", F.lit(name))
+
+
+def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of all documents by source, language and tokenizer, after one batch that delivers them."""
     ledger = run_folder(spark, "token_totals")
-    token_counts.commit_batch(token_counts.inserts(counted.withColumn("tokenizer", F.lit(name))), ledger, "first delivery")
+    token_counts.commit_batch(token_counts.inserts(counted_documents(spark, data_dir)), ledger, "first delivery")
     return token_counts.token_totals(spark, ledger)

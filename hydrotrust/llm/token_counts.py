@@ -23,6 +23,11 @@ def inserts(counted: DataFrame) -> DataFrame:
     return counted.select(*KEYS, "n_tokens", F.lit(1).alias("sign"))
 
 
+def removals(counted: DataFrame) -> DataFrame:
+    """Signed rows for documents that go, with the keys and ``n_tokens`` they were delivered with."""
+    return counted.select(*KEYS, "n_tokens", F.lit(-1).alias("sign"))
+
+
 def changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Signed rows that turn one state of the documents into another.
 

@@ -142,6 +142,16 @@ def test_fingerprints(spark):
     assert fingerprint.fingerprint_edits(documents(spark, [])).count() == 0
 
 
+def test_fingerprints_gain_and_lose_paragraphs(spark):
+    texts = {"all": "One two. Three!\nb c d e f\n\nb c d e f", "fewer": "\nOne two. Three!\nb c d e f", "one": "b c d e f"}
+    found = fingerprint.fingerprints(spark.createDataFrame(list(texts.items()), "name string, text string"), ["name"])
+    row = found.groupBy().pivot("name", list(texts)).agg(F.first("numbers"))
+    row = row.select("*", fingerprint.with_paragraphs("fewer", "one").alias("grown"), fingerprint.without_paragraphs("all", "one").alias("cut"))
+    row = row.withColumn("none", fingerprint.without_paragraphs("one", "one")).head()
+    assert row.grown == row["all"] != row.fewer == row.cut
+    assert set(row.none) == {0}
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(5)
     letters = {"aa": "abcde", "bb": "cdefgé"}
@@ -198,6 +208,16 @@ def test_token_totals_follow_changes_and_count_a_batch_once(spark, scratch):
     assert found == {tuple(r) for r in wanted.collect()}
 
 
+def test_removed_documents_leave_no_total(spark, scratch):
+    keys = "source string, lang string, tokenizer string, n_tokens long"
+    rows = spark.createDataFrame([("a", "x", "v1", 10), ("a", "x", "v1", 10), ("b", None, "v1", 5)], keys)
+    ledger = f"file://{scratch}/removals"
+    token_counts.commit_batch(token_counts.inserts(rows), ledger, "1")
+    for _ in range(2):
+        token_counts.commit_batch(token_counts.removals(rows.where("source = 'b'")), ledger, "2")
+    assert [tuple(r) for r in token_counts.token_totals(spark, ledger).collect()] == [("a", "x", "v1", 2, 20)]
+
+
 def test_drawn_labels_are_of_different_texts(spark):
     texts = [*ODD, *["same text"] * 50, *[f"text {i}" for i in range(100)]]
     docs = documents(spark, texts)
