@@ -44,8 +44,9 @@ def components(texts, size, percent):
     return [(i, len(s), c) for i, (s, c) in enumerate(zip(sets, found, strict=True))]
 
 
-@pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
-def test_ngram_components_match_all_pairs(spark, size, percent):
+@pytest.mark.parametrize(("size", "percent", "block"), [(3, 90, ngram_join.BLOCK), (5, 80, 4)])
+def test_ngram_components_match_all_pairs(spark, monkeypatch, size, percent, block):
+    monkeypatch.setattr(ngram_join, "BLOCK", block)
     rng = random.Random(size)
     texts = list(ODD)
     for length in (4, 40, 200):
