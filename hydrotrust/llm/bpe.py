@@ -2,8 +2,7 @@
 
 A cut of a word into tokens is the one that the merge rules make exactly if the
 rules leave every pair of neighbouring tokens as it is.  So the encoder takes the
-longest token at each place, from one Aho-Corasick pass over the word, checks it
-against its neighbour in a table of compatible pairs and goes back to a shorter
+longest token at each place, checks it against its neighbour in a table of compatible pairs and goes back to a shorter
 token where they don't fit.  No place is tried twice, so the time is linear.
 
 The text handling follows vocabulary files with lower-cased words, byte-level
@@ -16,10 +15,10 @@ import json
 import unicodedata
 from array import array
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import lru_cache
 from hashlib import sha256
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -32,8 +31,9 @@ from hydrotrust.llm.batches import slices, split_words
 END = "</w>"
 #: Added to the last letter of a word, in place of the end-of-word mark.
 LAST = 0x1000
-#: Bytes that each of a Python worker's memories may take; beyond that it starts anew.
-REMEMBERED_BYTES = 40_000_000
+#: Bytes that a Python worker's memories of pieces and of pairs may take; beyond that they start anew.
+PIECE_BYTES = 80_000_000
+PAIR_BYTES = 40_000_000
 #: About what an entry takes beside its letters and ids.
 ENTRY_BYTES = 250
 
@@ -41,13 +41,15 @@ ENTRY_BYTES = 250
 class Memory(dict):
     """Results by word or pair, forgotten when they take too much room."""
 
-    room = REMEMBERED_BYTES
+    def __init__(self, most: int):
+        super().__init__()
+        self.most = self.room = most
 
     def keep(self, key: object, result: object, size: int) -> None:
         self.room -= ENTRY_BYTES + size
         if self.room < 0:
             self.clear()
-            self.room = REMEMBERED_BYTES
+            self.room = self.most
         self[key] = result
 
 
@@ -82,12 +84,10 @@ class Encoder:
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None
         split = next(p for p in data["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.pattern = regex.compile(split["pattern"]["Regex"])
-        self.finder = ahocorasick.Automaton()
-        for token in self.ids:
-            self.finder.add_word(token, len(token))
-        self.finder.make_automaton()
-        self.fits = Memory()
-        self.cuts = Memory()
+        self.line_pattern = regex.compile(f"(?:{split['pattern']['Regex']})|\n")
+        self.longest = max(map(len, self.ids))
+        self.fits = Memory(PAIR_BYTES)
+        self.cuts = Memory(PIECE_BYTES)
 
         strings = {**{i: t for t, i in vocab.items()}, **{i: t for t, i in self.special.items()}}
         pieces = [f"{strings.get(i, '')} ".encode() for i in range(max(strings) + 1)]
@@ -120,71 +120,85 @@ class Encoder:
 
     def cut(self, word: str) -> list[str]:
         """Tokens of a word whose last letter is marked."""
-        sizes: list[list[int]] = [[] for _ in word]
-        for end, size in self.finder.iter(word):
-            sizes[end + 1 - size].append(size)  # shorter ones end, and so come, first
-        tokens: list[str] = []
-        place = 0
-        while place < len(word):
-            if sizes[place]:
-                token = word[place : place + sizes[place].pop()]
-                if self.compatible(tokens[-1] if tokens else "", token):
+        ids, fits = self.ids, self.fits
+        left = [min(n, self.longest) for n in range(len(word), 0, -1)]  # the longest size not yet tried at each place
+        tokens = [""]
+        place, end = 0, len(word)
+        while place < end:
+            size = left[place]
+            while size and (token := word[place : place + size]) not in ids:
+                size -= 1
+            if size:
+                left[place] = size - 1
+                known = fits.get((tokens[-1], token))
+                if known or (known is None and self.compatible(tokens[-1], token)):
                     tokens.append(token)
-                    place += len(token)
-            elif tokens:
+                    place += size
+            elif place:
+                left[place] = 0
                 place -= len(tokens.pop())
             else:
                 raise ValueError("the vocabulary lacks single letters")
-        return tokens
-
-    def encode(self, text: str) -> list[int]:
-        """Ids of a text; strings of special tokens in it become those tokens."""
-        out: list[int] = []
+        return tokens[1:]
+
+    def piece_ids(self, piece: str) -> bytes:
+        """The ids of a piece of normalised text, as 32-bit numbers."""
+        ids = self.cuts.get(piece)
+        if ids is None:
+            word = "".join([self.letters[b] for b in piece.encode()])
+            ids = array("i", [self.ids[t] for t in self.cut(word[:-1] + chr(ord(word[-1]) + LAST))]).tobytes()
+            self.cuts.keep(piece, ids, 2 * len(piece) + len(ids))
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        """Ids of a text, as 32-bit numbers; strings of special tokens in it become those tokens."""
+        out = []
         for part in self.special_pattern.split(text) if self.special_pattern else [text]:
             if part in self.special:
-                out.append(self.special[part])
-                continue
-            # One letter at a time: a capital sigma at a word's end gets no form of its own.
-            part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            for piece in self.pattern.findall(part):
-                ids = self.cuts.get(piece)
-                if ids is None:
-                    word = "".join([self.letters[b] for b in piece.encode()])
-                    ids = [self.ids[t] for t in self.cut(word[:-1] + chr(ord(word[-1]) + LAST))]
-                    self.cuts.keep(piece, ids, 2 * len(piece) + 8 * len(ids))
-                out += ids
+                out.append(array("i", [self.special[part]]).tobytes())
+            else:
+                out += map(self.piece_ids, self.pattern.findall(normalised(part)))
+        return b"".join(out)
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, as 32-bit numbers; words are free of line breaks."""
+        text = "\n".join([*words, ""])
+        special = {}
+        if self.special_pattern and self.special_pattern.search(text):
+            special = {i: self.encode(w) for i, w in enumerate(words) if self.special_pattern.search(w)}
+            text = "\n".join([*("" if i in special else w for i, w in enumerate(words)), ""])
+        out: list[bytes] = []
+        own: list[bytes] = []
+        for piece in self.line_pattern.findall(normalised(text)):
+            if piece == "\n":
+                out.append(b"".join(own))
+                own = []
+            else:
+                own.append(self.piece_ids(piece))
+        for i, ids in special.items():
+            out[i] = ids
         return out
 
 
+def normalised(text: str) -> str:
+    """``text`` composed and in lower case, one letter at a time: a capital sigma at a word's end gets no form of its own."""
+    return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+
+
 @lru_cache(maxsize=1)
 def encoder(spec: str) -> Encoder:
     """The encoder of a vocabulary, built once in each Python worker."""
     return Encoder(spec)
 
 
-class WordIds:
-    """Ids of words, remembering those that it has seen."""
-
-    def __init__(self, spec: str):
-        self.encoder = encoder(spec)
-        self.seen = Memory()
-
-    def of(self, words: list[str]) -> list[bytes]:
-        """The ids of each word, as 32-bit numbers."""
-        out = []
-        for word in words:
-            ids = self.seen.get(word)
-            if ids is None:
-                ids = array("i", self.encoder.encode(word)).tobytes()
-                self.seen.keep(word, ids, 2 * len(word) + len(ids))
-            out.append(ids)
-        return out
-
-
-@lru_cache(maxsize=1)
-def word_ids(spec: str) -> WordIds:
-    """The remembered words of a vocabulary, shared by the tasks of a Python worker."""
-    return WordIds(spec)
+@contextmanager
+def task_encoder(spec: str) -> Iterator[Encoder]:
+    """The worker's encoder for one task; the pieces that it remembers go afterwards, as other jobs use the worker too."""
+    shared = encoder(spec)
+    try:
+        yield shared
+    finally:
+        shared.cuts = Memory(PIECE_BYTES)
 
 
 def take_runs(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -194,10 +208,10 @@ def take_runs(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.nda
     return data[np.repeat(shift, sizes) + np.arange(ends[-1] if len(ends) else 0)]
 
 
-def encode_texts(texts: pa.Array, words: WordIds) -> pa.ListArray:
+def encode_texts(texts: pa.Array, vocabulary: Encoder) -> pa.ListArray:
     """Ids of each text; no token crosses white space, so each distinct word is encoded once."""
     distinct, places, starts = split_words(texts)
-    ids = words.of(distinct)
+    ids = vocabulary.encode_words(distinct)
     sizes = np.array([len(x) // 4 for x in ids], np.int64)
     flat = np.frombuffer(b"".join(ids), np.int32)
     lengths = sizes[places]
@@ -233,10 +247,10 @@ def encode_documents(documents: DataFrame, vocabulary: str) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_ids(vocabulary)
-        for batch in slices(batches):
-            ids = encode_texts(batch.column("text"), words)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "token_ids"])
+        with task_encoder(vocabulary) as words:
+            for batch in slices(batches):
+                ids = encode_texts(batch.column("text"), words)
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "token_ids"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, token_ids array<int>")
 
@@ -250,14 +264,14 @@ def token_digests(documents: DataFrame, vocabulary: str) -> DataFrame:
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_ids(vocabulary)
-        for batch in slices(batches):
-            ids = encode_texts(batch.column("text"), words)
-            written = pa.ListArray.from_arrays(ids.offsets, ids.flatten().cast(pa.string()))
-            columns = [pc.binary_join(written, " "), decode_texts(ids, words.encoder)]
-            digests = [pa.array([sha256(v.as_buffer() or b"").hexdigest() for v in c], pa.string()) for c in columns]
-            sizes = pc.list_value_length(ids).cast(pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sizes, *digests], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+        with task_encoder(vocabulary) as words:
+            for batch in slices(batches):
+                ids = encode_texts(batch.column("text"), words)
+                written = pa.ListArray.from_arrays(ids.offsets, ids.flatten().cast(pa.string()))
+                columns = [pc.binary_join(written, " "), decode_texts(ids, words)]
+                digests = [pa.array([sha256(v.as_buffer() or b"").hexdigest() for v in c], pa.string()) for c in columns]
+                sizes = pc.list_value_length(ids).cast(pa.int64())
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sizes, *digests], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     rows = documents.select(F.col("doc_id").cast("long"), "text")
     return rows.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
@@ -267,11 +281,11 @@ def count_tokens(documents: DataFrame, vocabulary: str, keep: Sequence[str] = ()
     """``doc_id``, the columns ``keep`` and ``n_tokens`` of every document's whole text."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_ids(vocabulary)
-        for batch in slices(batches):
-            sizes = pc.list_value_length(encode_texts(batch.column("text"), words)).cast(pa.int64())
-            columns = [batch.column(c) for c in ("doc_id", *keep)]
-            yield pa.RecordBatch.from_arrays([*columns, sizes], ["doc_id", *keep, "n_tokens"])
+        with task_encoder(vocabulary) as words:
+            for batch in slices(batches):
+                sizes = pc.list_value_length(encode_texts(batch.column("text"), words)).cast(pa.int64())
+                columns = [batch.column(c) for c in ("doc_id", *keep)]
+                yield pa.RecordBatch.from_arrays([*columns, sizes], ["doc_id", *keep, "n_tokens"])
 
     rows = documents.select("doc_id", *keep, "text")
     return rows.mapInArrow(count, rows.drop("text").schema.add("n_tokens", "long"))

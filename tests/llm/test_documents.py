@@ -107,6 +107,24 @@ def test_backtracking_equals_merging():
         assert encoder.cut(word) == encoder.merged(word)
 
 
+def test_pieces_are_forgotten_after_a_task():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        spec = file.read()
+    with bpe.task_encoder(spec) as encoder:
+        encoded = encoder.encode_words(["one,two", "", "ΑΣ<|endoftext|>", "two"])
+        assert encoded == [encoder.encode(w) for w in ("one,two", "", "ΑΣ<|endoftext|>", "two")]
+        assert {"one", ",", "two"} <= encoder.cuts.keys()
+    assert not encoder.cuts and encoder.fits
+
+
+def test_only_wanted_rows_stay(spark):
+    rows = spark.range(5000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
+    found = ngram_join.wanted_rows(rows, rows.where("doc_id % 100 = 7"))
+    ids = {r.doc_id for r in found.collect()}
+    assert found.columns == rows.columns and {*range(7, 5000, 100)} <= ids and len(ids) < 100
+
+
 def test_mix_meets_the_targets(spark):
     rng = random.Random(3)
     texts = [*ODD, *(words(rng, "ab", rng.randint(1, 80)) for _ in range(300))]
