@@ -173,11 +173,11 @@ def _linked(size_a, size_b, differences, percent: int):
     return 100 * (size_a + size_b - differences) >= percent * (size_a + size_b + differences)
 
 
-def wanted_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of ``wanted`` with their ``text``, joined by ``doc_id``.
+def wanted_rows(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``doc_id`` is in ``wanted``, and few others: no row is shuffled.
 
-    A bitmap of the wanted ids' hashes, of fixed size, leaves out most other texts
-    before the shuffle.  If very many are wanted it lets more through.
+    A bitmap of the wanted ids' hashes, of fixed size, tells them apart.  If very
+    many are wanted it lets more through.
     """
     place = F.xxhash64("doc_id").bitwiseAND(FILTER_BITS - 1)
     # A bitmap of the aggregate has 2**15 bits.
@@ -185,8 +185,8 @@ def wanted_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     bitmaps = wanted.groupBy(part).agg(F.bitmap_construct_agg(bit).alias("bits"))
     byte = F.conv(F.hex(F.substring("bits", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     mask = F.element_at(F.array(*[F.lit(1 << i) for i in range(8)]), bit.bitwiseAND(7).cast("int") + 1)
-    rows = texts.select("doc_id", "text", part).join(F.broadcast(bitmaps), "part").where(byte.bitwiseAND(mask) != 0)
-    return wanted.join(rows.select("doc_id", "text"), "doc_id")
+    found = rows.select("*", part).join(F.broadcast(bitmaps), "part").where(byte.bitwiseAND(mask) != 0)
+    return found.select(*rows.columns)
 
 
 def group_pivots(sets: DataFrame) -> DataFrame:
@@ -207,9 +207,9 @@ def group_pivots(sets: DataFrame) -> DataFrame:
     held = sample.groupBy("root").applyInPandas(usual, "root long, block int, usual array<long>")
     far = F.size("low") + F.size("usual") - 2 * F.size(F.array_intersect("low", "usual"))
     nearest = lowest.join(held, ["root", "block"]).groupBy("root").agg(F.min(F.struct(far.alias("far"), "doc_id")).alias("nearest"))
-    pivots = nearest.select(F.col("nearest.doc_id").alias("doc_id"))
+    pivots = materialise(nearest.select(F.col("nearest.doc_id").alias("doc_id")), "pivots")
     blocks = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
-    return sets.join(pivots, "doc_id").select("root", blocks, F.col("doc_id").alias("pivot"), F.col("grams").alias("center"))
+    return wanted_rows(sets, pivots).join(pivots, "doc_id").select("root", blocks, F.col("doc_id").alias("pivot"), F.col("grams").alias("center"))
 
 
 def parity_sketch(elements: np.ndarray, size: int) -> bytes:
@@ -280,9 +280,10 @@ def other_links(measured: DataFrame, percent: int) -> DataFrame:
 
     def keyed(rows: DataFrame, name: str, keys: str) -> DataFrame:
         sizes = [F.col("size").alias(f"size_{name}"), F.size("new").alias(f"new_{name}"), F.size("gone").alias(f"gone_{name}")]
-        rows = rows.join(unresolved, ["root", "block"], "left_semi")
-        first = F.slice(F.concat("new", "gone"), F.lit(1), F.col(keys))
-        return rows.select("root", F.col("doc_id").alias(name), *sizes, F.posexplode(first).alias(f"at_{name}", "key"))
+        # Only the elements that are compared are shuffled, not whole differences.
+        first = F.slice(F.concat("new", "gone"), F.lit(1), F.col(keys)).alias("first")
+        rows = rows.select("root", "block", F.col("doc_id").alias(name), *sizes, first).join(unresolved, ["root", "block"], "left_semi")
+        return rows.drop("block").select("*", F.posexplode("first").alias(f"at_{name}", "key")).drop("first")
 
     ones = keyed(measured.where(~F.col("linked")), "a", "keys").alias("one")
     twos = keyed(measured, "b", "partner_keys").alias("two")
@@ -366,7 +367,7 @@ def ngram_components(documents: DataFrame, words: int = 5, percent: int = 80) ->
     counted = counted.select("root", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int").alias("block")
     several = materialise(members.join(counted, "root").select("root", block, "blocks", "doc_id"), "several")
-    sets = wanted_texts(texts, several).select(*kept, "text").mapInArrow(to_sets, "root long, block int, blocks int, doc_id long, grams array<long>")
+    sets = several.join(wanted_rows(texts, several), "doc_id").select(*kept, "text").mapInArrow(to_sets, "root long, block int, blocks int, doc_id long, grams array<long>")
     sets = materialise(sets, "sets")
     measured = materialise(measured_sets(sets, group_pivots(sets), percent), "measured_sets")
     discard(sets)
