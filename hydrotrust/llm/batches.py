@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -12,11 +13,28 @@ import pyarrow.compute as pc
 ROWS = 500
 
 
+#: Gives memory that the C library holds free back to the system; other libraries than glibc have no such function.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    A Python worker lives on after its task.  What it keeps for itself is missing
+    to the executor, also while later stages run without Python.
+    """
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
+
 def slices(batches: Iterable[pa.RecordBatch], rows: int = ROWS) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``rows``."""
+    """The same rows in batches of at most ``rows``; memory freed in between is released."""
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
+            release_memory()
             yield batch.slice(start, rows)
+    release_memory()
 
 
 def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:

@@ -143,11 +143,13 @@ def document_signatures(documents: DataFrame, words: int, percent: int) -> DataF
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = size_bands(1000, percent)
         for batch in slices(batches, 2000):
-            sets = shingle_sets(batch.column("text"), words)
-            if (most := max(map(len, sets), default=0)) >= bands[-2]:
-                bands = size_bands(2 * most, percent)
+            found = []
+            for part in slices([batch]):  # words and n-grams of few texts at a time
+                sets = shingle_sets(part.column("text"), words)
+                if (most := max(map(len, sets), default=0)) >= bands[-2]:
+                    bands = size_bands(2 * most, percent)
+                found += [signatures(s, percent, bands) for s in sets]
             ids = batch.column("doc_id").to_numpy()
-            found = [signatures(s, percent, bands) for s in sets]
             flat = np.concatenate([*found, np.zeros(0, np.uint64)])
             owner = np.repeat(np.arange(len(found)), [len(f) for f in found])
             _, first, which = np.unique(flat, return_index=True, return_inverse=True)

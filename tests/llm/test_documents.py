@@ -5,12 +5,16 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from hydrotrust.llm import bpe, fingerprint, language_id, mixing, ngram_join, token_counts, toxicity
+from hydrotrust.llm.batches import slices
 
 SCHEMA = "doc_id long, text string, lang string, source string, score double, root long"
 
@@ -273,3 +277,19 @@ def test_mixed_rows_keep_columns_with_the_names_of_the_mix(spark):
     docs = documents(spark, texts).selectExpr("*", "doc_id + 5 as part", "'m' as mix", "'t' as taken", "1.5 as `a.b`")
     rows = mixing.mixed_documents(docs, mixing.mix_sources(docs, whole=True)).collect()
     assert rows and all((r.part, r.mix, r.taken, r.text) == (r.doc_id + 5, "m", "t", texts[r.doc_id]) for r in rows)
+
+
+def test_freed_memory_is_given_back_between_slices():
+    """Small arrays are freed below one that stays, so the C library alone would keep their memory."""
+
+    def resident() -> int:
+        return int(re.search(r"RssAnon:\s+(\d+) kB", Path("/proc/self/status").read_text())[1]) // 1024
+
+    before, stay = resident(), []
+    for _ in slices([pa.record_batch({"n": [1, 2, 3]})], 1):
+        assert resident() < before + 50
+        arrays = [np.ones(1000) for _ in range(20_000)]
+        stay.append(arrays[-1])
+        assert resident() > before + 100
+        del arrays
+    assert resident() < before + 50
