@@ -40,6 +40,10 @@ PIVOT_ELEMENTS = 128
 BLOCK = 2000
 #: Bits of the filter on texts, a power of two: 4 MB.
 FILTER_BITS = 1 << 25
+#: Threshold from which sets have enough parts with two elements.
+PAIRED_PERCENT = 80
+#: Ways in which a set is cut into parts before single elements count.
+CUTS = 16
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -79,30 +83,39 @@ def size_bands(most: int, percent: int) -> np.ndarray:
 def signatures(grams: np.ndarray, percent: int, bands: np.ndarray) -> np.ndarray:
     """Signatures of a sorted set, for pairs whose larger set is in its band or in the next one.
 
-    Parts without elements give no signature.  A set with such parts also gives
-    the signatures of parts half as large, and so on, until a partner must share a
-    part that has elements.
+    From a threshold of 80 % on, only parts with two elements or more count: texts
+    that have one common phrase would share a part with a single element, and nearly all
+    documents would end in one group.  A set that has too few such parts is cut
+    in other ways too, and at last into ever smaller parts that count with one element,
+    until a partner must share a part that counts.
     """
     if not len(grams):
         return grams
     out = []
-    # Some more parts than differences, as a few have no elements: most in the smallest sets of a band's pairs.
+    # Some more parts than differences, as a few don't count: most in the smallest sets of a band's pairs.
     fill = (100 + percent) / (2 * max(1, 100 - percent)) * (percent / 100) ** 2
-    empty = 1.6 * math.exp(-fill)
-    own = int(np.searchsorted(bands, len(grams)))
-    scrambled = mixed(grams + np.uint64(1))
+    pairs = percent >= PAIRED_PERCENT
+    weak = 1.6 * math.exp(-fill) * (1 + fill * pairs)
+    own, size = int(np.searchsorted(bands, len(grams))), len(grams)
     for band in (own, own + 1):
-        differences = (100 - percent) * 2 * int(bands[band]) // (100 + percent)
-        spare = empty * differences
-        parts = differences + 1 + math.ceil(spare + 2 * math.sqrt(spare))
+        most = int(bands[band])
+        usual = (100 - percent) * 2 * most // (100 + percent)
+        spare = weak * usual
+        parts = usual + 1 + math.ceil(spare + (1 if pairs else 2) * math.sqrt(spare))
+        # What a partner of this set can differ in.
+        differences = (100 - percent) * (size + min(most, size * 100 // max(1, percent))) // (100 + percent)
         for level in range(64):
-            part = ((grams >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+            least = min(2, size) if pairs and level < CUTS else 1
+            elements = np.sort(mixed(grams ^ np.uint64(level))) if pairs and level else grams
+            part = ((elements >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
             first = np.flatnonzero(np.diff(part, prepend=part[0] + np.uint64(1)))
+            counts = np.diff(first, append=size) >= least
             salt = mixed(part[first] * MIX + np.uint64(band * 64 + level))
-            out.append(mixed(np.add.reduceat(scrambled, first) ^ salt))
-            if len(first) > differences:  # so many parts have elements
+            out.append(mixed(np.add.reduceat(mixed(elements + np.uint64(1)), first) ^ salt)[counts])
+            if counts.sum() > differences:  # so many parts count
                 break
-            parts *= 2
+            if least == 1:
+                parts *= 2
     return np.concatenate(out)
 
 

@@ -64,6 +64,28 @@ def test_ngram_components_match_all_pairs(spark, monkeypatch, size, percent, blo
     assert sorted(map(tuple, found.collect())) == components(texts, size, percent)
 
 
+@pytest.mark.parametrize("percent", [60, 80, 90])
+def test_linked_sets_share_a_signature(percent):
+    rng = np.random.default_rng(percent)
+    bands = ngram_join.size_bands(1000, percent)
+    for size in [*range(1, 60), *rng.integers(60, 400, 60)]:
+        pool = rng.integers(0, 2**64, 2 * size, dtype=np.uint64)
+        for removed in {0, size * (100 - percent) // (100 + percent), size * (100 - percent) // 100}:
+            # As many differences as the threshold allows, all in one set or in both.
+            added = (100 * (size - removed) - percent * size) // percent
+            one, two = np.unique(pool[:size]), np.unique(pool[removed : size + max(0, added)])
+            shared = np.intersect1d(*(ngram_join.signatures(x, percent, bands) for x in (one, two)))
+            assert len(shared), (size, removed)
+
+
+def test_single_common_phrases_give_no_signature_in_common():
+    rng = np.random.default_rng(1)
+    bands, phrases = ngram_join.size_bands(1000, 80), rng.integers(0, 2**64, 500, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([rng.integers(0, 2**64, 150, dtype=np.uint64), rng.choice(phrases, 8)])) for _ in range(1000)]
+    _, counts = np.unique(np.concatenate([np.unique(ngram_join.signatures(s, 80, bands)) for s in sets]), return_counts=True)
+    assert (counts > 1).sum() < 10
+
+
 def test_rows_without_id_have_no_component(spark):
     rows = [(None, "a b c d"), (3, "a b c d"), (None, "a b c d"), (2, "a b c d"), (None, None)]
     found = ngram_join.ngram_components(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
