@@ -9,15 +9,20 @@ Signatures give groups of documents that may be linked.  A large group of near
 copies would have very many pairs, so each group is measured from one of its sets,
 the pivot, and every set is kept as its difference from it.  Sets linked to the
 pivot are connected already.  Any other link joins two sets whose differences from
-the pivot overlap in a known number of elements, so these pairs are found by a
-join on a few elements of each difference, new elements first: copies edited
-independently share none of them.
+the pivot overlap in a known number of elements, so these pairs share one of a few
+elements of each difference, the rarest of the group first: neither a phrase that very
+many texts quote nor copies edited independently bring sets together.
+
+Where many sets share an element, each is first compared with one of them only.  Sets
+that are connected by then make no more pairs, so a family of copies of an edited copy
+isn't compared pair by pair.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -188,13 +193,13 @@ def _linked(size_a, size_b, differences, percent: int):
     return 100 * (size_a + size_b - differences) >= percent * (size_a + size_b + differences)
 
 
-def wanted_rows(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``rows`` whose ``doc_id`` is in ``wanted``, and few others: no row is shuffled.
+def wanted_rows(rows: DataFrame, wanted: DataFrame, *on: str) -> DataFrame:
+    """The ``rows`` whose ``doc_id`` (or columns ``on``) is in ``wanted``, and few others: no row is shuffled.
 
-    A bitmap of the wanted ids' hashes, of fixed size, tells them apart.  If very
+    A bitmap of the wanted values' hashes, of fixed size, tells them apart.  If very
     many are wanted it lets more through.
     """
-    place = F.xxhash64("doc_id").bitwiseAND(FILTER_BITS - 1)
+    place = F.xxhash64(*(on or ["doc_id"])).bitwiseAND(FILTER_BITS - 1)
     # A bitmap of the aggregate has 2**15 bits.
     part, bit = F.shiftright(place, 15).alias("part"), place.bitwiseAND((1 << 15) - 1)
     bitmaps = wanted.groupBy(part).agg(F.bitmap_construct_agg(bit).alias("bits"))
@@ -247,10 +252,10 @@ def measured_sets(sets: DataFrame, pivots: DataFrame, percent: int) -> DataFrame
     """Each set's difference from its group's pivot.
 
     ``new`` are its elements that the pivot lacks, ``gone`` the pivot's that it
-    lacks; one after the other they are in one order for all sets of the group.  If
-    two sets of a group are linked and the first isn't linked to the pivot, one of
-    the first ``keys`` elements of the first is among the first ``partner_keys`` of
-    the second.  ``sketch`` is the ``parity_sketch`` of the difference.
+    lacks.  Let all of them be in one order for all sets of the group, whichever it is.
+    If two sets of a group are linked and the first isn't linked to the pivot, the first
+    element that they share is among the first ``keys`` of the first set and the
+    first ``partner_keys`` of the second.  ``sketch`` is the ``parity_sketch`` of the difference.
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -265,7 +270,8 @@ def measured_sets(sets: DataFrame, pivots: DataFrame, percent: int) -> DataFrame
                 # Common elements of two differences are at least (far + partner's far - allowed) / 2.
                 allowed = (100 - percent) * (size + size * 100 // percent) // (100 + percent)
                 common = max(1, far - allowed)
-                shared = max(common, -(-far * percent // (100 + percent)))
+                # With a set that is too far from the pivot they are more.
+                shared = max(common, (percent * len(new) + 100 * len(gone)) // (100 + percent) + 1)
                 out.append(
                     {
                         "root": row["root"], "block": row["block"], "blocks": row["blocks"], "doc_id": row["doc_id"],
@@ -287,29 +293,79 @@ def measured_sets(sets: DataFrame, pivots: DataFrame, percent: int) -> DataFrame
     return sets.join(pivots, ["root", "block"]).mapInArrow(measure, text)
 
 
-def other_links(measured: DataFrame, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` between sets of a group of which one isn't linked to the pivot."""
+def shared_elements(measured: DataFrame) -> DataFrame:
+    """The elements by which sets of a group may be linked otherwise than by its pivot.
+
+    Rows of ``root``, ``key`` (the element), ``doc_id`` and what is known of the set.  ``at`` is
+    the element's place in the set's difference, in which the elements that fewest sets of
+    the group have come first.  ``one`` tells that it is among the ``keys`` of a set that isn't
+    linked to the pivot, ``two`` that it is among the ``partner_keys``.  ``class`` is the pivot of
+    sets that are linked to it, else the set's own id.
+    """
     # Groups in which every set is linked to the pivot are done.
-    unresolved = measured.where(~F.col("linked")).select("root", "blocks").distinct()
-    unresolved = unresolved.select("root", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-
-    def keyed(rows: DataFrame, name: str, keys: str) -> DataFrame:
-        sizes = [F.col("size").alias(f"size_{name}"), F.size("new").alias(f"new_{name}"), F.size("gone").alias(f"gone_{name}")]
-        # Only the elements that are compared are shuffled, not whole differences.
-        first = F.slice(F.concat("new", "gone"), F.lit(1), F.col(keys)).alias("first")
-        rows = rows.select("root", "block", F.col("doc_id").alias(name), *sizes, first).join(unresolved, ["root", "block"], "left_semi")
-        return rows.drop("block").select("*", F.posexplode("first").alias(f"at_{name}", "key")).drop("first")
-
-    ones = keyed(measured.where(~F.col("linked")), "a", "keys").alias("one")
-    twos = keyed(measured, "b", "partner_keys").alias("two")
+    unresolved = wanted_rows(measured, measured.where("not linked").select("root").distinct(), "root")
+    elements = unresolved.select("root", "doc_id", "linked", F.explode(F.concat("new", "gone")).alias("key"))
+    # Elements of one set, or of linked sets only, make no pair: they are first in the order and are not shuffled again.
+    counts = elements.groupBy("root", "key").agg(F.count(F.lit(1)).alias("sets"), F.bool_and("linked").alias("done"))
+    counts = materialise(counts.where("sets > 1 and not done").drop("done"), "element_counts")
+    common = wanted_rows(elements.drop("linked"), counts, "root", "key").join(counts, ["root", "key"])
+    ordered = common.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("sets", "key"))).alias("common"))
+    rows = measured.select(
+        "root", "doc_id", "size", "linked", "keys", "partner_keys", (F.size("new") + F.size("gone")).alias("far"),
+        F.when(F.col("linked"), F.col("pivot")).otherwise(F.col("doc_id")).alias("class"),
+    )
+    rows = rows.join(ordered, "doc_id").select("*", F.posexplode("common.key").alias("place", "key"))
+    at = F.col("far") - F.size("common") + F.col("place")
+    one, two = (at < F.col("keys")).alias("one"), (at < F.col("partner_keys")).alias("two")
+    return rows.select("root", "key", "doc_id", "size", "linked", "far", "class", at.alias("at"), one, two).where("one or two")
+
+
+def open_pairs(elements: DataFrame) -> int:
+    """The number of pairs of sets of different classes that have one of the ``elements`` in common."""
+    ones, twos = F.sum(F.col("one").cast("long")).alias("ones"), F.sum(F.col("two").cast("long")).alias("twos")
+    classes = elements.groupBy("root", "key", "class").agg(ones, twos)
+    pairs = classes.groupBy("root", "key").agg((F.sum("ones") * F.sum("twos") - F.sum(F.col("ones") * F.col("twos"))).alias("pairs"))
+    return int(pairs.agg(F.sum(F.col("pairs").cast("decimal(38,0)"))).head()[0] or 0)
+
+
+def _near(percent: int):
+    """Whether rows of two sets with an element in common may belong to linked sets of different classes."""
     # If this is the first element that two differences share, they share no more than follow it.
-    left_a, left_b = F.col("new_a") - F.col("at_a"), F.col("new_b") - F.col("at_b")
-    after_new = F.least(left_a, left_b) + F.least("gone_a", "gone_b")
-    common = F.when(left_a > 0, after_new).otherwise(F.least(left_a + F.col("gone_a"), left_b + F.col("gone_b")))
-    least = F.col("new_a") + F.col("gone_a") + F.col("new_b") + F.col("gone_b") - 2 * common
-    same = (F.col("one.root") == F.col("two.root")) & (F.col("one.key") == F.col("two.key")) & (F.col("a") != F.col("b"))
-    pairs = ones.join(twos, same & _linked(F.col("size_a"), F.col("size_b"), least, percent)).select("one.root", "a", "b").distinct()
-    return verified_links(materialise(near_pairs(pairs, measured, percent), "candidate_pairs"), measured, percent)
+    common = F.least(F.col("one.far") - F.col("one.at"), F.col("two.far") - F.col("two.at"))
+    least = F.col("one.far") + F.col("two.far") - 2 * common
+    same = (F.col("one.root") == F.col("two.root")) & (F.col("one.key") == F.col("two.key"))
+    return same & (F.col("one.class") != F.col("two.class")) & _linked(F.col("one.size"), F.col("two.size"), least, percent)
+
+
+def other_links(measured: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that with those to the pivots connect all linked sets of a group."""
+    elements = materialise(shared_elements(measured), "shared_elements")
+    sides = F.col("one.root").alias("root"), F.col("one.doc_id").alias("a"), F.col("two.doc_id").alias("b")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        near = materialise(near_pairs(pairs.distinct(), measured, percent), "candidate_pairs")
+        return materialise(verified_links(near, measured, percent), "other_links")
+
+    found, few = [], measured.count()
+    pairs, before = open_pairs(elements), math.inf
+    # While there are many pairs and far fewer each time, sets are compared with one set for each element.
+    while pairs > few and 2 * pairs < before:
+        order = F.struct(F.xxhash64("doc_id", F.lit(len(found))), "doc_id", "size", "far", "class", "at")
+        centers = elements.groupBy("root", "key").agg(F.min(order).alias("center")).select("root", "key", "center.*")
+        links = verified(elements.alias("one").join(centers.alias("two"), _near(percent)).select(*sides))
+        found.append(links)
+        classes = elements.select("doc_id", "class").distinct()
+        for side in ("a", "b"):
+            links = links.join(classes.withColumnsRenamed({"doc_id": side, "class": f"class_{side}"}), side)
+        merged = connected_components(links.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
+        merged = merged.select(F.col("node").alias("class"), F.col("root").alias("merged"))
+        elements = elements.join(merged, "class", "left").withColumn("class", F.coalesce("merged", "class")).drop("merged")
+        elements = materialise(elements, "shared_elements")
+        pairs, before = open_pairs(elements), pairs
+    # Two sets that both aren't linked to the pivot are found from either side.
+    once = F.col("two.linked") | (F.col("one.doc_id") < F.col("two.doc_id"))
+    rest = elements.where("one").alias("one").join(elements.where("two").alias("two"), _near(percent) & once)
+    return reduce(DataFrame.union, found, verified(rest.select(*sides)))
 
 
 def near_pairs(pairs: DataFrame, measured: DataFrame, percent: int) -> DataFrame:

@@ -88,6 +88,30 @@ def test_single_common_phrases_give_no_signature_in_common():
     assert (counts > 1).sum() < 10
 
 
+def test_common_passages_and_large_families_give_few_pairs(spark, monkeypatch):
+    """A passage that all made-up texts quote, and many copies of a text and of an edited copy of it."""
+    rng = random.Random(7)
+    passage = words(rng, "abcdef", 40)
+    texts = [f"{passage} {words(rng, 'abcdefghij', 60)}" for _ in range(150)]
+    first = words(rng, "abcdefghij", 60).split()
+    second = first[:45] + words(rng, "abcdefghij", 15).split()
+    for base, copies in ((first, 60), (second, 50)):
+        for _ in range(copies):
+            copy = list(base)
+            copy[rng.randrange(40)] = words(rng, "xyz", 1)
+            texts.append(f"{passage} {' '.join(copy)}")
+    compared, near_pairs = [], ngram_join.near_pairs
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return near_pairs(pairs, *rest)
+
+    monkeypatch.setattr(ngram_join, "near_pairs", counted)
+    found = ngram_join.ngram_components(documents(spark, texts), 5, 80)
+    assert sorted(map(tuple, found.collect())) == components(texts, 5, 80)
+    assert sum(compared) <= len(texts)
+
+
 def test_rows_without_id_have_no_component(spark):
     rows = [(None, "a b c d"), (3, "a b c d"), (None, "a b c d"), (2, "a b c d"), (None, None)]
     found = ngram_join.ngram_components(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
