tender_stream_upsert: read a table loaded in one batch as it is

Symptom: after the stream had written the current-contracts table, reading it shuffled and ranked every row again to find each contract's highest revision.
Evidence: over 1.25 million contracts the job shuffled 658 MB in three passes of about 215 MB, the last one for the read. A batch never writes a contract twice.
Fix: the read looks for the highest revision only if a second batch was written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1476 -> 1055 s, shuffle 6.64 -> 4.51 GB, spill 0.00 -> 0.00 GB, read 20.01 -> 9.89 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5722 -> 4630 s, shuffle 39.86 -> 27.08 GB, spill 0.00 -> 0.00 GB, read 108.14 -> 52.05 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1417 -> 977 s, shuffle 6.57 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 19.55 -> 9.67 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -219,12 +219,16 @@ def read_current_contracts(spark: SparkSession, paths: StreamPaths) -> DataFrame
     """The current-contracts table: highest revision per contract.
 
     Reads what every batch changed; ``current_state`` reads less while a stream
-    runs, but needs to know how far it got.
+    runs, but needs to know how far it got.  After a first load in one batch, each
+    contract has one row and the files are read as they are.
     """
     table = _existing(spark, paths.contracts, f"{_CONTRACTS_DDL}, batch_id long")
     if table is None:
         return spark.createDataFrame([], schemas.TENDERS)
-    return latest_revision(table).select(*schemas.TENDERS.fieldNames())
+    # Asked after the table's files were listed: a batch written since then isn't among them.
+    if _existing(spark, f"{paths.contracts}/batch_id=1", _CONTRACTS_DDL) is not None:
+        table = latest_revision(table)
+    return table.select(*schemas.TENDERS.fieldNames())
 
 
 def read_sector_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from hydrotrust import schemas
 from hydrotrust.operators.classify import sector_contracts
 from hydrotrust.operators.panel import panel_aggregates
 from hydrotrust.operators.risk import add_periods_and_flags
@@ -140,3 +141,32 @@ def test_late_file_with_an_old_time_stamp_counts(spark, expected, tmp_path):
     found = rows(read_sector_counts(spark, paths), ["country", "settlement_name", "year"])
     assert [r[:4] for r in found] == [r[:4] for r in counts]
     assert [r[4] for r in found] == pytest.approx([r[4] for r in counts])
+
+
+def deliver(spark, feed, *rows):
+    """Add a file of tenders to the feed; each row gives some columns, the others are missing."""
+    tenders = [tuple((dict.fromkeys(schemas.TENDERS.fieldNames()) | row).values()) for row in rows]
+    spark.createDataFrame(tenders, schemas.TENDERS).coalesce(1).write.mode("append").parquet(feed)
+
+
+def test_a_first_load_in_one_batch_is_read_without_a_shuffle(spark, tmp_path):
+    feed, paths = str(tmp_path / "feed"), StreamPaths.under(str(tmp_path / "out"))
+    codes = spark.createDataFrame([], schemas.CPV_CODES)
+
+    def titles():
+        return sorted(((r.contract_id, r.revision, r.tender_title) for r in table.collect()), key=_null_safe)
+
+    # Repeated rows, a contract without revision or text, and rows without an id.
+    again = {"contract_id": 1, "revision": 2, "tender_title": " Water mains "}
+    deliver(spark, feed, {"contract_id": 1, "revision": 1, "tender_title": "Mains"}, again, again,
+            {"contract_id": 2, "tender_title": " "}, {"revision": 1}, {"revision": 1})
+    run(spark, feed, codes, paths, None)
+    table = read_current_contracts(spark, paths)
+    assert titles() == [(1, 2, "Water mains"), (2, None, None), (None, 1, None)]
+    assert "Exchange" not in table._jdf.queryExecution().executedPlan().toString()
+
+    deliver(spark, feed, {"contract_id": 1, "revision": 1, "tender_title": "Late"}, {"contract_id": 2, "revision": 1},
+            {"revision": 3}, {"contract_id": 3, "revision": 1})
+    run(spark, feed, codes, paths, None)
+    table = read_current_contracts(spark, paths)
+    assert titles() == [(1, 2, "Water mains"), (2, 1, None), (3, 1, None), (None, 3, None)]
