streaming_sector_counts: find replaced contracts once per batch

Symptom: each batch looked up stored rows and joined them with the new ones twice, once for the contracts table and once for the counts. A first load, with nothing stored, sorted and joined all rows too and cached them twice.
Evidence: the plans of three first loads held 6 sort-merge joins, 17 windows and 9 scans of cached tables. In a feed of three batches, the third read 219,070 rows to merge 48,830.
Fix: the stored rows of delivered contracts are looked up once and kept until both tables are written. An empty state is planned as empty, and a second search for each contract's highest revision in the same batch is gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1227 -> 914 s, shuffle 4.54 -> 4.54 GB, spill 0.00 -> 0.00 GB, read 18.77 -> 8.65 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5664 -> 4182 s, shuffle 27.28 -> 27.28 GB, spill 0.00 -> 0.00 GB, read 99.32 -> 43.63 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1154 -> 831 s, shuffle 4.50 -> 4.50 GB, spill 0.00 -> 0.00 GB, read 18.34 -> 8.46 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from hydrotrust import schemas
 from hydrotrust.config import DEFAULT, IndexConfig
 from hydrotrust.functions.arith import scrub_non_finite
-from hydrotrust.operators.classify import CODE_LEVELS, add_sector_flags, is_sector, listed_codes
+from hydrotrust.operators.classify import CODE_LEVELS, SECTOR_INPUTS, add_sector_flags, is_sector, listed_codes
 from hydrotrust.sources.tables import read_table, table_path
 from hydrotrust.sources.tenders import current_contracts, latest_revision
 
@@ -82,7 +82,8 @@ BATCHES_PER_SNAPSHOT = 16
 
 def _changed_since(spark: SparkSession, paths: StreamPaths, snapshot: int, batch_id: int) -> DataFrame:
     """Rows of a snapshot (none if 0) and of the batches from it up to ``batch_id``, with their split."""
-    rows = spark.createDataFrame([], _CONTRACTS_DDL)
+    # The condition shows the planner that there are no rows, so it plans no joins with them.
+    rows = spark.createDataFrame([], _CONTRACTS_DDL).where(F.lit(False))
     if snapshot:
         rows = spark.read.schema(_CONTRACTS_DDL).parquet(f"{paths.snapshots}/before={snapshot}")
     if snapshot == batch_id:
@@ -122,7 +123,7 @@ class TenderUpsert:
         )
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        incoming = latest_revision(current_contracts(batch)).persist()
+        incoming = current_contracts(batch).persist()
         try:
             self._merge(incoming, int(batch_id))
         finally:
@@ -136,7 +137,6 @@ class TenderUpsert:
 
     def _merge(self, incoming: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        cols = list(schemas.TENDERS.fieldNames())
         if batch_id and batch_id % self.every == 0:
             self._write_snapshot(batch_id)
         incoming = incoming.withColumn("split", F.pmod(F.hash("contract_id"), F.lit(SPLITS)))
@@ -144,13 +144,14 @@ class TenderUpsert:
         touched = [row.split for row in incoming.select("split").distinct().collect()]
         state = current_state(spark, self.paths, batch_id, self.every).where(F.col("split").isin(*touched))
         prior = latest_revision(state.join(incoming.select("contract_id"), "contract_id", "left_semi"))
-        joined = incoming.alias("n").join(prior.alias("o"), "contract_id", "left")
-        wins = joined.where(F.col("o.revision").isNull() | (F.col("n.revision") > F.col("o.revision")))
-        new_rows = wins.select(*[F.col(f"n.{c}").alias(c) if c != "contract_id" else F.col(c) for c in cols], "n.split")
-        old_rows = wins.where(F.col("o.revision").isNotNull()).select(
-            *[F.col(f"o.{c}").alias(c) if c != "contract_id" else F.col(c) for c in cols]
-        )
-        new_rows = new_rows.persist()
+        revisions = incoming.select("contract_id", F.col("revision").alias("new_revision"))
+        prior = prior.select("contract_id", "revision", *SECTOR_INPUTS).join(revisions, "contract_id")
+        if batch_id:  # before the first batch nothing is stored
+            prior = prior.persist()
+        # A row without a revision gives way to any other; one that has a revision only to a higher one.
+        stays = F.col("revision").isNotNull() & ~F.coalesce(F.col("new_revision") > F.col("revision"), F.lit(False))
+        new_rows = incoming.join(prior.where(stays), "contract_id", "left_anti")
+        old_rows = prior.where("new_revision > revision")
         try:
             (
                 new_rows.hint("rebalance", "split")
@@ -168,7 +169,7 @@ class TenderUpsert:
                 .parquet(self.paths.counts)
             )
         finally:
-            new_rows.unpersist()
+            prior.unpersist()
 
 
 #: Older than any file: late deliveries count whatever their time stamp.

@@ -170,3 +170,29 @@ def test_a_first_load_in_one_batch_is_read_without_a_shuffle(spark, tmp_path):
     run(spark, feed, codes, paths, None)
     table = read_current_contracts(spark, paths)
     assert titles() == [(1, 2, "Water mains"), (2, 1, None), (3, 1, None), (None, 3, None)]
+
+
+def test_changes_move_sector_counts_and_a_first_batch_joins_nothing(spark, tmp_path):
+    feed, paths = str(tmp_path / "feed"), StreamPaths.under(str(tmp_path / "out"))
+    codes = spark.createDataFrame([], schemas.CPV_CODES)
+    before_first = spark.range(9).withColumnRenamed("id", "contract_id").join(current_state(spark, paths, 0), "contract_id", "left")
+    assert "Join" not in before_first._jdf.queryExecution().optimizedPlan().toString()
+
+    def tender(contract_id, revision, city, title, price=None, year=2020):
+        return {"contract_id": contract_id, "revision": revision, "country": "RO", "buyer_city": city,
+                "tender_title": title, "tender_finalprice": price, "tender_year": year}
+
+    nameless, without_id = tender(2, 1, None, "Pipes", year=None), tender(None, 1, "Cluj", "Water", 1.0)
+    deliver(spark, feed, tender(1, 1, "Arad", "Water", 5.0), nameless, nameless, tender(3, 1, "Arad", "Road"),
+            tender(4, 2, "Arad", "Sewer", 4.0), tender(5, None, "Deva", "Water", 6.0), without_id)
+    run(spark, feed, codes, paths, None)
+    # One contract leaves the sector, one joins it elsewhere, one comes late and one again.  A row without
+    # an id is no revision of another one, and a missing revision never replaces a known one.
+    deliver(spark, feed, tender(1, 2, "Arad", "Road", 5.0), nameless, tender(3, 2, "Deva", "Sewer", 2.5),
+            tender(4, 1, "Deva", "Sewer", 9.0), without_id)
+    run(spark, feed, codes, paths, None)
+    deliver(spark, feed, tender(4, None, "Deva", "Sewer", 9.0))
+    run(spark, feed, codes, paths, None)
+    assert rows(read_sector_counts(spark, paths), None) == [
+        ("RO", "Arad", 2020, 1, 4.0), ("RO", "Cluj", 2020, 2, 2.0), ("RO", "Deva", 2020, 2, 8.5), ("RO", None, None, 1, 0.0)
+    ]
