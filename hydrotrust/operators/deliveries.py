@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from hydrotrust.config import DEFAULT, IndexConfig
 from hydrotrust.functions.arith import safe_div, weighted_mean
 from hydrotrust.operators import index as idx
-from hydrotrust.operators.classify import SECTOR_INPUTS, add_pillar_classes, add_sector_flags, is_sector
+from hydrotrust.operators.classify import add_pillar_classes, add_sector_flags, is_sector
 from hydrotrust.operators.deciles import bands_table, read_bands
 from hydrotrust.operators.panel import PANEL_KEYS
 from hydrotrust.operators.risk import DECILES, add_periods_and_flags, flagged_table, period_bands, score_on_bands
@@ -40,6 +40,9 @@ SUMS = ("count_total", *[f"{part}_{c}" for c in CLASS_MEANS for part in ("count"
 
 VERSION = ("revision", "recorded_at")
 
+#: Contract columns that give the area-year.
+PLACE = ("country", "buyer_city", "tender_year")
+
 
 class IndexStore:
     """The yearly index and what is needed to update it, in one folder."""
@@ -61,7 +64,7 @@ class IndexStore:
 
     def publish(self, contracts: DataFrame) -> DataFrame:
         """Start the store from the current ``contracts``: find the bands and index every area-year."""
-        flagged = flagged_table(contracts, self.config, keep=(*VERSION, *SECTOR_INPUTS))
+        flagged = flagged_table(self._classed(contracts), self.config, keep=(*VERSION, *PLACE, "in_sector", *CLASS_MEANS))
         self._write(bands_table(self.spark, period_bands(flagged)), "bands", 0)
         current = self._write(self._contributions(flagged), "contracts", 0)
         changes = self._write(_summed(_signed(current, 1)), "changes", 0)
@@ -74,7 +77,7 @@ class IndexStore:
         Returns one row per area-year of the old or the new index, as it was
         and as it is.  Only area-years with a change are computed again.
         """
-        delivered = self._contributions(add_periods_and_flags(contracts, self.config)).persist()
+        delivered = self._contributions(add_periods_and_flags(self._classed(contracts), self.config)).persist()
         try:
             revisions = delivered.select("contract_id", F.col("revision").alias("delivered_revision"))
             known = self._earlier("contracts", delivery).join(revisions, "contract_id")
@@ -105,14 +108,17 @@ class IndexStore:
         rows = self.spark.read.parquet(f"{self.root}/index/delivery={delivery}").where("kept")
         return rows.select(*PANEL_KEYS, "integrity_index", *idx.PILLARS)
 
+    def _classed(self, contracts: DataFrame) -> DataFrame:
+        """Contracts with their classes and ``in_sector``, after which nothing reads their long texts."""
+        classed = add_pillar_classes(add_sector_flags(contracts, self.codes, self.config), self.config)
+        return classed.withColumn("in_sector", is_sector(classed))
+
     def _contributions(self, flagged: DataFrame) -> DataFrame:
-        """What each contract adds to the sums of its area-year, on the stored bands."""
+        """What each classed contract adds to the sums of its area-year, on the stored bands."""
         bands = read_bands(self.spark.read.parquet(f"{self.root}/bands/delivery=0"), list(DECILES))
-        scored = score_on_bands(flagged, bands)
-        classed = add_pillar_classes(add_sector_flags(scored, self.codes, self.config), self.config)
-        return classed.select(
+        return score_on_bands(flagged, bands).select(
             "contract_id", *VERSION, "country", F.col("buyer_city").alias("settlement_name"),
-            F.col("tender_year").alias("year"), is_sector(classed).alias("in_sector"),
+            F.col("tender_year").alias("year"), "in_sector",
             F.round(F.col("cri_integrity") * UNITS).cast("long").alias("units"), *CLASS_MEANS,
         )
 

@@ -8,6 +8,8 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from hydrotrust import schemas
+from hydrotrust.operators import risk
 from hydrotrust.operators.deliveries import IndexStore
 from hydrotrust.operators.lookups import survey_scores
 from hydrotrust.plans.common import validated_surveys
@@ -48,3 +50,34 @@ def test_deliveries_one_by_one_give_the_index_of_all_at_once(spark, data_root, s
     # A delivery without rows changes nothing.
     nothing = steps.apply(recorded(end, end), 3).collect()
     assert all(r.index_before == r.index_after and r.contracts_before == r.contracts_after for r in nothing)
+
+
+def test_contracts_are_classed_before_they_are_stored_without_their_texts(spark, scratch, monkeypatch):
+    stored = []
+    monkeypatch.setattr(risk, "materialise", lambda df, name, write=risk.materialise: stored.append(df.columns) or write(df, name))
+
+    def contracts(*rows):
+        return spark.createDataFrame(
+            [tuple((dict.fromkeys(schemas.TENDERS.fieldNames()) | row).values()) for row in rows], schemas.TENDERS
+        )
+
+    surveys = spark.createDataFrame([], "settlement_name string, year int, cui_survey_int double")
+    codes = spark.createDataFrame([("45232150", *[None] * 5)], schemas.CPV_CODES)
+    store = IndexStore(spark, scratch, codes, surveys)
+    # A listed code, a bidder's name, no texts at all and another sector.
+    store.publish(contracts(
+        {"contract_id": 1, "revision": 1, "country": "RO", "buyer_city": "Arad", "tender_year": 2020, "tender_cpvs": "45232150"},
+        {"contract_id": 2, "revision": 1, "country": "RO", "bidder_name": "Water Works"},
+        {"contract_id": 3, "revision": 1, "country": "RO"},
+        {"contract_id": 4, "revision": 1, "country": "RO", "tender_cpvs": "45000000", "tender_title": "Road"},
+    ))
+    assert not {"tender_title", "buyer_name", "bidder_name", "tender_cpvs"} & set(stored[0])
+    store.apply(contracts({"contract_id": 3, "revision": 2, "country": "RO", "tender_title": "Sewers"}), 1)
+
+    def classed(delivery):
+        columns = ("contract_id", "settlement_name", "year", "in_sector", "inv_contract", "op_contract", "inter_contract")
+        return sorted(map(tuple, spark.read.parquet(f"{scratch}/contracts/delivery={delivery}").select(*columns).collect()))
+
+    assert classed(0) == [(1, "Arad", 2020, True, 1, 0, 0), (2, None, None, True, 0, 0, 1),
+                          (3, None, None, False, 0, 0, 0), (4, None, None, False, 1, 0, 0)]
+    assert classed(1) == [(3, None, None, True, 0, 0, 0)]
